@@ -79,7 +79,7 @@ def publishable_rows(
     Clean rows are reduced to one per (vessel, microsecond) key and enriched with the latest
     published reading per vessel as context; rejected rows take the reject-log layout.
     """
-    run_lit = F.lit(run_ts).cast("timestamp_ntz")
+    run_lit = F.lit(run_ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     clean = checked.filter(~F.col("rejected")).select("ship_name", "time", "lat", "lon", "sog", "cog")
     lookback = latest_per_key(target) if target is not None else None
     # The delta already excludes every published key, so no clean row has its lookback's key.
