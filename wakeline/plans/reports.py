@@ -254,3 +254,33 @@ def resample_tracks(spark: SparkSession, folder: str) -> DataFrame:
 
 def iterative_speed_filter(spark: SparkSession, folder: str) -> DataFrame:
     return activity.iterative_speed_filter(_t(spark, folder).curated())
+
+
+# -- learned models ----------------------------------------------------------------------------------
+def route_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Route cluster of every curated reading (k-means on position and heading)."""
+    from wakeline.operators import models
+
+    return models.route_clusters(_t(spark, folder).curated())
+
+
+def stop_area_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop episodes grouped into anchorage or berth areas by density."""
+    from wakeline.operators import models
+
+    return models.stop_area_clusters(_t(spark, folder).curated())
+
+
+def speed_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Increment readings scored against each vessel's speed and turn profile from curated history."""
+    from wakeline.operators import models
+
+    t = _t(spark, folder)
+    return models.score_readings(models.speed_turn_profiles(t.curated()), t.increments())
+
+
+def next_position_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vessel's position and speed one minute after its latest curated reading."""
+    from wakeline.operators import models
+
+    return models.next_position_forecast(_t(spark, folder).curated())
