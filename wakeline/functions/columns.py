@@ -14,8 +14,13 @@ EARTH_RADIUS_NM = 3440.065
 MIN_TS_MICROS = -62135596800000000
 MAX_TS_MICROS = 253402300799999999
 
-# Leading or trailing Unicode white space and the separator characters U+001C to U+001F.
-_PADDING = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# Characters stripped from both ends of a vessel name: every Unicode White_Space character
+# (U+0009..U+000D, U+0020, U+0085, U+00A0, U+1680, U+2000..U+200A, U+2028, U+2029, U+202F, U+205F,
+# U+3000) and the information separators U+001C..U+001F.
+PADDING_CHARS = "".join(
+    chr(c)
+    for c in [*range(0x09, 0x0E), 0x20, 0x1C, 0x1D, 0x1E, 0x1F, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -28,9 +33,9 @@ def strip_name(c: Column | str) -> Column:
     """Removes leading and trailing white space (any Unicode kind) and U+001C..U+001F.
 
     Inner characters and case are kept; a name of padding only becomes ''; NULL stays NULL.
-    ``trim`` would only remove ASCII spaces.
+    Plain ``trim`` would only remove spaces, so the full character set is passed to it.
     """
-    return F.regexp_replace(_col(c), _PADDING, "")
+    return F.trim(_col(c), F.lit(PADDING_CHARS))
 
 
 def to_double(c: Column | str, dtype: T.DataType | None = None) -> Column:

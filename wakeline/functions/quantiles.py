@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
@@ -25,11 +25,18 @@ def exact_quantiles(
     probs: Sequence[float],
     names: Sequence[str],
     accuracy: int = DEFAULT_ACCURACY,
+    extra_aggs: Sequence[Column] = (),
 ) -> DataFrame:
     """Per group: ``n`` (count of non-null values) and one column per name in ``names`` holding the
     quantile at the matching probability, interpolated linearly between order statistics
     (``(n - 1) * p``), as ``percentile`` and pandas compute them. NULL values are ignored; the caller
-    removes NaN. Groups without values are absent.
+    removes NaN. Groups without values are absent. ``extra_aggs`` (over column ``_v``) are computed
+    in the same first pass and returned too.
+
+    Passes: (1) count, sketch and extra aggregates per group; (2) one join of the values with their
+    group's bands, exploded into (band, value) entries, where values below a band become a single
+    NULL entry that carries the offset; (3) a running count per band gives each distinct value its
+    positions, and the wanted positions are picked.
     """
     groups = list(groups)
     eps = 4.0 / accuracy
@@ -39,56 +46,55 @@ def exact_quantiles(
     stats = d.groupBy(*groups).agg(
         F.count("_v").alias("_n"),
         F.percentile_approx("_v", probes, accuracy).alias("_pa"),
+        *extra_aggs,
     )
+    extra_names = [c for c in stats.columns if c not in (*groups, "_n", "_pa")]
     small = F.col("_n") < 4 * accuracy
-    bands = F.array(
+    whole = F.array(F.struct(F.lit(0).alias("band"), F.lit(float("-inf")).alias("lo"), F.lit(float("inf")).alias("hi")))
+    per_prob = F.array(
         *[
             F.struct(
                 F.lit(i).alias("band"),
-                F.when(small, F.lit(float("-inf"))).otherwise(F.col("_pa")[pos[max(0.0, p - eps)]]).alias("lo"),
-                F.when(small, F.lit(float("inf"))).otherwise(F.col("_pa")[pos[min(1.0, p + eps)]]).alias("hi"),
+                F.col("_pa")[pos[max(0.0, p - eps)]].alias("lo"),
+                F.col("_pa")[pos[min(1.0, p + eps)]].alias("hi"),
             )
             for i, p in enumerate(probs)
         ]
     )
-    stats = stats.select(*groups, "_n", bands.alias("_bands"))
-    # Tag each value with the bands it falls in (a small group uses band 0 for every probability).
-    tagged = d.join(stats, groups).select(
-        *groups,
-        "_n",
-        "_v",
-        F.explode(
-            F.filter(
-                "_bands",
-                lambda b: (F.col("_v") >= b["lo"]) & (F.col("_v") <= b["hi"]) & ((F.col("_n") >= 4 * accuracy) | (b["band"] == 0)),
-            )
-        ).alias("_b"),
-    )
-    below = d.join(stats, groups).select(
-        *groups,
-        *[F.when(F.col("_v") < F.col("_bands")[i]["lo"], 1).otherwise(0).alias(f"_lt{i}") for i in range(len(probs))],
+    bands = stats.select(*groups, "_n", F.when(small, whole).otherwise(per_prob).alias("_bands"))
+    v = F.col("_v")
+    entries = F.filter(
+        F.transform(
+            "_bands",
+            lambda b: F.when(v < b["lo"], F.struct(b["band"].alias("band"), F.lit(None).cast("double").alias("v"))).when(
+                v <= b["hi"], F.struct(b["band"].alias("band"), v.alias("v"))
+            ),
+        ),
+        lambda e: e.isNotNull(),
     )
-    offsets = below.groupBy(*groups).agg(*[F.sum(f"_lt{i}").alias(f"_lt{i}") for i in range(len(probs))])
-    counted = tagged.groupBy(*groups, "_n", F.col("_b.band").alias("_band"), "_v").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*groups, "_band").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumn("_cum", F.sum("_c").over(w)).join(offsets, groups)
+    tagged = d.join(bands, groups).select(*groups, "_n", F.explode(entries).alias("_e"))
+    counted = tagged.groupBy(*groups, "_n", F.col("_e.band").alias("_band"), F.col("_e.v").alias("_bv")).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*groups, "_band").orderBy(F.col("_bv").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumn("_cum", F.sum("_c").over(w)).filter(F.col("_bv").isNotNull())
     # For each probability p: positions k0 = floor((n-1)p), k1 = ceil((n-1)p); a band value covers
-    # positions [offset + cum - c, offset + cum - 1].
+    # positions [cum - c, cum - 1] (the NULL entry of values below the band counts first).
     picks = []
     for i, p in enumerate(probs):
         band_i = F.when(F.col("_n") < 4 * accuracy, F.lit(0)).otherwise(F.lit(i))
-        off = F.when(F.col("_n") < 4 * accuracy, F.lit(0)).otherwise(F.col(f"_lt{i}"))
         h = (F.col("_n") - 1) * F.lit(float(p))
         k0, k1 = F.floor(h), F.ceil(h)
-        first_pos = off + F.col("_cum") - F.col("_c")
-        last_pos = off + F.col("_cum") - 1
+        first_pos = F.col("_cum") - F.col("_c")
+        last_pos = F.col("_cum") - 1
         hit0 = (F.col("_band") == band_i) & (first_pos <= k0) & (k0 <= last_pos)
         hit1 = (F.col("_band") == band_i) & (first_pos <= k1) & (k1 <= last_pos)
-        picks += [F.max(F.when(hit0, F.col("_v"))).alias(f"_a{i}"), F.max(F.when(hit1, F.col("_v"))).alias(f"_b{i}")]
+        picks += [F.max(F.when(hit0, F.col("_bv"))).alias(f"_a{i}"), F.max(F.when(hit1, F.col("_bv"))).alias(f"_b{i}")]
         picks += [F.first(h - k0, ignorenulls=True).alias(f"_f{i}")]
     out = ranked.groupBy(*groups).agg(F.first("_n").alias("n"), *picks)
-    return out.select(
+    out = out.select(
         *groups,
         "n",
         *[(F.col(f"_a{i}") + F.col(f"_f{i}") * (F.col(f"_b{i}") - F.col(f"_a{i}"))).alias(name) for i, name in enumerate(names)],
     )
+    if extra_names:
+        out = out.join(stats.select(*groups, *extra_names), groups)
+    return out

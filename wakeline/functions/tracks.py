@@ -66,23 +66,26 @@ def with_previous(
     """
     kv, kn, kb, first, carry, last = "_trk_key", "_trk_null", "_trk_bucket", "_trk_first", "_trk_carry", "_trk_last"
     sort_cols = list(order) + [v for v in values if v not in order]
-    d = (
-        df.withColumn(kv, F.coalesce(F.col(key).cast("string"), F.lit("")))
-        .withColumn(kn, F.col(key).isNull())
-        .withColumn(kb, bucket)
-        .repartition(kv, kn, kb)
-    )
-    # Last row of each (track, bucket): a hash aggregate over the same exchange as the window.
+    d = df.select(
+        "*",
+        F.coalesce(F.col(key).cast("string"), F.lit("")).alias(kv),
+        F.col(key).isNull().alias(kn),
+        bucket.alias(kb),
+    ).repartition(kv, kn, kb)
+    # Last row of each (track, bucket): an aggregate over the same exchange as the window.
     last_rows = d.groupBy(kv, kn, kb).agg(F.max_by(F.struct(*[F.col(v) for v in values]), _order_key(sort_cols)).alias(last))
     carries = last_rows.select(kv, kn, kb, F.lag(last).over(Window.partitionBy(kv, kn).orderBy(kb)).alias(carry))
     w = Window.partitionBy(kv, kn, kb).orderBy(*[F.col(c).asc_nulls_last() for c in sort_cols])
-    d = d.withColumn(first, F.row_number().over(w) == 1)
-    for v in values:
-        d = d.withColumn(prefix + v, F.lag(v).over(w))
+    d = d.select("*", (F.row_number().over(w) == 1).alias(first), *[F.lag(v).over(w).alias(f"_trk_lag_{i}") for i, v in enumerate(values)])
     d = d.join(carries, [kv, kn, kb], "left")
-    for v in values:
-        d = d.withColumn(prefix + v, F.when(F.col(first), F.col(f"{carry}.{v}")).otherwise(F.col(prefix + v)))
-    return d.drop(kv, kn, kb, first, carry)
+    keep = [c for c in df.columns]
+    return d.select(
+        *keep,
+        *[
+            F.when(F.col(first), F.col(f"{carry}.{v}")).otherwise(F.col(f"_trk_lag_{i}")).alias(prefix + v)
+            for i, v in enumerate(values)
+        ],
+    )
 
 
 def fill_forward(
@@ -99,19 +102,19 @@ def fill_forward(
     a bucket's first non-NULL value take the last non-NULL value of earlier buckets.
     """
     kv, kn, kb, carry, last = "_ff_key", "_ff_null", "_ff_bucket", "_ff_carry", "_ff_last"
-    d = (
-        df.withColumn(kv, F.coalesce(F.col(key).cast("string"), F.lit("")))
-        .withColumn(kn, F.col(key).isNull())
-        .withColumn(kb, bucket)
-        .repartition(kv, kn, kb)
-    )
+    d = df.select(
+        "*",
+        F.coalesce(F.col(key).cast("string"), F.lit("")).alias(kv),
+        F.col(key).isNull().alias(kn),
+        bucket.alias(kb),
+    ).repartition(kv, kn, kb)
     present = d.filter(F.col(value).isNotNull())
     last_rows = present.groupBy(kv, kn, kb).agg(F.max_by(F.col(value), _order_key(order)).alias(last))
     w = Window.partitionBy(kv, kn, kb).orderBy(*[F.col(c).asc_nulls_last() for c in order]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn(out, F.last(value, ignorenulls=True).over(w))
+    d = d.select("*", F.last(value, ignorenulls=True).over(w).alias(out))
     filled = _carry_for_buckets(d.select(kv, kn, kb).distinct(), last_rows, kv, kn, kb, last, carry)
     d = d.join(filled, [kv, kn, kb], "left")
-    return d.withColumn(out, F.coalesce(F.col(out), F.col(carry))).drop(kv, kn, kb, carry)
+    return d.select(*df.columns, F.coalesce(F.col(out), F.col(carry)).alias(out))
 
 
 def _carry_for_buckets(buckets: DataFrame, last_rows: DataFrame, kv: str, kn: str, kb: str, last: str, carry: str) -> DataFrame:

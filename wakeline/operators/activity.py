@@ -219,21 +219,20 @@ def iterative_speed_filter(
     the number of passes run for the vessel including the last empty one.
 
     Each pass is one Spark job over the vessels still changing; vessels that had an empty pass are
-    set aside with their pass count. Every pass is checkpointed to cut the growing lineage.
+    set aside with their pass count. Every pass is written to the shared checkpoint folder to cut the
+    growing lineage.
     """
-    spark = curated.sparkSession
-    from wakeline.session import checkpoint_root
+    from wakeline.session import materialize
 
-    checkpoint_root(spark)
-    active = curated.select("ship_name", "time_ts", "sog").checkpoint(eager=True)
+    active = materialize(curated.select("ship_name", "time_ts", "sog"), "speed-filter")
     finished: list[DataFrame] = []
     for p in range(1, max_passes + 1):
-        marked = speed_jump_pass(active, max_jump, bucket_seconds).checkpoint(eager=True)
+        marked = materialize(speed_jump_pass(active, max_jump, bucket_seconds), "speed-filter")
         changed = marked.filter("_drop").select("ship_name").distinct()
         settled = marked.join(changed, "ship_name", "left_anti")
         finished.append(settled.select("ship_name", "time_ts", "sog", F.lit(p).alias("passes")))
         active = marked.filter(~F.col("_drop")).join(changed, "ship_name", "left_semi").select("ship_name", "time_ts", "sog")
-        active = active.checkpoint(eager=True)
+        active = materialize(active, "speed-filter")
         if active.isEmpty():
             break
     out = finished[0]

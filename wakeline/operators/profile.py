@@ -83,16 +83,15 @@ def describe_columns(
     microseconds since 1970-01-01 and get a NULL std. A column without values has count 0.
     """
     long = _long_values(df, columns, as_micros)
-    moments = long.groupBy("column_name").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    quarts = exact_quantiles(long, ["column_name"], "value", [0.25, 0.5, 0.75], ["q25", "q50", "q75"], accuracy).drop("n")
+    moments = [
+        F.avg("_v").alias("mean"),
+        F.stddev_samp("_v").alias("std"),
+        F.min("_v").alias("min"),
+        F.max("_v").alias("max"),
+    ]
+    stats = exact_quantiles(long, ["column_name"], "value", [0.25, 0.5, 0.75], ["q25", "q50", "q75"], accuracy, extra_aggs=moments)
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    out = names.join(moments, "column_name", "left").join(quarts, "column_name", "left")
+    out = names.join(stats.withColumnRenamed("n", "count"), "column_name", "left")
     micro = F.col("column_name").isin(list(as_micros)) if as_micros else F.lit(False)
     return out.select(
         "column_name",

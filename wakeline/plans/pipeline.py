@@ -24,7 +24,7 @@ from wakeline.operators.motion import enrich_tracks
 from wakeline.operators.quality import apply_quality, stored_reject_form
 from wakeline.policy import DEFAULT_POLICY, QualityPolicy
 from wakeline.schemas import SUMMARY_SCHEMA
-from wakeline.session import checkpoint_root
+from wakeline.session import checkpoint_root, materialize
 from wakeline.sources.store import TrackStore, batch_id_for
 
 
@@ -101,7 +101,7 @@ def run_load(
     Both tables are created if absent; accepted and rejected rows are written together or not at
     all; a batch id that is already published is skipped (so a replay is a no-op).
 
-    The checked delta is checkpointed once (to the session's shared checkpoint folder): the counts,
+    The checked delta is written once (to the session's shared checkpoint folder): the counts,
     the clean branch and the reject branch all read that one copy, the lineage back to the feed is
     cut, and the publishing write cannot see its own output through a lazily re-read target.
     """
@@ -110,9 +110,11 @@ def run_load(
     store.init_tables()
     if store.has_batch(batch_id):
         return RunSummary(0, 0, 0, 0, batch_id=batch_id, skipped=True)
-    target = store.curated()
-    log = store.rejects()
-    checked = check_delta(feed, target, log, policy, skip_rejected, bucket_seconds).checkpoint(eager=True)
+    # A first load into empty tables needs no anti-join, reject skip or lookback.
+    first = store.is_empty()
+    target = None if first else store.curated()
+    log = None if first else store.rejects()
+    checked = materialize(check_delta(feed, target, log, policy, skip_rejected, bucket_seconds), "checked")
     counts = checked.agg(
         F.count_if(~F.col("rejected")).alias("clean"), F.count_if(F.col("rejected")).alias("rejected")
     ).first()

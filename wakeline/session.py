@@ -30,3 +30,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job's tables and stream state."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str = "stage"):
+    """Writes ``df`` once as Parquet under the shared checkpoint folder and returns it read back.
+
+    This cuts the lineage like ``checkpoint()`` but in a single columnar write job (a reliable RDD
+    checkpoint computes its input a second time to write it), and the copy survives lost executors.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -123,6 +123,15 @@ class TrackStore:
             rows = read_rejects(self.spark, self.seed_rejects).unionByName(rows)
         return rows
 
+    def is_empty(self) -> bool:
+        """True when neither table has a row source yet (no seeds and no published batch)."""
+        if self.seed_curated or self.seed_rejects:
+            return False
+        if not self._exists(self.root):
+            return True
+        fs, p, _ = _fs(self.spark, self.root)
+        return not any(st.getPath().getName().startswith("batch=") for st in fs.listStatus(p))
+
     def has_batch(self, batch_id: str) -> bool:
         return self._exists(f"{self.root}/batch={batch_id}")
 
