@@ -70,3 +70,22 @@ def test_init_tables_is_repeatable(spark, folder):
     a = sorted(map(tuple, loads.init_tables(spark, folder).collect()))
     b = sorted(map(tuple, loads.init_tables(spark, folder).collect()))
     assert a == b and a[0][0] == "curated_positions"
+
+
+def test_append_operators_insert_only_absent_keys(spark):
+    from wakeline.sources.store import append_new_positions, append_rejects, publish_batch
+
+    store = TrackStore(spark, new_work_dir(spark, "test-append"))
+    cur = spark.createDataFrame(
+        [("A", dt.datetime(2026, 3, 1, 0, 0, 1), 1.0, 1.0, 1.0, 1.0, None, None, None, dt.datetime(2026, 4, 1))] * 2,
+        "ship_name string, time_ts timestamp_ntz, lat double, lon double, sog double, cog double, rot double, acceleration double, distance_traveled double, elt_published_at timestamp_ntz",
+    )
+    assert append_new_positions(store, cur, "p1")["inserted_rows"] == 1
+    assert append_new_positions(store, cur, "p2")["inserted_rows"] == 0
+    rej = spark.createDataFrame(
+        [("B", 5.0, None, 1.0, None, None, "lat_missing;sog_missing;cog_missing", dt.datetime(2026, 4, 1))],
+        "ship_name string, raw_time double, lat double, lon double, sog double, cog double, dq_reason string, elt_rejected_at timestamp_ntz",
+    )
+    assert append_rejects(store, rej, "r1")["rejected_rows"] == 1
+    assert publish_batch(store, cur.limit(0), rej, "r1")["skipped"] == 1
+    assert (store.curated().count(), store.rejects().count()) == (1, 1)

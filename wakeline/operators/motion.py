@@ -10,16 +10,35 @@ from wakeline.functions.tracks import DEFAULT_BUCKET_SECONDS, time_bucket, with_
 from wakeline.schemas import ENRICHED_COLUMNS, FEED_COLUMNS
 
 
-def motion_columns(prefix: str = "prev_"):
-    """rot, acceleration and distance_traveled from the current and ``prefix`` columns.
+def rate_of_turn(df: DataFrame, prefix: str = "prev_") -> DataFrame:
+    """Adds ``rot``: signed shortest change of course from the previous reading, in [-180, 180)."""
+    return df.withColumn("rot", turn_degrees("cog", f"{prefix}cog"))
 
-    Each is NULL without a predecessor or when one of its inputs is NULL. Units are per reading.
+
+def speed_change(df: DataFrame, prefix: str = "prev_") -> DataFrame:
+    """Adds ``acceleration``: signed change of speed from the previous reading (knots per reading)."""
+    return df.withColumn("acceleration", F.col("sog") - F.col(f"{prefix}sog"))
+
+
+def leg_distance(df: DataFrame, prefix: str = "prev_") -> DataFrame:
+    """Adds ``distance_traveled``: great-circle distance from the previous position, nautical miles."""
+    return df.withColumn("distance_traveled", haversine_nm(f"{prefix}lat", f"{prefix}lon", "lat", "lon"))
+
+
+def with_lookback(clean: DataFrame, lookback: DataFrame | None, drop_lookback_keys: bool = True) -> DataFrame:
+    """Clean readings plus the latest published reading per vessel as context rows (``_context``).
+
+    With ``drop_lookback_keys`` a clean reading with its lookback's microsecond key is dropped, so the
+    published reading wins. Context rows are removed again after the predecessor lookup.
     """
-    return (
-        turn_degrees("cog", f"{prefix}cog").alias("rot"),
-        (F.col("sog") - F.col(f"{prefix}sog")).alias("acceleration"),
-        haversine_nm(f"{prefix}lat", f"{prefix}lon", "lat", "lon").alias("distance_traveled"),
-    )
+    rows = clean.select(*FEED_COLUMNS).withColumn("_context", F.lit(False))
+    if lookback is None:
+        return rows
+    context = lookback.select(*FEED_COLUMNS).withColumn("_context", F.lit(True))
+    if drop_lookback_keys:
+        keys = context.select("ship_name", epoch_micros("time").alias("_us"))
+        rows = rows.withColumn("_us", epoch_micros("time")).join(keys, ["ship_name", "_us"], "left_anti").drop("_us")
+    return rows.unionByName(context)
 
 
 def enrich_tracks(
@@ -38,13 +57,7 @@ def enrich_tracks(
     with its lookback's microsecond key is dropped; a caller whose clean rows already exclude every
     published key can skip that join.
     """
-    rows = clean.select(*FEED_COLUMNS).withColumn("_context", F.lit(False))
-    if lookback is not None:
-        context = lookback.select(*FEED_COLUMNS).withColumn("_context", F.lit(True))
-        if drop_lookback_keys:
-            keys = context.select("ship_name", epoch_micros("time").alias("_us"))
-            rows = rows.withColumn("_us", epoch_micros("time")).join(keys, ["ship_name", "_us"], "left_anti").drop("_us")
-        rows = rows.unionByName(context)
+    rows = with_lookback(clean, lookback, drop_lookback_keys)
     rows = with_previous(
         rows,
         key="ship_name",
@@ -52,8 +65,5 @@ def enrich_tracks(
         values=["lat", "lon", "sog", "cog"],
         bucket=time_bucket("time", bucket_seconds),
     )
-    return rows.filter(~F.col("_context")).select(*FEED_COLUMNS, *motion_columns())
-
-
-def enrich_output(enriched: DataFrame) -> DataFrame:
-    return enriched.select(*ENRICHED_COLUMNS)
+    rows = leg_distance(speed_change(rate_of_turn(rows.filter(~F.col("_context")))))
+    return rows.select(*ENRICHED_COLUMNS)

@@ -94,6 +94,99 @@ def row_rejects(feed: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> Data
     )
 
 
+FLAG = "_flag_"
+
+
+def _add_flags(df: DataFrame, flags: dict[str, Column]) -> DataFrame:
+    return df.select("*", *[F.coalesce(v, F.lit(False)).alias(FLAG + k) for k, v in flags.items()])
+
+
+def check_identity(df: DataFrame) -> DataFrame:
+    """Flags a missing or blank (stripped) name, a missing time and a time <= 0."""
+    f = row_flags()
+    return _add_flags(df, {c: f[c] for c in ("ship_name_missing", "time_missing", "time_non_positive")})
+
+
+def check_position(df: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Flags missing and out-of-range latitude and longitude (bounds inclusive)."""
+    f = row_flags(policy)
+    return _add_flags(df, {c: f[c] for c in ("lat_missing", "lat_out_of_range", "lon_missing", "lon_out_of_range")})
+
+
+def check_zero_fix(df: DataFrame) -> DataFrame:
+    """Flags a fix at exactly (0, 0); a single zero coordinate is valid."""
+    return _add_flags(df, {"gps_zero_coordinates": row_flags()["gps_zero_coordinates"]})
+
+
+def check_time_range(df: DataFrame) -> DataFrame:
+    """Flags a time past 9999-12-31 23:59:59.999999, which has no timestamp."""
+    return _add_flags(df, {"time_out_of_range": row_flags()["time_out_of_range"]})
+
+
+def null_bad_measures(df: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Flags missing or out-of-range speed and course and sets those values to NULL; the row stays."""
+    f = row_flags(policy)
+    flagged = _add_flags(df, {c: f[c] for c in ("sog_missing", "sog_out_of_range", "cog_missing", "cog_out_of_range")})
+    sog, cog = nulled_measures(policy)
+    return flagged.withColumns({"sog": sog, "cog": cog})
+
+
+def sequence_deltas(
+    df: DataFrame,
+    values: tuple[str, ...] = ("time", "sog"),
+    bucket_seconds: float = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Adds ``prev_<v>`` for the previous reading of the same stripped name, ``time_diff_sec`` and
+    the absolute ``sog_diff``.
+
+    Readings are ordered by time (NULLS LAST), raw name, lat, lon, sog, cog; ``raw_name`` must be
+    present. Only the lagged values the rules use are carried by default, which keeps the shuffled
+    rows narrow.
+    """
+    values = tuple(dict.fromkeys(("time", "sog") + tuple(values)))
+    d = with_previous(
+        df,
+        key="ship_name",
+        order=["time", "raw_name", "lat", "lon", "sog", "cog"],
+        values=list(values),
+        bucket=time_bucket("time", bucket_seconds),
+    )
+    return d.withColumns(
+        {
+            "time_diff_sec": F.col("time") - F.col("prev_time"),
+            "sog_diff": F.abs(F.col("sog") - F.col("prev_sog")),
+        }
+    )
+
+
+def _named() -> Column:
+    return F.col("ship_name").isNotNull() & (F.col("ship_name") != "")
+
+
+def check_time_order(df: DataFrame) -> DataFrame:
+    """Flags a named reading whose time does not increase over its predecessor's (both present)."""
+    flag = _named() & F.col("time").isNotNull() & F.col("prev_time").isNotNull() & (F.col("time_diff_sec") <= 0)
+    return _add_flags(df, {"time_not_increasing": flag})
+
+
+def check_speed_jump(df: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Flags a named reading whose raw speed differs from its predecessor's by more than the limit."""
+    flag = _named() & F.col("sog_diff").isNotNull() & (F.col("sog_diff") > policy.max_sog_diff)
+    return _add_flags(df, {"sog_extreme_diff": flag})
+
+
+def tag_reasons(df: DataFrame, codes: tuple[str, ...] = REASON_CODES) -> DataFrame:
+    """Adds ``rejected`` (a rejecting flag fired) and ``dq_reason`` (every fired code, in the fixed
+    order, joined by ';'; NULL unless rejected) from the ``_flag_<code>`` columns present."""
+    present = [c for c in codes if FLAG + c in df.columns]
+    flags = {c: F.col(FLAG + c) for c in present}
+    rejected = F.lit(False)
+    for c in present:
+        if c not in MEASURE_CODES:
+            rejected = rejected | flags[c]
+    return df.select("*", rejected.alias("rejected"), F.when(rejected, reason_list(flags, tuple(present))).alias("dq_reason"))
+
+
 def apply_quality(
     delta: DataFrame,
     policy: QualityPolicy = DEFAULT_POLICY,
@@ -109,43 +202,24 @@ def apply_quality(
     The sequence rules compare a named reading with the previous reading of the same stripped name,
     ordered by time (NULLS LAST), raw name, lat, lon, speed, course: ``time_not_increasing`` when both
     times exist and the time does not increase, ``sog_extreme_diff`` when both raw speeds exist and
-    differ by more than ``policy.max_sog_diff``. The predecessor may itself be rejected.
+    differ by more than ``policy.max_sog_diff``. The predecessor may itself be rejected. Speeds are
+    compared before nulling, so the window runs before ``null_bad_measures``.
     """
     d = delta.select(
         strip_name("ship_name").alias("ship_name"),
         F.col("ship_name").alias("raw_name"),
         *[missing_as_null(F.col(c).cast("double")).alias(c) for c in FEED_COLUMNS[1:]],
     )
-    d = with_previous(
-        d,
-        key="ship_name",
-        order=["time", "raw_name", "lat", "lon", "sog", "cog"],
-        values=["time", "sog"],
-        bucket=time_bucket("time", bucket_seconds),
-    )
-    flags = row_flags(policy)
-    name, t, sog = F.col("ship_name"), F.col("time"), F.col("sog")
-    named = name.isNotNull() & (name != "")
-    prev_t, prev_sog = F.col("prev_time"), F.col("prev_sog")
-    flags["time_not_increasing"] = F.coalesce(named & t.isNotNull() & prev_t.isNotNull() & (t <= prev_t), F.lit(False))
-    flags["sog_extreme_diff"] = F.coalesce(
-        named & sog.isNotNull() & prev_sog.isNotNull() & (F.abs(sog - prev_sog) > policy.max_sog_diff), F.lit(False)
-    )
-    rejected = F.lit(False)
-    for c in REASON_CODES:
-        if c not in MEASURE_CODES:
-            rejected = rejected | flags[c]
-    sog_out, cog_out = nulled_measures(policy)
-    return d.select(
-        "ship_name",
-        "time",
-        "lat",
-        "lon",
-        sog_out,
-        cog_out,
-        F.when(rejected, reason_list(flags)).alias("dq_reason"),
-        rejected.alias("rejected"),
-    )
+    d = sequence_deltas(d, bucket_seconds=bucket_seconds)
+    d = check_identity(d)
+    d = check_position(d, policy)
+    d = check_zero_fix(d)
+    d = null_bad_measures(d, policy)
+    d = check_time_order(d)
+    d = check_speed_jump(d, policy)
+    d = check_time_range(d)
+    d = tag_reasons(d)
+    return d.select("ship_name", "time", "lat", "lon", "sog", "cog", "dq_reason", "rejected")
 
 
 def split_clean_rejects(checked: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -48,6 +48,21 @@ class RunSummary:
         return asdict(self)
 
 
+def run_summary(checked: DataFrame, written: dict[str, int], batch_id: str = "") -> RunSummary:
+    """Summary of a run from its checked delta and the rows the publish wrote (one aggregate pass)."""
+    counts = checked.agg(
+        F.count_if(~F.col("rejected")).alias("clean"), F.count_if(F.col("rejected")).alias("rejected")
+    ).first()
+    clean_rows, rejected_rows = int(counts["clean"] or 0), int(counts["rejected"] or 0)
+    return RunSummary(
+        delta_rows=clean_rows + rejected_rows,
+        clean_rows=clean_rows,
+        rejected_rows=rejected_rows,
+        published_rows=written.get("inserted_rows", 0),
+        batch_id=batch_id,
+    )
+
+
 def check_delta(
     feed: DataFrame,
     target: DataFrame | None,
@@ -115,18 +130,8 @@ def run_load(
     target = None if first else store.curated()
     log = None if first else store.rejects()
     checked = materialize(check_delta(feed, target, log, policy, skip_rejected, bucket_seconds), "checked")
-    counts = checked.agg(
-        F.count_if(~F.col("rejected")).alias("clean"), F.count_if(F.col("rejected")).alias("rejected")
-    ).first()
     curated_rows, reject_rows = publishable_rows(checked, target, run_ts, bucket_seconds)
     written = store.publish(curated_rows, reject_rows, batch_id)
     if written.get("skipped"):
         return RunSummary(0, 0, 0, 0, batch_id=batch_id, skipped=True)
-    clean_rows, rejected_rows = int(counts["clean"] or 0), int(counts["rejected"] or 0)
-    return RunSummary(
-        delta_rows=clean_rows + rejected_rows,
-        clean_rows=clean_rows,
-        rejected_rows=rejected_rows,
-        published_rows=written["inserted_rows"],
-        batch_id=batch_id,
-    )
+    return run_summary(checked, written, batch_id)

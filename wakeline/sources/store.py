@@ -174,6 +174,34 @@ class TrackStore:
         return {"inserted_rows": counts.get("curated", 0), "rejected_rows": counts.get("rejected", 0), "skipped": 0}
 
 
+def publish_batch(store: TrackStore, curated_rows: DataFrame, reject_rows: DataFrame, batch_id: str) -> dict[str, int]:
+    """Publishes accepted and rejected rows of one run together or not at all (see ``TrackStore.publish``)."""
+    return store.publish(curated_rows, reject_rows, batch_id)
+
+
+def append_rejects(store: TrackStore, reject_rows: DataFrame, batch_id: str) -> dict[str, int]:
+    """Appends reject-log rows (``time`` already renamed to ``raw_time`` and stamped) as one batch."""
+    empty = store.spark.createDataFrame([], CURATED_SCHEMA)
+    return store.publish(empty, reject_rows, batch_id)
+
+
+def append_new_positions(store: TrackStore, curated_rows: DataFrame, batch_id: str) -> dict[str, int]:
+    """Appends curated rows whose (ship_name, time_ts) key is not in the table yet; never updates.
+
+    Keys are made unique first by a grouped ``min`` over the other columns (combined map-side, so
+    many copies of one key never meet in one task).
+    """
+    rest = [c for c in CURATED_SCHEMA.fieldNames() if c not in ("ship_name", "time_ts")]
+    unique = (
+        curated_rows.groupBy("ship_name", "time_ts")
+        .agg(F.min(F.struct(*rest)).alias("_row"))
+        .select("ship_name", "time_ts", *[F.col(f"_row.{c}").alias(c) for c in rest])
+    )
+    fresh = unique.join(store.curated().select("ship_name", "time_ts"), ["ship_name", "time_ts"], "left_anti")
+    empty = store.spark.createDataFrame([], REJECTS_SCHEMA)
+    return store.publish(fresh, empty, batch_id)
+
+
 def batch_id_for(run_ts: dt.datetime, source_tag: str = "run") -> str:
     """A readable batch id for a run started at ``run_ts``."""
     return f"{source_tag}-{run_ts.strftime('%Y%m%dT%H%M%S%f')}"

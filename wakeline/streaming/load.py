@@ -49,3 +49,7 @@ def stream_load(
     )
     query.awaitTermination()
     return summaries
+
+
+# The streaming form of the load job.
+stream_pipeline = stream_load
