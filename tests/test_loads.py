@@ -89,3 +89,27 @@ def test_append_operators_insert_only_absent_keys(spark):
     assert append_rejects(store, rej, "r1")["rejected_rows"] == 1
     assert publish_batch(store, cur.limit(0), rej, "r1")["skipped"] == 1
     assert (store.curated().count(), store.rejects().count()) == (1, 1)
+
+
+def test_stored_lookback_equals_latest_per_vessel(spark, folder):
+    from wakeline.operators.incremental import latest_per_key
+    from wakeline.plans.tables import Tables
+
+    t = Tables(spark, folder)
+    store = TrackStore(spark, new_work_dir(spark, "test-lookback"), seed_curated=t.path("curated_positions"), seed_rejects=t.path("position_rejects"))
+    run_load(store, t.increments(), dt.datetime(2026, 4, 2), batch_id="inc")
+    a = sorted(map(tuple, store.lookback().collect()), key=repr)
+    b = sorted(map(tuple, latest_per_key(store.curated()).collect()), key=repr)
+    assert a == b
+
+
+def test_time_bound_keeps_every_matching_key(spark):
+    from wakeline.plans.pipeline import time_bounded
+
+    target = spark.createDataFrame(
+        [("A", dt.datetime(1969, 12, 31, 23, 59, 59)), ("A", dt.datetime(2026, 3, 1)), ("A", dt.datetime(2026, 3, 9))],
+        "ship_name string, time_ts timestamp_ntz",
+    )
+    feed = spark.createDataFrame([("A", -1.0, 1.0, 1.0, 1.0, 1.0), ("A", 1772323200.0, 1.0, 1.0, 1.0, 1.0), ("A", 1e18, 1.0, 1.0, 1.0, 1.0), ("A", float("nan"), 1.0, 1.0, 1.0, 1.0)], FEED)
+    kept = sorted(r["time_ts"] for r in time_bounded(target, feed).collect())
+    assert kept == [dt.datetime(1969, 12, 31, 23, 59, 59), dt.datetime(2026, 3, 1)]

@@ -12,10 +12,10 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.functions.columns import MAX_TS_MICROS, micros_to_timestamp, missing_as_null
 from wakeline.functions.tracks import DEFAULT_BUCKET_SECONDS
 from wakeline.operators.incremental import (
     extract_delta,
-    latest_per_key,
     reduce_to_micro_keys,
     skip_logged_rejects,
     to_curated_rows,
@@ -63,6 +63,29 @@ def run_summary(checked: DataFrame, written: dict[str, int], batch_id: str = "")
     )
 
 
+def time_bounded(target: DataFrame, feed: DataFrame) -> DataFrame:
+    """The curated rows that can share a key with the feed: those inside the feed's time range.
+
+    Only the feed's ``time`` column is scanned for the range (one small aggregate). Junk times do not
+    widen it: the range covers positive, representable times, and keys of non-positive times
+    (all at or before 1970-01-01) get their own branch only when the feed has such times. The
+    filter on ``time_ts`` is pushed to the Parquet scan, where row-group statistics skip older data.
+    """
+    t = missing_as_null(F.col("time").cast("double"))
+    us = F.rint(t * F.lit(1_000_000.0))
+    usable = (t > 0) & (us <= F.lit(float(MAX_TS_MICROS)))
+    lo, hi, early = feed.agg(
+        F.min(F.when(usable, us)), F.max(F.when(usable, us)), F.count_if(t <= 0)
+    ).first()
+    ts = F.col("time_ts")
+    keep = F.lit(False)
+    if lo is not None:
+        keep = keep | ts.between(micros_to_timestamp(F.lit(int(lo))), micros_to_timestamp(F.lit(int(hi))))
+    if early:
+        keep = keep | (ts <= micros_to_timestamp(F.lit(0)))
+    return target.filter(keep)
+
+
 def check_delta(
     feed: DataFrame,
     target: DataFrame | None,
@@ -85,18 +108,17 @@ def check_delta(
 
 def publishable_rows(
     checked: DataFrame,
-    target: DataFrame | None,
+    lookback: DataFrame | None,
     run_ts: dt.datetime,
     bucket_seconds: float = DEFAULT_BUCKET_SECONDS,
 ) -> tuple[DataFrame, DataFrame]:
     """Curated rows and reject-log rows of a run from its checked delta.
 
-    Clean rows are reduced to one per (vessel, microsecond) key and enriched with the latest
-    published reading per vessel as context; rejected rows take the reject-log layout.
+    Clean rows are reduced to one per (vessel, microsecond) key and enriched with ``lookback`` (the
+    latest published reading per vessel) as context; rejected rows take the reject-log layout.
     """
     run_lit = F.lit(run_ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     clean = checked.filter(~F.col("rejected")).select("ship_name", "time", "lat", "lon", "sog", "cog")
-    lookback = latest_per_key(target) if target is not None else None
     # The delta already excludes every published key, so no clean row has its lookback's key.
     enriched = enrich_tracks(reduce_to_micro_keys(clean), lookback, drop_lookback_keys=False, bucket_seconds=bucket_seconds)
     return to_curated_rows(enriched, run_lit), stored_reject_form(checked.filter(F.col("rejected")), run_lit)
@@ -127,10 +149,10 @@ def run_load(
         return RunSummary(0, 0, 0, 0, batch_id=batch_id, skipped=True)
     # A first load into empty tables needs no anti-join, reject skip or lookback.
     first = store.is_empty()
-    target = None if first else store.curated()
+    target = None if first else time_bounded(store.curated(), feed)
     log = None if first else store.rejects()
     checked = materialize(check_delta(feed, target, log, policy, skip_rejected, bucket_seconds), "checked")
-    curated_rows, reject_rows = publishable_rows(checked, target, run_ts, bucket_seconds)
+    curated_rows, reject_rows = publishable_rows(checked, None if first else store.lookback(), run_ts, bucket_seconds)
     written = store.publish(curated_rows, reject_rows, batch_id)
     if written.get("skipped"):
         return RunSummary(0, 0, 0, 0, batch_id=batch_id, skipped=True)

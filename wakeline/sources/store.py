@@ -74,11 +74,20 @@ class TrackStore:
     def init_tables(self) -> DataFrame:
         """Makes both tables exist with their fixed schemas; existing rows are kept; safe to repeat.
 
-        Returns one row per table with its row count afterwards.
+        With a seed curated table, its latest reading per vessel is computed once and kept beside
+        the batches. Returns one row per table with its row count afterwards.
         """
         fs, p, _ = _fs(self.spark, self.root)
         if not fs.exists(p):
             fs.mkdirs(p)
+        seed_lookback = f"{self.root}/batch={SEED_LOOKBACK}"
+        if self.seed_curated and not self._exists(seed_lookback):
+            staging = f"{self.root}/_staging/{SEED_LOOKBACK}-{uuid.uuid4().hex[:8]}"
+            seed = _to_batch_layout(read_curated(self.spark, self.seed_curated), "elt_published_at")
+            _latest_batch_rows(seed).write.parquet(f"{staging}/outcome=lookback")
+            fs.mkdirs(jvm_path(self.spark, f"{self.root}/_staging"))
+            if not fs.rename(jvm_path(self.spark, staging), jvm_path(self.spark, seed_lookback)) and not self._exists(seed_lookback):
+                raise RuntimeError("could not store the seed lookback")
         curated_rows = self.curated().groupBy().count().select(F.lit("curated_positions").alias("table_name"), F.col("count").alias("row_count"))
         reject_rows = self.rejects().groupBy().count().select(F.lit("position_rejects").alias("table_name"), F.col("count").alias("row_count"))
         return curated_rows.unionByName(reject_rows)
@@ -132,6 +141,19 @@ class TrackStore:
         fs, p, _ = _fs(self.spark, self.root)
         return not any(st.getPath().getName().startswith("batch=") for st in fs.listStatus(p))
 
+    def lookback(self) -> DataFrame:
+        """Latest published reading per vessel: ship_name, time (epoch seconds), lat, lon, sog, cog.
+
+        Read from the per-batch latest rows (and the seed's, kept by ``init_tables``), one row per
+        vessel and batch, instead of a scan of the whole curated table.
+        """
+        from wakeline.operators.incremental import latest_per_key
+
+        rows = self._batches().filter(F.col("outcome") == "lookback").select("ship_name", "time_ts", "lat", "lon", "sog", "cog")
+        if self.seed_curated and not self._exists(f"{self.root}/batch={SEED_LOOKBACK}"):
+            rows = rows.unionByName(read_curated(self.spark, self.seed_curated).select("ship_name", "time_ts", "lat", "lon", "sog", "cog"))
+        return latest_per_key(rows)
+
     def has_batch(self, batch_id: str) -> bool:
         return self._exists(f"{self.root}/batch={batch_id}")
 
@@ -164,9 +186,15 @@ class TrackStore:
             ],
             F.lit("rejected").alias("outcome"),
         )
-        accepted.unionByName(rejected).write.partitionBy("outcome").parquet(staging)
-        written = self.spark.read.schema(_STAGED_SCHEMA).parquet(staging).groupBy("outcome").count().collect()
-        counts = {r["outcome"]: int(r["count"]) for r in written}
+        # Rows sorted by time within each file, so Parquet min/max statistics let a time-bounded read
+        # of the table skip row groups.
+        both = accepted.unionByName(rejected).sortWithinPartitions("outcome", "time_ts", "raw_time")
+        both.write.partitionBy("outcome").parquet(staging)
+        staged = self.spark.read.schema(_STAGED_SCHEMA).parquet(staging)
+        counts = {r["outcome"]: int(r["count"]) for r in staged.groupBy("outcome").count().collect()}
+        if counts.get("curated"):
+            # The batch's latest reading per vessel, so later runs need not scan the table for it.
+            _latest_batch_rows(staged.filter(F.col("outcome") == "curated")).write.parquet(f"{staging}/outcome=lookback")
         fs, src, jvm = _fs(self.spark, staging)
         dst = jvm.org.apache.hadoop.fs.Path(final)
         if not fs.rename(src, dst):
@@ -174,6 +202,29 @@ class TrackStore:
         return {"inserted_rows": counts.get("curated", 0), "rejected_rows": counts.get("rejected", 0), "skipped": 0}
 
 
+SEED_LOOKBACK = "seed-lookback"
+
+
+def jvm_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _to_batch_layout(rows: DataFrame, loaded_at: str) -> DataFrame:
+    return rows.select(
+        *[
+            (F.col(loaded_at) if f.name == "loaded_at" else F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in BATCH_SCHEMA.fields
+        ]
+    )
+
+
+def _latest_batch_rows(rows: DataFrame) -> DataFrame:
+    """The row with the greatest time_ts per vessel, in the batch layout (grouped ``max_by``)."""
+    cols = [f.name for f in BATCH_SCHEMA.fields]
+    last = F.max_by(F.struct(*cols), "time_ts").alias("_last")
+    return rows.filter(F.col("time_ts").isNotNull()).groupBy("ship_name").agg(last).select(*[F.col(f"_last.{c}").alias(c) for c in cols])
+
+
 def publish_batch(store: TrackStore, curated_rows: DataFrame, reject_rows: DataFrame, batch_id: str) -> dict[str, int]:
     """Publishes accepted and rejected rows of one run together or not at all (see ``TrackStore.publish``)."""
     return store.publish(curated_rows, reject_rows, batch_id)
