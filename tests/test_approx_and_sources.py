@@ -104,3 +104,12 @@ def test_odd_tables_run_through_the_load(spark, data_dir):
 
     s = loads.full_load_summary(spark, data_dir.rstrip("/") + "/odd").collect()[0]
     assert s["delta_rows"] == s["clean_rows"] + s["rejected_rows"] and s["published_rows"] <= s["clean_rows"]
+
+
+def test_prefiltered_sample_equals_plain_top_n(spark, folder):
+    from wakeline.sources.feed import sample_rows
+
+    feed = read_feed(spark, f"{folder}/positions.parquet")
+    plain = feed.withColumn("_k", F.rand(7)).orderBy("_k").limit(300).drop("_k")
+    got = sample_rows(feed, 300, seed=7)
+    assert sorted(repr(tuple(r)) for r in got.collect()) == sorted(repr(tuple(r)) for r in plain.collect())

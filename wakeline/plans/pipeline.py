@@ -63,20 +63,38 @@ def run_summary(checked: DataFrame, written: dict[str, int], batch_id: str = "")
     )
 
 
-def time_bounded(target: DataFrame, feed: DataFrame) -> DataFrame:
+def feed_time_range(feed: DataFrame) -> tuple:
+    """(min, max) microseconds of publishable times, the number of non-positive times, and the
+    smallest and largest present time, all from one aggregate over the ``time`` column."""
+    t = missing_as_null(F.col("time").cast("double"))
+    us = F.rint(t * F.lit(1_000_000.0))
+    usable = (t > 0) & (us <= F.lit(float(MAX_TS_MICROS)))
+    row = feed.agg(
+        F.min(F.when(usable, us)), F.max(F.when(usable, us)), F.count_if(t <= 0), F.min(t), F.max(t)
+    ).first()
+    return tuple(row)
+
+
+def time_bounded_log(log: DataFrame, time_range: tuple) -> DataFrame:
+    """Reject-log rows that can equal a feed row: NULL times, or times within the feed's range
+    (``time_range`` from ``feed_time_range``)."""
+    *_, tmin, tmax = time_range
+    raw = F.col("raw_time")
+    if tmin is None:
+        return log.filter(raw.isNull())
+    return log.filter(raw.isNull() | raw.between(F.lit(tmin), F.lit(tmax)))
+
+
+def time_bounded(target: DataFrame, time_range: tuple) -> DataFrame:
     """The curated rows that can share a key with the feed: those inside the feed's time range.
 
-    Only the feed's ``time`` column is scanned for the range (one small aggregate). Junk times do not
+    ``time_range`` comes from ``feed_time_range`` (one small aggregate over the feed's ``time``
+    column). Junk times do not
     widen it: the range covers positive, representable times, and keys of non-positive times
     (all at or before 1970-01-01) get their own branch only when the feed has such times. The
     filter on ``time_ts`` is pushed to the Parquet scan, where row-group statistics skip older data.
     """
-    t = missing_as_null(F.col("time").cast("double"))
-    us = F.rint(t * F.lit(1_000_000.0))
-    usable = (t > 0) & (us <= F.lit(float(MAX_TS_MICROS)))
-    lo, hi, early = feed.agg(
-        F.min(F.when(usable, us)), F.max(F.when(usable, us)), F.count_if(t <= 0)
-    ).first()
+    lo, hi, early = time_range[:3]
     ts = F.col("time_ts")
     keep = F.lit(False)
     if lo is not None:
@@ -149,8 +167,9 @@ def run_load(
         return RunSummary(0, 0, 0, 0, batch_id=batch_id, skipped=True)
     # A first load into empty tables needs no anti-join, reject skip or lookback.
     first = store.is_empty()
-    target = None if first else time_bounded(store.curated(), feed)
-    log = None if first else store.rejects()
+    time_range = None if first else feed_time_range(feed)
+    target = None if first else time_bounded(store.curated(), time_range)
+    log = None if first else time_bounded_log(store.rejects(), time_range)
     checked = materialize(check_delta(feed, target, log, policy, skip_rejected, bucket_seconds), "checked")
     curated_rows, reject_rows = publishable_rows(checked, None if first else store.lookback(), run_ts, bucket_seconds)
     written = store.publish(curated_rows, reject_rows, batch_id)

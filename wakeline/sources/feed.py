@@ -75,11 +75,20 @@ def read_rejects(spark: SparkSession, path: str) -> DataFrame:
     return _conform(spark.read.parquet(path), REJECTS_SCHEMA)
 
 
-def sample_rows(df: DataFrame, n: int = 50_000, seed: int = 42) -> DataFrame:
+def sample_rows(df: DataFrame, n: int = 50_000, seed: int = 42, oversample: float = 3.0) -> DataFrame:
     """Uniform sample of ``min(n, rows)`` rows without replacement, repeatable for a fixed seed.
 
-    Each row gets a seeded random number and the ``n`` smallest are kept; Spark plans this as a
-    distributed top-k (each task keeps its own ``n`` best, the driver merges), so no task or the
-    driver ever holds more than ``n`` rows per partition.
+    Every row gets a seeded random key and the ``n`` smallest keys win. A plain top-``n`` would send
+    ``n`` candidates from every partition to one task, so rows are first kept only when their key is
+    below ``f = oversample * n / rows``; whenever at least ``n`` rows pass, the ``n`` smallest keys
+    are the same rows as without the filter, so the sample is unchanged. Otherwise (very unlikely)
+    the unfiltered top-``n`` is used.
     """
-    return df.withColumn("_sample_key", F.rand(seed)).orderBy("_sample_key").limit(n).drop("_sample_key")
+    keyed = df.withColumn("_sample_key", F.rand(seed))
+    total = df.count()
+    if total > n:
+        cut = min(1.0, oversample * n / total)
+        candidates = keyed.filter(F.col("_sample_key") < cut)
+        if cut < 1.0 and candidates.count() >= n:
+            keyed = candidates
+    return keyed.orderBy("_sample_key").limit(n).drop("_sample_key")
