@@ -75,12 +75,21 @@ def to_timestamp_ntz(time_s: Column | str) -> Column:
 
 def epoch_seconds(ts: Column | str) -> Column:
     """Zone-free timestamp back to epoch seconds with the microsecond fraction kept."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), _col(ts)) / F.lit(1_000_000.0)
+    return epoch_micros_of_timestamp(ts) / F.lit(1_000_000.0)
 
 
 def epoch_micros_of_timestamp(ts: Column | str) -> Column:
-    """Zone-free timestamp to microseconds since 1970-01-01."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), _col(ts))
+    """Zone-free timestamp to microseconds since 1970-01-01.
+
+    Built from the timestamp's own fields (day, hour, minute, seconds with fraction), which never
+    involve a time zone; a difference of timestamps would pass through the session zone and be off
+    by the daylight-saving shift inside a zone's gap.
+    """
+    t = _col(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
+    clock = (F.hour(t) * 3600 + F.minute(t) * 60).cast("bigint")
+    seconds_us = (F.extract(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("bigint")
+    return days * F.lit(86_400_000_000) + clock * F.lit(1_000_000) + seconds_us
 
 
 def time_out_of_range(time_s: Column | str) -> Column:
@@ -107,3 +116,11 @@ def haversine_nm(lat1: Column | str, lon1: Column | str, lat2: Column | str, lon
 def turn_degrees(cog: Column | str, prev_cog: Column | str) -> Column:
     """Signed shortest change of course in [-180, 180); a half turn either way is -180."""
     return F.pmod(_col(cog) - _col(prev_cog) + F.lit(540.0), F.lit(360.0)) - F.lit(180.0)
+
+
+def truncate_timestamp(ts: Column | str, seconds: int) -> Column:
+    """Truncates a zone-free timestamp to a whole multiple of ``seconds`` since 1970-01-01 (e.g. 3600
+    for the hour, 60 for the minute). Done in microseconds, so no session time zone can shift it."""
+    step = int(seconds) * 1_000_000
+    us = epoch_micros_of_timestamp(ts)
+    return micros_to_timestamp(F.floor(us / F.lit(step)) * F.lit(step))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import epoch_micros_of_timestamp, haversine_nm, turn_degrees
+from wakeline.functions.columns import epoch_micros_of_timestamp, haversine_nm, truncate_timestamp, turn_degrees
 from wakeline.functions.tracks import DEFAULT_BUCKET_SECONDS, fill_forward, timestamp_bucket, with_previous
 
 
@@ -43,7 +43,7 @@ def hourly_positions(curated: DataFrame) -> DataFrame:
     """Each vessel's last reading in every clock hour (grouped ``max_by``, combined map-side)."""
     last = F.max_by(F.struct("time_ts", "lat", "lon", "sog", "cog"), "time_ts").alias("_last")
     return (
-        curated.groupBy("ship_name", F.date_trunc("hour", "time_ts").cast("timestamp_ntz").alias("hour_start"))
+        curated.groupBy("ship_name", truncate_timestamp("time_ts", 3600).alias("hour_start"))
         .agg(last)
         .select("ship_name", "hour_start", *[F.col(f"_last.{c}").alias(c) for c in ("time_ts", "lat", "lon", "sog", "cog")])
     )
@@ -175,11 +175,11 @@ def resample_tracks(curated: DataFrame, bucket_seconds: float = DEFAULT_BUCKET_S
     """
     d = _with_prev_ts(curated.select("ship_name", "time_ts", "lat", "lon"), ["time_ts", "lat", "lon"], bucket_seconds)
     minute = F.expr("INTERVAL 1 MINUTE")
-    cur_floor = F.date_trunc("minute", "time_ts").cast("timestamp_ntz")
+    cur_floor = truncate_timestamp("time_ts", 60)
     first_minute = F.when(
         F.col("prev_time_ts").isNull(),
         F.when(cur_floor == F.col("time_ts"), F.col("time_ts")),
-    ).otherwise(F.date_trunc("minute", "prev_time_ts").cast("timestamp_ntz") + minute)
+    ).otherwise(truncate_timestamp("prev_time_ts", 60) + minute)
     legs = d.select(
         "ship_name", "time_ts", "lat", "lon", "prev_time_ts", "prev_lat", "prev_lon",
         F.explode(
