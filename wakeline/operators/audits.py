@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import epoch_micros, micros_to_timestamp, missing_as_null, strip_name
-from wakeline.operators.incremental import stored_form
 from wakeline.operators.quality import row_rejects
 from wakeline.policy import DEFAULT_POLICY, QualityPolicy
 from wakeline.schemas import MEASURES
@@ -130,7 +129,3 @@ def late_arrivals(increments: DataFrame, curated: DataFrame) -> DataFrame:
     keys = curated.select("ship_name", F.col("time_ts").alias("_ts"))
     return late.join(keys, ["ship_name", "_ts"], "left_anti").select("ship_name", "time", *MEASURES, "latest_published")
 
-
-def stored_reject_rows(feed: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Feed rows in the stored reject form (used to compare resends with the log)."""
-    return stored_form(feed, policy)

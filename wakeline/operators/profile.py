@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wakeline.functions.columns import epoch_micros_of_timestamp, missing_as_null
 from wakeline.functions.quantiles import DEFAULT_ACCURACY, exact_quantiles
@@ -273,9 +272,3 @@ def latest_rows(df: DataFrame, order: Sequence[Column], n: int = 10) -> DataFram
     """The first ``n`` rows in ``order`` (a distributed top-k: each task keeps n rows)."""
     return df.orderBy(*order).limit(n)
 
-
-def describe_schema() -> T.StructType:
-    return T.StructType(
-        [T.StructField("column_name", T.StringType()), T.StructField("count", T.LongType())]
-        + [T.StructField(c, T.DoubleType()) for c in SUMMARY_COLUMNS[2:]]
-    )
