@@ -86,6 +86,17 @@ def _seconds_between(a: Column, b: Column) -> Column:
     return (epoch_micros_of_timestamp(b) - epoch_micros_of_timestamp(a)) / F.lit(1_000_000.0)
 
 
+def reporting_intervals(curated: DataFrame, bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Per vessel: number of intervals between consecutive readings and their median, 90th
+    percentile (linear interpolation) and largest length in seconds."""
+    from wakeline.functions.quantiles import exact_quantiles
+
+    d = _with_prev_ts(curated.select("ship_name", "time_ts"), ["time_ts"], bucket_seconds)
+    gaps = d.filter(F.col("prev_time_ts").isNotNull()).select("ship_name", _seconds_between(F.col("prev_time_ts"), F.col("time_ts")).alias("gap"))
+    q = exact_quantiles(gaps, ["ship_name"], "gap", [0.5, 0.9], ["median_seconds", "p90_seconds"], extra_aggs=[F.max("_v").alias("max_seconds")])
+    return q.select("ship_name", F.col("n").cast("bigint").alias("intervals"), "median_seconds", "p90_seconds", "max_seconds")
+
+
 def track_gaps(curated: DataFrame, min_gap_seconds: float = 3600.0, bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Consecutive readings of a vessel more than ``min_gap_seconds`` apart."""
     d = _with_prev_ts(curated.select("ship_name", "time_ts", "distance_traveled"), ["time_ts"], bucket_seconds)

@@ -29,6 +29,18 @@ def reject_reason_counts(rejects: DataFrame) -> DataFrame:
     )
 
 
+def daily_reject_reasons(rejects: DataFrame) -> DataFrame:
+    """Per day the reject log was written (date of elt_rejected_at) and code: log rows listing it."""
+    codes = F.array_distinct(F.split(F.col("dq_reason"), ";"))
+    return (
+        rejects.filter(F.col("dq_reason").isNotNull())
+        .select(F.to_date("elt_rejected_at").alias("day"), F.explode(codes).alias("code"))
+        .filter(F.col("code") != "")
+        .groupBy("day", "code")
+        .agg(F.count(F.lit(1)).alias("reject_rows"))
+    )
+
+
 def repeat_rejects(rejects: DataFrame) -> DataFrame:
     """Rejected readings logged more than once: their values, how often and first/last log time."""
     keys = ["ship_name", "raw_time", "lat", "lon", "sog", "cog", "dq_reason"]

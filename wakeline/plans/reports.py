@@ -165,6 +165,11 @@ def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     return audits.reject_reason_counts(_t(spark, folder).rejects())
 
 
+def daily_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Reject-log rows per logging day and quality code."""
+    return audits.daily_reject_reasons(_t(spark, folder).rejects())
+
+
 def repeat_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return audits.repeat_rejects(_t(spark, folder).rejects())
 
@@ -220,6 +225,11 @@ def daily_fleet_activity(spark: SparkSession, folder: str) -> DataFrame:
     return activity.daily_fleet_activity(_t(spark, folder).curated())
 
 
+def reporting_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each vessel reports: median, 90th percentile and longest interval between readings."""
+    return activity.reporting_intervals(_t(spark, folder).curated())
+
+
 def track_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return activity.track_gaps(_t(spark, folder).curated())
 
