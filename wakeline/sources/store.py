@@ -85,7 +85,6 @@ class TrackStore:
             staging = f"{self.root}/_staging/{SEED_LOOKBACK}-{uuid.uuid4().hex[:8]}"
             seed = _to_batch_layout(read_curated(self.spark, self.seed_curated), "elt_published_at")
             _latest_batch_rows(seed).write.parquet(f"{staging}/outcome=lookback")
-            fs.mkdirs(jvm_path(self.spark, f"{self.root}/_staging"))
             if not fs.rename(jvm_path(self.spark, staging), jvm_path(self.spark, seed_lookback)) and not self._exists(seed_lookback):
                 raise RuntimeError("could not store the seed lookback")
         curated_rows = self.curated().groupBy().count().select(F.lit("curated_positions").alias("table_name"), F.col("count").alias("row_count"))
@@ -168,24 +167,8 @@ class TrackStore:
         if self._exists(final):
             return {"inserted_rows": 0, "rejected_rows": 0, "skipped": 1}
         staging = f"{self.root}/_staging/{batch_id}-{uuid.uuid4().hex[:8]}"
-        accepted = curated_rows.select(
-            *[
-                F.col(f.name).alias(f.name)
-                if f.name in curated_rows.columns and f.name != "loaded_at"
-                else (F.col("elt_published_at") if f.name == "loaded_at" else F.lit(None).cast(f.dataType)).alias(f.name)
-                for f in BATCH_SCHEMA.fields
-            ],
-            F.lit("curated").alias("outcome"),
-        )
-        rejected = reject_rows.select(
-            *[
-                F.col(f.name).alias(f.name)
-                if f.name in reject_rows.columns and f.name != "loaded_at"
-                else (F.col("elt_rejected_at") if f.name == "loaded_at" else F.lit(None).cast(f.dataType)).alias(f.name)
-                for f in BATCH_SCHEMA.fields
-            ],
-            F.lit("rejected").alias("outcome"),
-        )
+        accepted = _to_batch_layout(curated_rows, "elt_published_at").withColumn("outcome", F.lit("curated"))
+        rejected = _to_batch_layout(reject_rows, "elt_rejected_at").withColumn("outcome", F.lit("rejected"))
         # Rows sorted by time within each file, so Parquet min/max statistics let a time-bounded read
         # of the table skip row groups.
         both = accepted.unionByName(rejected).sortWithinPartitions("outcome", "time_ts", "raw_time")
@@ -210,6 +193,7 @@ def jvm_path(spark: SparkSession, path: str):
 
 
 def _to_batch_layout(rows: DataFrame, loaded_at: str) -> DataFrame:
+    """Rows of either table in the shared batch layout; ``loaded_at`` names the table's load time."""
     return rows.select(
         *[
             (F.col(loaded_at) if f.name == "loaded_at" else F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType)).alias(f.name)
