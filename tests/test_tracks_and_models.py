@@ -132,3 +132,17 @@ def test_speed_scores_and_clusters(spark, curated_small, data_dir):
     clusters = models.route_clusters(curated_small, k=4)
     assert clusters.count() == curated_small.filter("lat IS NOT NULL AND lon IS NOT NULL").count()
     assert {r[0] for r in clusters.select("route_cluster").distinct().collect()} <= {0, 1, 2, 3}
+
+
+def test_auto_bucket_width_follows_the_busiest_track(spark):
+    from wakeline.functions.tracks import MAX_BUCKET_SECONDS, auto_bucket_seconds
+
+    # One busy track of 10,000 readings over about 10,000 s and a quiet one.
+    rows = [("HOT", 1.0e9 + i, 1.0) for i in range(10_000)] + [("QUIET", 1.0e9 + i * 500, 1.0) for i in range(20)]
+    df = spark.createDataFrame(rows, "ship_name string, time double, v double")
+    width = auto_bucket_seconds(df, "ship_name", "time", target_rows=100)
+    assert 50 <= width <= 150  # about one reading per second, 100 rows per bucket
+    assert auto_bucket_seconds(df, "ship_name", "time", target_rows=10**9) == MAX_BUCKET_SECONDS
+    plain = {r["time"]: r["prev_v"] for r in with_previous(df, "ship_name", ["time"], ["v"], time_bucket("time", 1e9)).collect()}
+    narrow = {r["time"]: r["prev_v"] for r in with_previous(df, "ship_name", ["time"], ["v"], time_bucket("time", width)).collect()}
+    assert plain == narrow

@@ -17,16 +17,50 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.columns import epoch_micros_of_timestamp
 
-# Bucket width in seconds. Rows per task are at most (hottest vessel's rate) x width, so at high
-# rates pick it smaller; at low rates larger buckets keep the last-row table small.
-DEFAULT_BUCKET_SECONDS = 600
+# Fixed bucket width in seconds used when a caller asks for one; None means "derive from the data".
+# Rows per task are at most (hottest vessel's rate) x width; larger buckets keep the per-bucket
+# last-row table small.
+DEFAULT_BUCKET_SECONDS = None
+
+# Rows of the busiest track that one bucket should hold, and the allowed widths.
+TARGET_ROWS_PER_BUCKET = 2_000_000
+MIN_BUCKET_SECONDS = 1.0
+MAX_BUCKET_SECONDS = 86_400.0
 
 _LAST_BUCKET = 9_000_000_000_000_000_000  # NULL times sort last
 _NAN_BUCKET = _LAST_BUCKET - 1  # NaN sorts after every number and before NULL
 _CLAMP = 1.0e15
 
 
-def time_bucket(time_s: Column | str, seconds: float = DEFAULT_BUCKET_SECONDS) -> Column:
+def auto_bucket_seconds(df: DataFrame, key: str, time_col: str, target_rows: int = TARGET_ROWS_PER_BUCKET) -> float:
+    """A bucket width that keeps the busiest track near ``target_rows`` rows per bucket.
+
+    Width = (span between the 1st and 99th percentile of times) x ``target_rows`` / (rows of the
+    busiest track), clamped to [1 s, 1 day]. Two small aggregates: per-track counts (combined
+    map-side) and a mergeable quantile sketch of the times; only three numbers reach the driver.
+    """
+    dtype = dict(df.dtypes)[time_col]
+    t = F.col(time_col)
+    secs = epoch_micros_of_timestamp(t) / F.lit(1e6) if dtype.startswith("timestamp") else t.cast("double")
+    busiest = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    if not busiest:
+        return MAX_BUCKET_SECONDS
+    q = (
+        df.select(secs.alias("_t"))
+        .filter(F.col("_t").isNotNull() & ~F.isnan("_t") & (F.abs("_t") < F.lit(1e15)))
+        .agg(F.percentile_approx("_t", [0.01, 0.99], 1000))
+        .first()[0]
+    )
+    span = max(float(q[1] - q[0]), 1.0) if q else MAX_BUCKET_SECONDS
+    return float(min(MAX_BUCKET_SECONDS, max(MIN_BUCKET_SECONDS, span * target_rows / busiest)))
+
+
+def resolve_bucket_seconds(df: DataFrame, key: str, time_col: str, seconds: float | None) -> float:
+    """``seconds`` if given, else ``auto_bucket_seconds`` of the data."""
+    return float(seconds) if seconds else auto_bucket_seconds(df, key, time_col)
+
+
+def time_bucket(time_s: Column | str, seconds: float = 600.0) -> Column:
     """Bucket of an epoch-seconds time, non-decreasing in ascending NULLS LAST order."""
     t = F.col(time_s) if isinstance(time_s, str) else time_s
     clamped = F.least(F.greatest(t, F.lit(-_CLAMP)), F.lit(_CLAMP))
@@ -37,7 +71,7 @@ def time_bucket(time_s: Column | str, seconds: float = DEFAULT_BUCKET_SECONDS) -
     )
 
 
-def timestamp_bucket(ts: Column | str, seconds: float = DEFAULT_BUCKET_SECONDS) -> Column:
+def timestamp_bucket(ts: Column | str, seconds: float = 600.0) -> Column:
     """Bucket of a timestamp, non-decreasing in ascending NULLS LAST order."""
     us = epoch_micros_of_timestamp(ts)
     return F.when(us.isNull(), F.lit(_LAST_BUCKET)).otherwise(F.floor(us / F.lit(float(seconds) * 1e6)))

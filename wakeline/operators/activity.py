@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import epoch_micros_of_timestamp, haversine_nm, truncate_timestamp, turn_degrees
-from wakeline.functions.tracks import DEFAULT_BUCKET_SECONDS, fill_forward, timestamp_bucket, with_previous
+from wakeline.functions.tracks import DEFAULT_BUCKET_SECONDS, fill_forward, resolve_bucket_seconds, timestamp_bucket, with_previous
 
 
 def vessel_track_summary(curated: DataFrame) -> DataFrame:
@@ -78,15 +78,16 @@ def busiest_cells(curated: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
-def _with_prev_ts(curated: DataFrame, values: list[str], bucket_seconds: float) -> DataFrame:
-    return with_previous(curated, key="ship_name", order=["time_ts"], values=values, bucket=timestamp_bucket("time_ts", bucket_seconds))
+def _with_prev_ts(curated: DataFrame, values: list[str], bucket_seconds: float | None) -> DataFrame:
+    seconds = resolve_bucket_seconds(curated, "ship_name", "time_ts", bucket_seconds)
+    return with_previous(curated, key="ship_name", order=["time_ts"], values=values, bucket=timestamp_bucket("time_ts", seconds))
 
 
 def _seconds_between(a: Column, b: Column) -> Column:
     return (epoch_micros_of_timestamp(b) - epoch_micros_of_timestamp(a)) / F.lit(1_000_000.0)
 
 
-def reporting_intervals(curated: DataFrame, bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def reporting_intervals(curated: DataFrame, bucket_seconds: float | None = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Per vessel: number of intervals between consecutive readings and their median, 90th
     percentile (linear interpolation) and largest length in seconds."""
     from wakeline.functions.quantiles import exact_quantiles
@@ -97,7 +98,7 @@ def reporting_intervals(curated: DataFrame, bucket_seconds: float = DEFAULT_BUCK
     return q.select("ship_name", F.col("n").cast("bigint").alias("intervals"), "median_seconds", "p90_seconds", "max_seconds")
 
 
-def track_gaps(curated: DataFrame, min_gap_seconds: float = 3600.0, bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def track_gaps(curated: DataFrame, min_gap_seconds: float = 3600.0, bucket_seconds: float | None = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Consecutive readings of a vessel more than ``min_gap_seconds`` apart."""
     d = _with_prev_ts(curated.select("ship_name", "time_ts", "distance_traveled"), ["time_ts"], bucket_seconds)
     gap = _seconds_between(F.col("prev_time_ts"), F.col("time_ts"))
@@ -110,9 +111,10 @@ def track_gaps(curated: DataFrame, min_gap_seconds: float = 3600.0, bucket_secon
     )
 
 
-def voyage_segments(curated: DataFrame, max_gap_seconds: float = 3600.0, bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def voyage_segments(curated: DataFrame, max_gap_seconds: float = 3600.0, bucket_seconds: float | None = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Cuts each track at gaps over ``max_gap_seconds``; one row per segment with its first and last
     time, readings and distance (excluding the leg into its first reading)."""
+    bucket_seconds = resolve_bucket_seconds(curated, "ship_name", "time_ts", bucket_seconds)
     d = _with_prev_ts(curated.select("ship_name", "time_ts", "distance_traveled"), ["time_ts"], bucket_seconds)
     starts = F.col("prev_time_ts").isNull() | (_seconds_between(F.col("prev_time_ts"), F.col("time_ts")) > max_gap_seconds)
     d = d.withColumn("_start", F.when(starts, F.col("time_ts")))
@@ -128,9 +130,10 @@ def stop_episodes(
     curated: DataFrame,
     max_sog: float = 0.5,
     min_seconds: float = 1800.0,
-    bucket_seconds: float = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: float | None = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Maximal runs of consecutive readings with speed below ``max_sog`` lasting ``min_seconds`` or more."""
+    bucket_seconds = resolve_bucket_seconds(curated, "ship_name", "time_ts", bucket_seconds)
     slow = F.col("sog").isNotNull() & (F.col("sog") < max_sog)
     d = curated.select("ship_name", "time_ts", "lat", "lon", "sog").withColumn("_slow", F.coalesce(slow, F.lit(False)))
     d = _with_prev_ts(d, ["_slow"], bucket_seconds)
@@ -147,7 +150,7 @@ def stop_episodes(
     )
 
 
-def recompute_motion(curated: DataFrame, bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def recompute_motion(curated: DataFrame, bucket_seconds: float | None = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Curated rows with rot, acceleration and distance recomputed from the previous stored row."""
     d = _with_prev_ts(curated, ["lat", "lon", "sog", "cog"], bucket_seconds)
     return d.select(
@@ -158,7 +161,7 @@ def recompute_motion(curated: DataFrame, bucket_seconds: float = DEFAULT_BUCKET_
     )
 
 
-def derived_value_audit(curated: DataFrame, tolerance: float = 1e-6, bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def derived_value_audit(curated: DataFrame, tolerance: float = 1e-6, bucket_seconds: float | None = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Curated rows whose stored rot, acceleration or distance differs from a recomputation over the
     stored track (both NULL, or both present within ``tolerance``, is a match)."""
     d = recompute_motion(curated, bucket_seconds)
@@ -177,7 +180,7 @@ def derived_value_audit(curated: DataFrame, tolerance: float = 1e-6, bucket_seco
     return d.filter(~(F.col("rot_ok") & F.col("acceleration_ok") & F.col("distance_ok")))
 
 
-def resample_tracks(curated: DataFrame, bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def resample_tracks(curated: DataFrame, bucket_seconds: float | None = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Each vessel's position at every whole minute of its span, interpolated linearly in time
     between the readings around it (longitude the shorter way round, returned in [-180, 180)).
 
@@ -212,7 +215,7 @@ def resample_tracks(curated: DataFrame, bucket_seconds: float = DEFAULT_BUCKET_S
     )
 
 
-def speed_jump_pass(rows: DataFrame, max_jump: float, bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def speed_jump_pass(rows: DataFrame, max_jump: float, bucket_seconds: float | None = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Marks (``_drop``) every row whose speed and its current predecessor's differ by more than ``max_jump``."""
     d = _with_prev_ts(rows, ["sog"], bucket_seconds)
     jump = F.col("sog").isNotNull() & F.col("prev_sog").isNotNull() & (F.abs(F.col("sog") - F.col("prev_sog")) > max_jump)
@@ -222,7 +225,7 @@ def speed_jump_pass(rows: DataFrame, max_jump: float, bucket_seconds: float = DE
 def iterative_speed_filter(
     curated: DataFrame,
     max_jump: float = 40.0,
-    bucket_seconds: float = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: float | None = DEFAULT_BUCKET_SECONDS,
     max_passes: int = 10_000,
 ) -> DataFrame:
     """Repeatedly removes, at once, every reading whose speed jumps more than ``max_jump`` from its
@@ -235,6 +238,7 @@ def iterative_speed_filter(
     """
     from wakeline.session import materialize
 
+    bucket_seconds = resolve_bucket_seconds(curated, "ship_name", "time_ts", bucket_seconds)
     active = materialize(curated.select("ship_name", "time_ts", "sog"), "speed-filter")
     finished: list[DataFrame] = []
     for p in range(1, max_passes + 1):

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wakeline.functions.columns import epoch_micros, epoch_seconds, micros_to_timestamp, missing_as_null, strip_name, to_timestamp_ntz
 from wakeline.policy import DEFAULT_POLICY, QualityPolicy
 from wakeline.schemas import FEED_COLUMNS, MEASURES
-from wakeline.operators.quality import nulled_measures
 
 
 def dedup_most_complete(feed: DataFrame) -> DataFrame:
@@ -54,12 +53,7 @@ def extract_delta(feed: DataFrame, target: DataFrame | None = None) -> DataFrame
 
 def stored_form(rows: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
     """Feed rows as the reject log would store them: stripped name, NaN as NULL, speed and course nulled."""
-    d = rows.select(
-        strip_name("ship_name").alias("ship_name"),
-        *[missing_as_null(F.col(c).cast("double")).alias(c) for c in FEED_COLUMNS[1:]],
-    )
-    sog, cog = nulled_measures(policy)
-    return d.select("ship_name", "time", "lat", "lon", sog, cog)
+    return rows.select(*[c.alias(n) for n, c in zip(FEED_COLUMNS, _stored_columns(policy))])
 
 
 def skip_logged_rejects(delta: DataFrame, rejects: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -83,7 +77,8 @@ def skip_logged_rejects(delta: DataFrame, rejects: DataFrame, policy: QualityPol
     return keyed.join(log, cond, "left_anti").drop(*[f"_sf_{c}" for c in cols])
 
 
-def _stored_columns(policy: QualityPolicy):
+def _stored_columns(policy: QualityPolicy) -> list:
+    """The six feed columns in stored reject form, as expressions over a raw feed row."""
     sog = missing_as_null(F.col("sog").cast("double"))
     cog = missing_as_null(F.col("cog").cast("double"))
     return [

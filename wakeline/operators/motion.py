@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import epoch_micros, haversine_nm, turn_degrees
-from wakeline.functions.tracks import DEFAULT_BUCKET_SECONDS, time_bucket, with_previous
+from wakeline.functions.tracks import DEFAULT_BUCKET_SECONDS, resolve_bucket_seconds, time_bucket, with_previous
 from wakeline.schemas import ENRICHED_COLUMNS, FEED_COLUMNS
 
 
@@ -45,7 +45,7 @@ def enrich_tracks(
     clean: DataFrame,
     lookback: DataFrame | None = None,
     drop_lookback_keys: bool = True,
-    bucket_seconds: float = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: float | None = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Adds rot, acceleration and distance_traveled to clean readings, continuous across runs.
 
@@ -57,6 +57,7 @@ def enrich_tracks(
     with its lookback's microsecond key is dropped; a caller whose clean rows already exclude every
     published key can skip that join.
     """
+    bucket_seconds = resolve_bucket_seconds(clean, "ship_name", "time", bucket_seconds)
     rows = with_lookback(clean, lookback, drop_lookback_keys)
     rows = with_previous(
         rows,

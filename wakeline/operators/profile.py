@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.columns import epoch_micros_of_timestamp, missing_as_null
 from wakeline.functions.quantiles import DEFAULT_ACCURACY, exact_quantiles
-from wakeline.functions.tracks import DEFAULT_BUCKET_SECONDS, time_bucket, with_previous
+from wakeline.functions.tracks import DEFAULT_BUCKET_SECONDS, resolve_bucket_seconds, time_bucket, with_previous
 from wakeline.schemas import FEED_COLUMNS, MEASURES
 
 SUMMARY_COLUMNS = ("column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
@@ -202,7 +202,7 @@ def consecutive_diffs(
     key: str = "ship_name",
     features: Sequence[str] = MEASURES,
     time_col: str = "time",
-    bucket_seconds: float = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: float | None = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Signed step of each feature and the time gap from the previous row of the same raw key.
 
@@ -210,6 +210,7 @@ def consecutive_diffs(
     first row, when either value is NULL or NaN, and on rows with a NULL key. Course is not wrapped.
     """
     cols = [time_col, *features]
+    bucket_seconds = resolve_bucket_seconds(df, key, time_col, bucket_seconds)
     d = df.select(key, *[F.col(c).cast("double").alias(c) for c in cols])
     d = with_previous(d, key=key, order=cols, values=cols, bucket=time_bucket(time_col, bucket_seconds))
     named = F.col(key).isNotNull()

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import missing_as_null, strip_name, time_out_of_range
-from wakeline.functions.tracks import DEFAULT_BUCKET_SECONDS, time_bucket, with_previous
+from wakeline.functions.tracks import DEFAULT_BUCKET_SECONDS, resolve_bucket_seconds, time_bucket, with_previous
 from wakeline.policy import DEFAULT_POLICY, MEASURE_CODES, REASON_CODES, ROW_CODES, ROW_REJECT_CODES, QualityPolicy
 from wakeline.schemas import FEED_COLUMNS
 
@@ -134,7 +134,7 @@ def null_bad_measures(df: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) ->
 def sequence_deltas(
     df: DataFrame,
     values: tuple[str, ...] = ("time", "sog"),
-    bucket_seconds: float = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: float | None = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Adds ``prev_<v>`` for the previous reading of the same stripped name, ``time_diff_sec`` and
     the absolute ``sog_diff``.
@@ -144,6 +144,7 @@ def sequence_deltas(
     rows narrow.
     """
     values = tuple(dict.fromkeys(("time", "sog") + tuple(values)))
+    bucket_seconds = resolve_bucket_seconds(df, "ship_name", "time", bucket_seconds)
     d = with_previous(
         df,
         key="ship_name",
@@ -190,7 +191,7 @@ def tag_reasons(df: DataFrame, codes: tuple[str, ...] = REASON_CODES) -> DataFra
 def apply_quality(
     delta: DataFrame,
     policy: QualityPolicy = DEFAULT_POLICY,
-    bucket_seconds: float = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: float | None = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Applies every quality rule to deduplicated raw readings.
 
@@ -210,7 +211,7 @@ def apply_quality(
         F.col("ship_name").alias("raw_name"),
         *[missing_as_null(F.col(c).cast("double")).alias(c) for c in FEED_COLUMNS[1:]],
     )
-    d = sequence_deltas(d, bucket_seconds=bucket_seconds)
+    d = sequence_deltas(d, bucket_seconds=resolve_bucket_seconds(delta, "ship_name", "time", bucket_seconds))
     d = check_identity(d)
     d = check_position(d, policy)
     d = check_zero_fix(d)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import MAX_TS_MICROS, micros_to_timestamp, missing_as_null
-from wakeline.functions.tracks import DEFAULT_BUCKET_SECONDS
+from wakeline.functions.tracks import DEFAULT_BUCKET_SECONDS, resolve_bucket_seconds
 from wakeline.operators.incremental import (
     extract_delta,
     reduce_to_micro_keys,
@@ -110,7 +110,7 @@ def check_delta(
     reject_log: DataFrame | None,
     policy: QualityPolicy = DEFAULT_POLICY,
     skip_rejected: bool = True,
-    bucket_seconds: float = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: float | None = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """The checked delta of one run (``apply_quality`` output), not yet executed.
 
@@ -128,7 +128,7 @@ def publishable_rows(
     checked: DataFrame,
     lookback: DataFrame | None,
     run_ts: dt.datetime,
-    bucket_seconds: float = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: float | None = DEFAULT_BUCKET_SECONDS,
 ) -> tuple[DataFrame, DataFrame]:
     """Curated rows and reject-log rows of a run from its checked delta.
 
@@ -149,7 +149,7 @@ def run_load(
     policy: QualityPolicy = DEFAULT_POLICY,
     skip_rejected: bool = True,
     batch_id: str | None = None,
-    bucket_seconds: float = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: float | None = DEFAULT_BUCKET_SECONDS,
 ) -> RunSummary:
     """Runs one load of ``feed`` into ``store`` and returns its summary.
 
@@ -167,6 +167,7 @@ def run_load(
         return RunSummary(0, 0, 0, 0, batch_id=batch_id, skipped=True)
     # A first load into empty tables needs no anti-join, reject skip or lookback.
     first = store.is_empty()
+    bucket_seconds = resolve_bucket_seconds(feed, "ship_name", "time", bucket_seconds)
     time_range = None if first else feed_time_range(feed)
     target = None if first else time_bounded(store.curated(), time_range)
     log = None if first else time_bounded_log(store.rejects(), time_range)
