@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators import activity, audits, incremental, profile, quality
+from wakeline.functions.tracks import auto_bucket_seconds
 from wakeline.operators.motion import enrich_tracks as enrich
 from wakeline.plans.tables import Tables
 from wakeline.schemas import FEED_COLUMNS, MEASURES
@@ -50,9 +51,19 @@ def extract_delta(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.extract_delta(t.positions(), t.curated())
 
 
+def _width(feed: DataFrame) -> float:
+    """Track bucket width from the raw feed's names and times (a cheap, column-pruned scan)."""
+    return auto_bucket_seconds(feed, "ship_name", "time")
+
+
+def _checked(spark: SparkSession, folder: str) -> DataFrame:
+    feed = _t(spark, folder).positions()
+    return quality.apply_quality(incremental.dedup_most_complete(feed), bucket_seconds=_width(feed))
+
+
 def apply_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every quality rule applied to the deduplicated raw feed."""
-    return quality.apply_quality(incremental.dedup_most_complete(_t(spark, folder).positions()))
+    return _checked(spark, folder)
 
 
 def lookback_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,10 +75,12 @@ def enrich_tracks(spark: SparkSession, folder: str) -> DataFrame:
     """Turn, speed change and leg distance of the clean deduplicated feed, continuous with the
     latest published reading of each vessel."""
     t = _t(spark, folder)
-    checked = quality.apply_quality(incremental.dedup_most_complete(t.positions()))
+    feed = t.positions()
+    width = _width(feed)
+    checked = quality.apply_quality(incremental.dedup_most_complete(feed), bucket_seconds=width)
     clean = checked.filter(~F.col("rejected")).select(*FEED_COLUMNS)
     reduced = incremental.reduce_to_micro_keys(clean)
-    return enrich(reduced, incremental.latest_per_key(t.curated()), drop_lookback_keys=True)
+    return enrich(reduced, incremental.latest_per_key(t.curated()), drop_lookback_keys=True, bucket_seconds=width)
 
 
 def sample_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,10 +170,6 @@ def approx_iqr_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- quality audits ----------------------------------------------------------------------------------
-def _checked(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.apply_quality(incremental.dedup_most_complete(_t(spark, folder).positions()))
-
-
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     return audits.reject_reason_counts(_t(spark, folder).rejects())
 
