@@ -113,3 +113,16 @@ def test_prefiltered_sample_equals_plain_top_n(spark, folder):
     plain = feed.withColumn("_k", F.rand(7)).orderBy("_k").limit(300).drop("_k")
     got = sample_rows(feed, 300, seed=7)
     assert sorted(repr(tuple(r)) for r in got.collect()) == sorted(repr(tuple(r)) for r in plain.collect())
+
+
+def test_approx_describe_feed_quartile_ranks(spark, folder):
+    got = {r["column_name"]: r for r in reports.approx_describe_feed(spark, folder).collect()}
+    con = duckdb.connect()
+    for c in ("time", "lat", "lon", "sog", "cog"):
+        vals = sorted(
+            v for (v,) in con.execute(f"SELECT CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END FROM read_parquet('{folder}/positions.parquet')").fetchall() if v is not None
+        )
+        n = len(vals)
+        for p, key in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+            ranks = [i + 1 for i, v in enumerate(vals) if v == got[c][key]]
+            assert ranks and min(abs(k - math.ceil(p * n)) for k in ranks) <= 0.01 * n

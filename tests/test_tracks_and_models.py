@@ -146,3 +146,35 @@ def test_auto_bucket_width_follows_the_busiest_track(spark):
     plain = {r["time"]: r["prev_v"] for r in with_previous(df, "ship_name", ["time"], ["v"], time_bucket("time", 1e9)).collect()}
     narrow = {r["time"]: r["prev_v"] for r in with_previous(df, "ship_name", ["time"], ["v"], time_bucket("time", width)).collect()}
     assert plain == narrow
+
+
+def test_hot_track_is_spread_over_tasks(spark):
+    # One vessel holds almost every row; its window work must not land in a single task.
+    rows = [("HOT", 1.0e9 + i, float(i % 7)) for i in range(20_000)] + [(f"V{i}", 1.0e9 + i, 1.0) for i in range(50)]
+    df = spark.createDataFrame(rows, "ship_name string, time double, v double")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = with_previous(df, "ship_name", ["time"], ["v"], time_bucket("time", 500))
+        tasks = out.filter(F.col("ship_name") == "HOT").select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert tasks > 1
+
+
+def test_exact_quantiles_with_heavy_ties(spark):
+    from wakeline.functions.quantiles import exact_quantiles
+
+    random.seed(5)
+    vals = [float(random.choice([0, 0, 0, 1, 2, 2, 50])) for _ in range(3000)]
+    df = spark.createDataFrame([("g", v) for v in vals], "g string, v double")
+    got = exact_quantiles(df, ["g"], "v", [0.1, 0.25, 0.5, 0.75, 0.99], ["a", "b", "c", "d", "e"], accuracy=50).collect()[0]
+    s = sorted(vals)
+
+    def q(p):
+        h = (len(s) - 1) * p
+        lo = math.floor(h)
+        return s[lo] + (h - lo) * (s[min(lo + 1, len(s) - 1)] - s[lo])
+
+    for name, p in zip("abcde", (0.1, 0.25, 0.5, 0.75, 0.99)):
+        assert math.isclose(got[name], q(p), abs_tol=1e-12)
