@@ -101,16 +101,20 @@ def _add_flags(df: DataFrame, flags: dict[str, Column]) -> DataFrame:
     return df.select("*", *[F.coalesce(v, F.lit(False)).alias(FLAG + k) for k, v in flags.items()])
 
 
+IDENTITY_CODES = ("ship_name_missing", "time_missing", "time_non_positive")
+POSITION_CODES = ("lat_missing", "lat_out_of_range", "lon_missing", "lon_out_of_range")
+
+
 def check_identity(df: DataFrame) -> DataFrame:
     """Flags a missing or blank (stripped) name, a missing time and a time <= 0."""
     f = row_flags()
-    return _add_flags(df, {c: f[c] for c in ("ship_name_missing", "time_missing", "time_non_positive")})
+    return _add_flags(df, {c: f[c] for c in IDENTITY_CODES})
 
 
 def check_position(df: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
     """Flags missing and out-of-range latitude and longitude (bounds inclusive)."""
     f = row_flags(policy)
-    return _add_flags(df, {c: f[c] for c in ("lat_missing", "lat_out_of_range", "lon_missing", "lon_out_of_range")})
+    return _add_flags(df, {c: f[c] for c in POSITION_CODES})
 
 
 def check_zero_fix(df: DataFrame) -> DataFrame:
@@ -126,7 +130,7 @@ def check_time_range(df: DataFrame) -> DataFrame:
 def null_bad_measures(df: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
     """Flags missing or out-of-range speed and course and sets those values to NULL; the row stays."""
     f = row_flags(policy)
-    flagged = _add_flags(df, {c: f[c] for c in ("sog_missing", "sog_out_of_range", "cog_missing", "cog_out_of_range")})
+    flagged = _add_flags(df, {c: f[c] for c in MEASURE_CODES})
     sog, cog = nulled_measures(policy)
     return flagged.withColumns({"sog": sog, "cog": cog})
 
@@ -212,14 +216,15 @@ def apply_quality(
         *[missing_as_null(F.col(c).cast("double")).alias(c) for c in FEED_COLUMNS[1:]],
     )
     d = sequence_deltas(d, bucket_seconds=resolve_bucket_seconds(delta, "ship_name", "time", bucket_seconds))
-    d = check_identity(d)
-    d = check_position(d, policy)
-    d = check_zero_fix(d)
-    d = null_bad_measures(d, policy)
-    d = check_time_order(d)
-    d = check_speed_jump(d, policy)
-    d = check_time_range(d)
-    d = tag_reasons(d)
+    # The same rules as check_identity, check_position, check_zero_fix, null_bad_measures,
+    # check_time_order, check_speed_jump and check_time_range, added in one projection.
+    f = row_flags(policy)
+    named = _named()
+    f["time_not_increasing"] = named & F.col("time").isNotNull() & F.col("prev_time").isNotNull() & (F.col("time_diff_sec") <= 0)
+    f["sog_extreme_diff"] = named & F.col("sog_diff").isNotNull() & (F.col("sog_diff") > policy.max_sog_diff)
+    d = _add_flags(d, {c: f[c] for c in REASON_CODES})
+    sog, cog = nulled_measures(policy)
+    d = tag_reasons(d.withColumns({"sog": sog, "cog": cog}))
     return d.select("ship_name", "time", "lat", "lon", "sog", "cog", "dq_reason", "rejected")
 
 
