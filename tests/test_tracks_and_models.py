@@ -178,3 +178,22 @@ def test_exact_quantiles_with_heavy_ties(spark):
 
     for name, p in zip("abcde", (0.1, 0.25, 0.5, 0.75, 0.99)):
         assert math.isclose(got[name], q(p), abs_tol=1e-12)
+
+
+def test_stop_areas_group_nearby_stops(spark):
+    def track(lat, lon, start):
+        pts = [(start + i * 60, lat + i * 1e-5, lon, 0.1, 0.0) for i in range(40)]
+        return pts + [(start + 2400 + i * 60, lat + 0.5 + i * 0.01, lon, 12.0, 0.0) for i in range(5)]
+
+    tracks = {
+        "A": track(10.001, 20.001, 0),
+        "B": track(10.002, 20.003, 100),
+        "C": track(10.004, 20.002, 200),
+        "D": track(-30.0, 50.0, 0),
+    }
+    df = spark.createDataFrame(curated_rows(tracks), CURATED)
+    out = {r["ship_name"]: r for r in models.stop_area_clusters(df, cell_degrees=0.01, min_episodes=2).collect()}
+    assert set(out) == {"A", "B", "C", "D"}
+    assert out["A"]["area_id"] is not None and out["A"]["area_id"] == out["B"]["area_id"] == out["C"]["area_id"]
+    assert out["A"]["area_episodes"] == 3
+    assert out["D"]["area_id"] is None
