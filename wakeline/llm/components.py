@@ -1,0 +1,54 @@
+"""Connected components of a graph given as an edge table, by alternating star contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wakeline.session import discard, materialize
+
+
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """(node, component) for every node that has an edge; a component is named by its smallest node.
+
+    Each pass links the neighbours of every node to its smallest neighbour (first the larger ones,
+    then the smaller ones), so long chains shrink by a constant factor. Passes end when the edge
+    table no longer changes. NULL ends and self links are ignored; no edges give no rows. Minima are
+    combined before the shuffle, and a node with very many edges is only met by joins Spark can split.
+    """
+    links = materialize(
+        edges.where(F.col(a) != F.col(b))
+        .select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
+        .distinct(),
+        "links",
+    )
+    before = None
+    while (state := _fingerprint(links)) != before:
+        before = state
+        last, links = links, materialize(_small_star(_large_star(links)), "links")
+        discard(last)
+    roots = links.select(F.col("lo").alias("node")).distinct()
+    return links.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(
+        roots.select("node", F.col("node").alias("component"))
+    )
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(
+        links.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
+    )
+    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return (
+        both.where("v > u").join(smallest, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    smallest = links.groupBy("hi").agg(F.min("lo").alias("m"))
+    moved = links.join(smallest, "hi").where("lo <> m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+    return moved.union(smallest.select("hi", F.col("m").alias("lo"))).distinct()
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    row = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(20,0)"))).first()
+    return tuple(row)
