@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_copies: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,13 +35,32 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, name: str = "stage"):
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Writes ``df`` once as Parquet under the shared checkpoint folder and returns it read back.
 
     This cuts the lineage like ``checkpoint()`` but in a single columnar write job (a reliable RDD
     checkpoint computes its input a second time to write it), and the copy survives lost executors.
+    ``discard`` removes the copy; a copy whose write fails is removed at once.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    try:
+        df.write.parquet(path)
+    except BaseException:
+        _delete(spark, path)
+        raise
+    copy = spark.read.schema(df.schema).parquet(path)
+    _copies[copy] = path
+    return copy
+
+
+def discard(*copies: DataFrame) -> None:
+    """Removes the files of ``materialize`` results that no unfinished query needs any more."""
+    for copy in copies:
+        if path := _copies.pop(copy, None):
+            _delete(copy.sparkSession, path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
