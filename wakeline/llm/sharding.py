@@ -51,13 +51,15 @@ def shard_documents(docs: DataFrame, shards: int, dimensions: dict[str, Column]
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.pmod(F.xxhash64("text"), F.lit(TIES)).cast("int").alias("_tie"),
         *[F.coalesce(c.cast("double"), F.lit(0.0)).alias(a) for a, c in zip(at, dims.values())],
+        F.lit(0).alias("shard"),
+        F.lit(shards).alias("_leaves"),
     )
     base = materialize(base, "metadata")
     ends = base.agg(*[F.struct(F.min(a).alias("low"), F.max(a).alias("high")).alias(a) for a in at]).first()
     # Every dimension runs from 0 to 1 over the whole table.
     spans = {a: (ends[a]["low"], ends[a]["high"]) for a in at}
     scaled = [((F.col(a) - low) / (high - low) if low is not None and high > low else F.lit(0.0)).alias(a) for a, (low, high) in spans.items()]
-    rows = base.select("doc_id", "size", "text_crc32", "_tie", *scaled, F.lit(0).alias("shard"), F.lit(shards).alias("_leaves"))
+    rows = base.select("doc_id", "size", "text_crc32", "_tie", *scaled, "shard", "_leaves")
     level = shards
     while level > 1:
         last, rows = rows, materialize(_cut(rows, at), "shards")
