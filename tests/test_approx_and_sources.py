@@ -86,6 +86,21 @@ def test_sample_rows_is_repeatable_and_from_the_feed(spark, folder):
     assert len(rows_a) == min(50_000, reports.read_feed(spark, folder).count())
 
 
+def test_sample_does_not_depend_on_file_splits(spark, data_dir):
+    from wakeline.sources.feed import sample_rows
+
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    drawn = []
+    try:
+        for size in (split, "100k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            rows = sample_rows(read_feed(spark, f"{data_dir}/sf0.1/positions.parquet"), 2_000)
+            drawn.append(sorted(repr(tuple(r)) for r in rows.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    assert drawn[0] == drawn[1] and len(drawn[0]) == 2_000
+
+
 def test_read_feed_rejects_missing_or_mistyped_columns(spark, tmp_path):
     good = spark.createDataFrame([("A", 1.0, 1.0, 1.0, 1.0, 1.0)], FEED).withColumn("extra", F.lit(1))
     good.write.parquet(str(tmp_path / "good"))
@@ -110,7 +125,7 @@ def test_prefiltered_sample_equals_plain_top_n(spark, folder):
     from wakeline.sources.feed import sample_rows
 
     feed = read_feed(spark, f"{folder}/positions.parquet")
-    plain = feed.withColumn("_k", F.rand(7)).orderBy("_k").limit(300).drop("_k")
+    plain = sample_rows(feed, 300, seed=7, oversample=1e9)  # no row is filtered out beforehand
     got = sample_rows(feed, 300, seed=7)
     assert sorted(repr(tuple(r)) for r in got.collect()) == sorted(repr(tuple(r)) for r in plain.collect())
 

@@ -20,36 +20,31 @@ def checked(spark, rows, schema=FEED, bucket_seconds=600):
     }
 
 
-def test_mixed_policy(spark):
-    out = apply_quality(
-        spark.createDataFrame(
-            [("Ship_A", 1.0, 10.0, 20.0, 250.0, 90.0), ("Ship_B", 2.0, None, 21.0, 8.0, 120.0), ("", 3.0, 5.0, 25.0, 10.0, 30.0)], FEED
-        )
-    ).collect()
-    by_name = {r["ship_name"]: r for r in out}
-    assert not by_name["Ship_A"]["rejected"] and by_name["Ship_A"]["sog"] is None and by_name["Ship_A"]["cog"] == 90.0
-    assert by_name["Ship_A"]["dq_reason"] is None
-    assert by_name["Ship_B"]["dq_reason"] == "lat_missing"
-    assert by_name[""]["dq_reason"] == "ship_name_missing"
-
-
-def test_zero_fix_equal_times_and_speed_jump(spark):
-    out = apply_quality(
-        spark.createDataFrame(
-            [
-                ("Ship_G", 10.0, 0.0, 0.0, 8.0, 120.0),
-                ("Ship_T", 100.0, 1.0, 2.0, 9.0, 20.0),
-                ("Ship_T", 100.0, 1.1, 2.1, 9.5, 25.0),
-                ("Ship_S", 1.0, 10.0, 20.0, 8.0, 120.0),
-                ("Ship_S", 2.0, 10.1, 20.1, 58.5, 121.0),
-            ],
-            FEED,
-        )
-    ).collect()
-    got = {(r["ship_name"], r["lat"]): r["dq_reason"] for r in out}
-    assert got[("Ship_G", 0.0)] == "gps_zero_coordinates"
-    assert got[("Ship_T", 1.0)] is None and got[("Ship_T", 1.1)] == "time_not_increasing"
-    assert got[("Ship_S", 10.0)] is None and got[("Ship_S", 10.1)] == "sog_extreme_diff"
+def test_bad_measures_are_nulled_and_bad_rows_rejected(spark):
+    # One harbour tug: a course beyond the circle, then both measures bad, then a longitude beyond the date line.
+    rows = [
+        ("TUG ODA", 600.0, 57.61, 9.95, 6.5, 511.0),
+        ("TUG ODA", 660.0, 57.62, 9.96, -3.0, -1.0),
+        ("TUG ODA", 720.0, 57.63, 369.97, 6.4, 88.0),
+        (None, 780.0, 57.64, 9.98, 6.3, 87.0),
+    ]
+    got = {t: (sog, cog, reason) for (_, t, _), r in checked(spark, rows).items() for sog, cog, reason in [(r["sog"], r["cog"], r["dq_reason"])]}
+    assert got[600.0] == (6.5, None, None) and got[660.0] == (None, None, None)
+    assert got[720.0] == (6.4, 88.0, "lon_out_of_range") and got[780.0][2] == "ship_name_missing"
+
+
+def test_only_the_origin_is_a_zero_fix(spark):
+    rows = [("BUOY", 30.0, 0.0, -71.5, 0.1, 1.0), ("BUOY", 60.0, 0.0, 0.0, 0.1, 1.0), ("BUOY", 90.0, 44.25, 0.0, 0.1, 1.0)]
+    assert {t: r["dq_reason"] for (_, t, _), r in checked(spark, rows).items()} == {30.0: None, 60.0: "gps_zero_coordinates", 90.0: None}
+
+
+def test_speed_may_change_by_exactly_the_limit(spark):
+    # A hovercraft that speeds up by 40, then by 40.5 knots, next to a ferry whose time stands still.
+    rows = [("HOVER", 5.0 * i, 50.8, -1.1, s, 200.0) for i, s in enumerate([2.0, 42.0, 1.5], 1)]
+    rows += [("FERRY", 77.0, 55.1 + i, 12.0, 14.0, 10.0) for i in range(3)]
+    out = apply_quality(spark.createDataFrame(rows, FEED)).collect()
+    assert [r["dq_reason"] for r in sorted((r for r in out if r["ship_name"] == "HOVER"), key=lambda r: r["time"])] == [None, None, "sog_extreme_diff"]
+    assert [r["dq_reason"] for r in sorted((r for r in out if r["ship_name"] == "FERRY"), key=lambda r: r["lat"])] == [None] + ["time_not_increasing"] * 2
 
 
 def test_jumps_use_raw_speeds_and_rejected_predecessors(spark):
@@ -128,25 +123,28 @@ def test_dedup_prefers_complete_then_smallest(spark):
 
 
 def test_delta_drops_published_keys_by_stripped_name(spark):
-    feed = spark.createDataFrame(
-        [("Ship_A", 1.0, 0.0, 0.0, 10.0, 10.0), ("Ship_A", 1.0, 0.0, 0.0, 900.0, 10.0), (" Ship_A", 2.0, 0.0, 0.1, 11.0, 20.0), ("Ship_A", 3.0, 0.0, 0.1, 600.0, 20.0)],
-        FEED,
-    )
-    target = spark.createDataFrame([("Ship_A", 1.0), ("Ship_A", 2.0)], "ship_name string, t double").select(
-        "ship_name", F.expr("timestampadd(MICROSECOND, cast(t * 1000000 as bigint), TIMESTAMP_NTZ'1970-01-01 00:00:00')").alias("time_ts")
+    # Of five minutes of a pilot boat, the even ones are published; the feed pads its name now and then.
+    minutes = range(5)
+    feed = spark.createDataFrame([("PILOT 4" + " " * (m % 3), 7200.0 + 60 * m, 51.9, 4.0 + m / 100, 18.0, 270.0) for m in minutes] * 2, FEED)
+    target = spark.createDataFrame([("PILOT 4", 7200 + 60 * m) for m in minutes if m % 2 == 0], "ship_name string, t long").select(
+        "ship_name", F.expr("timestampadd(SECOND, t, TIMESTAMP_NTZ'1970-01-01 00:00:00')").alias("time_ts")
     )
-    assert [r["time"] for r in extract_delta(feed, target).collect()] == [3.0]
-    assert new_rows(spark.createDataFrame([(None, 1.0, 0.0, 0.0, 1.0, 1.0), ("Ship_A", 1e18, 0.0, 0.0, 1.0, 1.0)], FEED), target).count() == 2
-
-
-def test_enrichment_uses_lookback_and_bridges(spark):
-    lookback = spark.createDataFrame([("Ship_A", 1.0, 0.0, 0.0, 10.0, 350.0)], FEED)
-    clean = spark.createDataFrame([("Ship_A", 2.0, 0.0, 1.0, 12.0, 10.0), ("Ship_A", 3.0, 0.0, 2.0, 13.0, None)], FEED)
-    out = {r["time"]: r for r in enrich_tracks(clean, lookback).collect()}
-    assert set(out) == {2.0, 3.0}
-    assert out[2.0]["rot"] == 20.0 and out[2.0]["acceleration"] == 2.0
-    assert math.isclose(out[2.0]["distance_traveled"], 60.04, rel_tol=0.02)
-    assert out[3.0]["rot"] is None and out[3.0]["acceleration"] == 1.0
+    assert sorted(r["time"] for r in extract_delta(feed, target).collect()) == [7260.0, 7380.0]
+    # Keys that cannot be published are always new.
+    odd = spark.createDataFrame([(None, 7200.0, 1.0, 1.0, 1.0, 1.0), ("PILOT 4", 4e17, 1.0, 1.0, 1.0, 1.0), ("PILOT 4", None, 1.0, 1.0, 1.0, 1.0)], FEED)
+    assert new_rows(odd, target).count() == 3
+
+
+def test_enrichment_continues_from_the_published_reading(spark):
+    # A coaster sails north along a meridian, a quarter of a degree (15 nautical miles) per reading.
+    track = [(3600.0 * i, 60.0 + i / 4, 5.0, 15.0 + i, (358.0 + 3 * i) % 360) for i in range(4)]
+    rows = spark.createDataFrame([("COASTER", *p) for p in track], FEED)
+    out = {r["time"]: r for r in enrich_tracks(rows.where("time > 0"), rows.where("time = 0")).collect()}
+    assert sorted(out) == [3600.0, 7200.0, 10800.0]
+    assert all(r["rot"] == 3.0 and r["acceleration"] == 1.0 for r in out.values())
+    assert all(math.isclose(r["distance_traveled"], 15.0, rel_tol=0.01) for r in out.values())
+    alone = {r["time"]: r for r in enrich_tracks(rows.where("time > 0")).collect()}
+    assert alone[3600.0]["distance_traveled"] is None and alone[7200.0]["rot"] == 3.0
 
 
 def test_turns_and_nulled_course(spark):

@@ -48,6 +48,19 @@ def test_iterative_speed_filter_matches_brute_force(spark):
         assert {r["passes"] for r in mine} == {passes}
 
 
+@pytest.mark.parametrize("width", [None, 600])
+def test_speed_filter_wears_down_a_long_plateau(spark, width):
+    # A plateau of 450 readings goes one reading per pass; the narrow buckets cut it into 45 pieces.
+    random.seed(3)
+    sogs = {"LONG": [5.0] * 20 + [70.0] * 450 + [6.0] * 20, "NOISY": [random.choice([None, 0.0, 30.0, 45.0, 80.0, 120.0]) for _ in range(400)], "CALM": [9.0] * 30}
+    tracks = {name: [(i * 60, 1.0, 1.0, s, 0.0) for i, s in enumerate(v)] for name, v in sogs.items()}
+    got = activity.iterative_speed_filter(spark.createDataFrame(curated_rows(tracks), CURATED), bucket_seconds=width).collect()
+    for name, speeds in sogs.items():
+        keep, passes = brute_speed_filter(speeds)
+        mine = sorted((r for r in got if r["ship_name"] == name), key=lambda r: r["time_ts"])
+        assert [int((r["time_ts"] - T0).total_seconds() // 60) for r in mine] == keep and {r["passes"] for r in mine} == {passes}
+
+
 def test_resample_matches_brute_force(spark):
     pts = [(30, 10.0, 179.5, 5.0, 0.0), (150, 11.0, -179.5, 5.0, 0.0), (240, 12.0, -179.0, 5.0, 0.0), (300, 12.5, -178.0, 5.0, 0.0)]
     df = spark.createDataFrame(curated_rows({"A": pts}), CURATED)
@@ -123,17 +136,28 @@ def test_forecast_beats_holding_position(spark, curated_small):
     assert err["model"] < err["still"]
 
 
-def test_speed_scores_and_clusters(spark, curated_small, data_dir):
-    inc = spark.read.parquet(f"{data_dir}/sf0.01/position_increments.parquet").select(
-        "ship_name", "time", *[F.col(c).cast("double").alias(c) for c in ("lat", "lon", "sog", "cog")]
-    )
-    scored = models.score_readings(models.speed_turn_profiles(curated_small), inc)
-    assert scored.filter(F.col("score") < 0).count() == 0
+def test_route_clusters_cover_every_position(spark, curated_small):
     clusters = models.route_clusters(curated_small, k=4)
     assert clusters.count() == curated_small.filter("lat IS NOT NULL AND lon IS NOT NULL").count()
     assert {r[0] for r in clusters.select("route_cluster").distinct().collect()} <= {0, 1, 2, 3}
 
 
+def test_an_outlier_scores_above_normal_readings(spark):
+    history = {
+        "STEADY": [(i * 60, 1.0, 1.0, 10.0 + i % 3, 0.0) for i in range(60)],
+        "CONSTANT": [(i * 60, 1.0, 1.0, 7.0, 0.0) for i in range(60)],
+    }
+    profiles = models.speed_turn_profiles(spark.createDataFrame(curated_rows(history), CURATED).withColumn("rot", F.lit(0.0)))
+    speeds = [11.0, 10.0, 35.0, 12.0]
+    feed = [(ship, 9e8 + i, 1.0, 1.0, s, 90.0) for ship in history for i, s in enumerate(speeds)] * 2
+    scored = models.score_readings(profiles, spark.createDataFrame(feed, "ship_name string, time double, lat double, lon double, sog double, cog double")).collect()
+    assert len(scored) == 8
+    steady = {r["sog"]: r for r in scored if r["ship_name"] == "STEADY"}
+    assert steady[35.0]["unusual"] and not any(r["unusual"] for s, r in steady.items() if s != 35.0)
+    assert steady[35.0]["score"] > 10 * max(r["score"] for s, r in steady.items() if s != 35.0)
+    assert all(r["score"] is None and not r["unusual"] for r in scored if r["ship_name"] == "CONSTANT")
+
+
 def test_auto_bucket_width_follows_the_busiest_track(spark):
     from wakeline.functions.tracks import MAX_BUCKET_SECONDS, auto_bucket_seconds
 
@@ -197,3 +221,10 @@ def test_stop_areas_group_nearby_stops(spark):
     assert out["A"]["area_id"] is not None and out["A"]["area_id"] == out["B"]["area_id"] == out["C"]["area_id"]
     assert out["A"]["area_episodes"] == 3
     assert out["D"]["area_id"] is None
+
+
+def test_a_wide_stop_area_stays_whole(spark):
+    # Two vessels stop in each of 80 neighbouring cells in a row.
+    tracks = {f"{v}{c}": [(i * 60, 10.005 + c * 0.01, 20.005, 0.1, 0.0) for i in range(40)] for v in "AB" for c in range(80)}
+    out = models.stop_area_clusters(spark.createDataFrame(curated_rows(tracks), CURATED)).collect()
+    assert len(out) == 160 and len({r["area_id"] for r in out}) == 1 and {r["area_episodes"] for r in out} == {160}

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import epoch_micros_of_timestamp, haversine_nm, truncate_timestamp, turn_degrees
 from wakeline.functions.tracks import DEFAULT_BUCKET_SECONDS, fill_forward, resolve_bucket_seconds, timestamp_bucket, with_previous
+from wakeline.session import discard, materialize
 
 
 def vessel_track_summary(curated: DataFrame) -> DataFrame:
@@ -215,42 +219,75 @@ def resample_tracks(curated: DataFrame, bucket_seconds: float | None = DEFAULT_B
     )
 
 
-def speed_jump_pass(rows: DataFrame, max_jump: float, bucket_seconds: float | None = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Marks (``_drop``) every row whose speed and its current predecessor's differ by more than ``max_jump``."""
-    d = _with_prev_ts(rows, ["sog"], bucket_seconds)
-    jump = F.col("sog").isNotNull() & F.col("prev_sog").isNotNull() & (F.abs(F.col("sog") - F.col("prev_sog")) > max_jump)
-    return d.withColumn("_drop", F.coalesce(jump, F.lit(False))).drop("prev_sog")
+def removal_passes(speeds: list[float | None], earlier: list[tuple[float | None, float]], max_jump: float) -> tuple[list[float], list[tuple[float | None, float]]]:
+    """The pass that removes each reading of a stretch of track (infinity: none), and what later readings see.
+
+    ``earlier`` holds (speed, pass) of readings before the stretch that are somebody's predecessor in some
+    pass, oldest first. In pass t the predecessor of a reading is the nearest earlier one not removed before t,
+    so only readings that outlast all later ones matter and each is dropped from the list once.
+    """
+    seen, passes = list(earlier), []
+    for speed in speeds:
+        removed, before = math.inf, 0.0
+        for other, until in reversed(seen):
+            if speed is not None and other is not None and abs(speed - other) > max_jump:
+                removed = before + 1
+                break
+            if until == math.inf:
+                break
+            before = until
+        while seen and seen[-1][1] <= removed:
+            seen.pop()
+        seen.append((speed, removed))
+        passes.append(removed)
+    return passes, seen
 
 
 def iterative_speed_filter(
-    curated: DataFrame,
-    max_jump: float = 40.0,
-    bucket_seconds: float | None = DEFAULT_BUCKET_SECONDS,
-    max_passes: int = 10_000,
+    curated: DataFrame, max_jump: float = 40.0, bucket_seconds: float | None = DEFAULT_BUCKET_SECONDS
 ) -> DataFrame:
     """Repeatedly removes, at once, every reading whose speed jumps more than ``max_jump`` from its
     remaining predecessor, until a pass removes nothing. Returns the remaining rows with ``passes``,
     the number of passes run for the vessel including the last empty one.
 
-    Each pass is one Spark job over the vessels still changing; vessels that had an empty pass are
-    set aside with their pass count. Every pass is written to the shared checkpoint folder to cut the
-    growing lineage.
+    The pass that removes a reading follows from those of earlier readings, so the number of passes costs
+    nothing. Each (vessel, time bucket) is worked out on its own, at first as if the reading before it
+    stayed; buckets are repeated with what the ones before them really leave until that no longer changes.
     """
-    from wakeline.session import materialize
-
-    bucket_seconds = resolve_bucket_seconds(curated, "ship_name", "time_ts", bucket_seconds)
-    active = materialize(curated.select("ship_name", "time_ts", "sog"), "speed-filter")
-    finished: list[DataFrame] = []
-    for p in range(1, max_passes + 1):
-        marked = materialize(speed_jump_pass(active, max_jump, bucket_seconds), "speed-filter")
-        changed = marked.filter("_drop").select("ship_name").distinct()
-        settled = marked.join(changed, "ship_name", "left_anti")
-        finished.append(settled.select("ship_name", "time_ts", "sog", F.lit(p).alias("passes")))
-        active = marked.filter(~F.col("_drop")).join(changed, "ship_name", "left_semi").select("ship_name", "time_ts", "sog")
-        active = materialize(active, "speed-filter")
-        if active.isEmpty():
+    width = resolve_bucket_seconds(curated, "ship_name", "time_ts", bucket_seconds)
+    rows = materialize(curated.select("ship_name", "time_ts", "sog", timestamp_bucket("time_ts", width).alias("bucket")), "speed-filter")
+    keys = ["ship_name", "bucket"]
+    state = "array<struct<speed:double,until:double>>"
+    order = Window.partitionBy("ship_name").orderBy("bucket")
+    # What a bucket leaves is one short list per bucket, so this window runs over few rows.
+    handed_on = lambda left: left.select(*keys, F.lag("left").over(order).alias("earlier"))
+    last = F.max_by(F.struct(F.col("sog").alias("speed"), F.lit(math.inf).alias("until")), "time_ts")
+    earlier = materialize(handed_on(rows.groupBy(*keys).agg(F.array(last).cast(state).alias("left"))), "speed-filter")
+
+    def work(track: pd.DataFrame, before: pd.DataFrame) -> pd.DataFrame:
+        track = track.sort_values("time_ts")
+        speeds = [None if pd.isna(v) else float(v) for v in track["sog"]]
+        given = before["earlier"].iloc[0]
+        given = [] if given is None else [(None if e["speed"] is None or e["speed"] != e["speed"] else e["speed"], e["until"]) for e in given]
+        passes, seen = removal_passes(speeds, given, max_jump)
+        left = [{"speed": v, "until": t} for v, t in seen]
+        out = track.assign(removed=passes, left=None)
+        out.iat[-1, out.columns.get_loc("left")] = left
+        return out
+
+    schema = f"ship_name string, time_ts timestamp_ntz, sog double, bucket long, removed double, left {state}"
+    while True:
+        done = rows.groupBy(*keys).cogroup(earlier.groupBy(*keys)).applyInPandas(work, schema)
+        done = materialize(done, "speed-filter")
+        following = materialize(handed_on(done.where("left IS NOT NULL")), "speed-filter")
+        changed = following.join(earlier.withColumnRenamed("earlier", "given"), keys).where("NOT earlier <=> given")
+        settled = changed.isEmpty()
+        discard(earlier)
+        earlier = following
+        if settled:
             break
-    out = finished[0]
-    for f in finished[1:]:
-        out = out.unionByName(f)
-    return out
+        discard(done)
+    discard(rows, earlier)
+    finite = F.when(F.col("removed") < math.inf, F.col("removed"))
+    passes = done.groupBy("ship_name").agg((F.coalesce(F.max(finite), F.lit(0)) + 1).cast("int").alias("passes"))
+    return done.where(F.col("removed") == math.inf).join(passes, "ship_name").select("ship_name", "time_ts", "sog", "passes")

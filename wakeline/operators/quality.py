@@ -101,40 +101,6 @@ def _add_flags(df: DataFrame, flags: dict[str, Column]) -> DataFrame:
     return df.select("*", *[F.coalesce(v, F.lit(False)).alias(FLAG + k) for k, v in flags.items()])
 
 
-IDENTITY_CODES = ("ship_name_missing", "time_missing", "time_non_positive")
-POSITION_CODES = ("lat_missing", "lat_out_of_range", "lon_missing", "lon_out_of_range")
-
-
-def check_identity(df: DataFrame) -> DataFrame:
-    """Flags a missing or blank (stripped) name, a missing time and a time <= 0."""
-    f = row_flags()
-    return _add_flags(df, {c: f[c] for c in IDENTITY_CODES})
-
-
-def check_position(df: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Flags missing and out-of-range latitude and longitude (bounds inclusive)."""
-    f = row_flags(policy)
-    return _add_flags(df, {c: f[c] for c in POSITION_CODES})
-
-
-def check_zero_fix(df: DataFrame) -> DataFrame:
-    """Flags a fix at exactly (0, 0); a single zero coordinate is valid."""
-    return _add_flags(df, {"gps_zero_coordinates": row_flags()["gps_zero_coordinates"]})
-
-
-def check_time_range(df: DataFrame) -> DataFrame:
-    """Flags a time past 9999-12-31 23:59:59.999999, which has no timestamp."""
-    return _add_flags(df, {"time_out_of_range": row_flags()["time_out_of_range"]})
-
-
-def null_bad_measures(df: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Flags missing or out-of-range speed and course and sets those values to NULL; the row stays."""
-    f = row_flags(policy)
-    flagged = _add_flags(df, {c: f[c] for c in MEASURE_CODES})
-    sog, cog = nulled_measures(policy)
-    return flagged.withColumns({"sog": sog, "cog": cog})
-
-
 def sequence_deltas(
     df: DataFrame,
     values: tuple[str, ...] = ("time", "sog"),
@@ -168,18 +134,6 @@ def _named() -> Column:
     return F.col("ship_name").isNotNull() & (F.col("ship_name") != "")
 
 
-def check_time_order(df: DataFrame) -> DataFrame:
-    """Flags a named reading whose time does not increase over its predecessor's (both present)."""
-    flag = _named() & F.col("time").isNotNull() & F.col("prev_time").isNotNull() & (F.col("time_diff_sec") <= 0)
-    return _add_flags(df, {"time_not_increasing": flag})
-
-
-def check_speed_jump(df: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Flags a named reading whose raw speed differs from its predecessor's by more than the limit."""
-    flag = _named() & F.col("sog_diff").isNotNull() & (F.col("sog_diff") > policy.max_sog_diff)
-    return _add_flags(df, {"sog_extreme_diff": flag})
-
-
 def tag_reasons(df: DataFrame, codes: tuple[str, ...] = REASON_CODES) -> DataFrame:
     """Adds ``rejected`` (a rejecting flag fired) and ``dq_reason`` (every fired code, in the fixed
     order, joined by ';'; NULL unless rejected) from the ``_flag_<code>`` columns present."""
@@ -208,7 +162,7 @@ def apply_quality(
     ordered by time (NULLS LAST), raw name, lat, lon, speed, course: ``time_not_increasing`` when both
     times exist and the time does not increase, ``sog_extreme_diff`` when both raw speeds exist and
     differ by more than ``policy.max_sog_diff``. The predecessor may itself be rejected. Speeds are
-    compared before nulling, so the window runs before ``null_bad_measures``.
+    compared before nulling, so the window runs before bad measures are nulled.
     """
     d = delta.select(
         strip_name("ship_name").alias("ship_name"),
@@ -216,8 +170,7 @@ def apply_quality(
         *[missing_as_null(F.col(c).cast("double")).alias(c) for c in FEED_COLUMNS[1:]],
     )
     d = sequence_deltas(d, bucket_seconds=resolve_bucket_seconds(delta, "ship_name", "time", bucket_seconds))
-    # The same rules as check_identity, check_position, check_zero_fix, null_bad_measures,
-    # check_time_order, check_speed_jump and check_time_range, added in one projection.
+    # Row rules and sequence rules are added in one projection.
     f = row_flags(policy)
     named = _named()
     f["time_not_increasing"] = named & F.col("time").isNotNull() & F.col("prev_time").isNotNull() & (F.col("time_diff_sec") <= 0)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,13 +79,19 @@ def read_rejects(spark: SparkSession, path: str) -> DataFrame:
 def sample_rows(df: DataFrame, n: int = 50_000, seed: int = 42, oversample: float = 3.0) -> DataFrame:
     """Uniform sample of ``min(n, rows)`` rows without replacement, repeatable for a fixed seed.
 
-    Every row gets a seeded random key and the ``n`` smallest keys win. A plain top-``n`` would send
+    Every row gets a key, a seeded hash of its file and its place there (rows that come from no file: of
+    their values), so the sample does not depend on how files are split; the ``n`` smallest keys win. A plain top-``n`` would send
     ``n`` candidates from every partition to one task, so rows are first kept only when their key is
     below ``f = oversample * n / rows``; whenever at least ``n`` rows pass, the ``n`` smallest keys
     are the same rows as without the filter, so the sample is unchanged. Otherwise (very unlikely)
     the unfiltered top-``n`` is used.
     """
-    keyed = df.withColumn("_sample_key", F.rand(seed))
+    try:
+        key = F.xxhash64(F.lit(seed), df["_metadata.file_path"], df["_metadata.row_index"])
+        keyed = df.withColumn("_sample_key", key)
+    except AnalysisException:
+        keyed = df.withColumn("_sample_key", F.xxhash64(F.lit(seed), *df.columns))
+    keyed = keyed.withColumn("_sample_key", F.shiftrightunsigned("_sample_key", 11) / 2.0**53)
     total = df.count()
     if total > n:
         cut = min(1.0, oversample * n / total)
