@@ -27,6 +27,8 @@ WORD = 40
 SHARD_BYTES = 1 << 19
 #: Text that one task merges; the number of tasks grows with the text.
 TASK_BYTES = 1 << 20
+#: Documents whose pieces are handed back at once.
+CUT_DOCS = 500
 
 
 def window_runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -152,9 +154,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            for doc_id, data in zip(b["doc_id"], b["data"]):
-                code, start, n, again = window_runs(data)
-                yield pd.DataFrame({"doc_id": doc_id, "code": code, "start": start, "n": n, "again": again})
+            own = [window_runs(data) for data in b["data"]]
+            columns = {c: np.concatenate(v) for c, v in zip(("code", "start", "n", "again"), zip(*own))}
+            yield pd.DataFrame({"doc_id": np.repeat(b["doc_id"].to_numpy(), [len(r[0]) for r in own]), **columns})
 
     schema = "doc_id long, code long, start int, n int, again boolean"
     found = materialize(texts.where(F.octet_length("data") >= SPAN).mapInPandas(runs, schema), "runs")
@@ -163,8 +165,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            for doc_id, data, own in zip(b["doc_id"], b["data"], b["runs"]):
-                rows = [(doc_id, r["code"], r["start"], data[r["start"] : r["start"] + r["n"] + SPAN - 1]) for r in own]
+            for at in range(0, len(b), CUT_DOCS):
+                part = b[at : at + CUT_DOCS]
+                rows = [
+                    (doc_id, r["code"], r["start"], data[r["start"] : r["start"] + r["n"] + SPAN - 1])
+                    for doc_id, data, own in zip(part["doc_id"], part["data"], part["runs"])
+                    for r in own
+                ]
                 out = pd.DataFrame(rows, columns=["doc_id", "code", "start", "piece"])
                 yield out.assign(digest=[xxhash.xxh3_128_digest(p) for p in out["piece"]])
 
@@ -176,10 +183,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame({"digest": [], "piece": [], "copies": []}), *batches], ignore_index=True)
         if len(rows):
-            for digest, flags in zip(rows["digest"], repeated_windows(rows["piece"].tolist(), rows["copies"].tolist())):
-                if flags.any():
-                    begin, end = _runs_of(flags)
-                    yield pd.DataFrame({"digest": [digest] * len(begin), "from": begin, "to": end + SPAN - 1})
+            found = [_runs_of(flags) for flags in repeated_windows(rows["piece"].tolist(), rows["copies"].tolist())]
+            begin, end = (np.concatenate(v) for v in zip(*found))
+            digest = rows["digest"].repeat([len(f[0]) for f in found])
+            yield pd.DataFrame({"digest": digest.to_numpy(), "from": begin, "to": end + SPAN - 1})
 
     dealt = distinct.repartition(int(size // TASK_BYTES) + 1, "code").select("digest", "piece", "copies")
     spans = dealt.mapInPandas(merge, "digest binary, from int, to int")
