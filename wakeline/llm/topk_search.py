@@ -1,7 +1,7 @@
 """Exact top-k inner-product search with MaxScore over shards of an inverted index.
 
-Every signed dimension is a term; its postings are the vectors with a component of that sign. A
-query's terms are ordered by their greatest possible contribution. Terms that together cannot reach
+Every dimension is a term; its postings are the components of the vectors. A query's terms are ordered
+by their greatest possible contribution. Terms that together cannot reach
 the k-th best score so far are non-essential: only the postings of the others are traversed, and the
 rest is looked up for vectors that can still compete.
 """
@@ -14,54 +14,47 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Queries whose partial scores are held at once.
+QUERY_STEP = 128
+
+
 class Shard:
-    """Postings of some vectors, given as integer rows; ids must ascend."""
+    """Postings of some vectors, given as integer rows with ascending ids.
+
+    Vectors are dense, so the two postings of a dimension, gains and losses, lie in one array. Scores are
+    exact as long as they stay below 2^53.
+    """
 
     def __init__(self, ids: np.ndarray, rows: np.ndarray):
-        self.ids, self.columns = ids, np.ascontiguousarray(rows.T)
-        self.postings = {}
-        for d, column in enumerate(self.columns):
-            for sign in (1, -1):
-                at = np.flatnonzero(column * sign > 0)
-                if len(at):
-                    weights = np.abs(column[at])
-                    self.postings[d, sign] = at, weights, int(weights.max())
-
-    def search(self, query: np.ndarray, k: int, own_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best vectors other than ``own_id``; ties go to the smaller id."""
-        others = self.ids != own_id
-        seeds = np.flatnonzero(others[: 8 * k])
-        seeded = query @ self.columns[:, seeds]
-        floor = np.partition(seeded, -k)[-k] if len(seeds) >= k else None
-        terms = []
-        for d in np.flatnonzero(query).tolist():
-            if hit := self.postings.get((d, 1 if query[d] > 0 else -1)):
-                terms.append((abs(int(query[d])) * hit[2], d, hit))
-        terms.sort(key=lambda t: t[0])
-        bounds = np.cumsum([t[0] for t in terms], dtype=np.int64)
-        # A score may be zero or less; then vectors without any posting compete too.
-        split = int(np.searchsorted(bounds, floor, "left")) if floor is not None and floor > 0 else 0
-        partial, rest = np.zeros(len(self.ids), np.int64), int(bounds[split - 1]) if split else 0
-        for _, d, (at, weights, _) in terms[split:]:
-            partial[at] += weights * abs(int(query[d]))
-        alive = np.flatnonzero(others & ((partial + rest >= floor) if floor is not None else True))
-        # Lookups go from the heaviest dimension on; each block drops those that fell behind.
-        scores = partial[alive]
-        essential = np.zeros(len(query), np.bool_)
-        essential[[d for _, d, _ in terms[split:]]] = True
-        missing = {d: bound for bound, d, _ in terms[:split]}
-        order = np.argsort(-np.abs(query), kind="stable")
-        order = order[query[order] != 0]
-        for block in np.array_split(order, 4):
-            found = self.columns[block][:, alive] * query[block, None]
-            found[essential[block]] = np.minimum(found[essential[block]], 0)  # their gains are in already
-            scores = scores + found.sum(axis=0)
-            rest -= sum(missing.get(d, 0) for d in block.tolist())
-            if floor is not None:
-                keep = scores + rest >= floor
-                alive, scores = alive[keep], scores[keep]
+        self.ids, self.postings = ids, np.ascontiguousarray(rows.T, np.float64)
+        self.highest, self.lowest = self.postings.max(axis=1, initial=0), self.postings.min(axis=1, initial=0)
+
+    def search(self, queries: np.ndarray, k: int, own_ids: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each query ids and scores of the k best vectors but its own; ties go to the smaller id."""
+        queries = queries.astype(np.float64)
+        # The k-th best score among some vectors is a floor for the k-th best of all.
+        some = np.where(self.ids[: 8 * k] == own_ids[:, None], -np.inf, queries @ self.postings[:, : 8 * k])
+        floor = np.partition(some, -k, axis=1)[:, -k] if some.shape[1] >= k else np.full(len(queries), -np.inf)
+        bounds = np.maximum(queries * self.highest, queries * self.lowest)
+        order = np.argsort(bounds, axis=1)
+        light = np.take_along_axis(bounds, order, 1).cumsum(axis=1) < floor[:, None]
+        essential = np.ones(queries.shape, np.bool_)
+        np.put_along_axis(essential, order, ~light, 1)
+        partial = np.where(essential, queries, 0) @ self.postings
+        rest = np.where(essential, 0, bounds).sum(axis=1)
+        return [self._probe(*row, k) for row in zip(queries, partial, essential, bounds, rest, floor, own_ids)]
+
+    def _probe(self, query, partial, essential, bounds, rest, floor, own_id, k) -> tuple[np.ndarray, np.ndarray]:
+        """Looks up the non-essential dimensions, heaviest first, for vectors that still compete."""
+        alive = np.flatnonzero((partial + rest >= floor) & (self.ids != own_id))
+        scores, others = partial[alive], np.flatnonzero(~essential)
+        for block in np.array_split(others[np.argsort(-bounds[others])], 2):
+            scores = scores + query[block] @ self.postings[np.ix_(block, alive)]
+            rest -= bounds[block].sum()
+            keep = scores + rest >= floor
+            alive, scores = alive[keep], scores[keep]
         best = np.lexsort((self.ids[alive], -scores))[:k]
-        return self.ids[alive[best]], scores[best]
+        return self.ids[alive[best]], scores[best].astype(np.int64)
 
 
 def top_inner_products(
@@ -92,11 +85,14 @@ def top_inner_products(
         found = []
         if len(own) and len(asked):
             own = own.sort_values("vec_id")
-            shard = Shard(own["vec_id"].to_numpy(), matrix(own))
-            for query_id, query in zip(asked["vec_id"].tolist(), matrix(asked)):
-                ids, scores = shard.search(query, k, query_id)
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+            shard, query_ids, queries = Shard(own["vec_id"].to_numpy(), matrix(own)), asked["vec_id"].to_numpy(), matrix(asked)
+            for at in range(0, len(queries), QUERY_STEP):
+                part = slice(at, at + QUERY_STEP)
+                found += [(q, *hit) for q, hit in zip(query_ids[part], shard.search(queries[part], k, query_ids[part]))]
+        columns = {"query_id": np.repeat([f[0] for f in found], [len(f[1]) for f in found]).astype(np.int64)}
+        for i, name in ((1, "vec_id"), (2, "score")):
+            columns[name] = np.concatenate([np.zeros(0, np.int64), *[f[i] for f in found]])
+        return pd.DataFrame(columns)
 
     best = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block")).applyInPandas(
         search, "query_id long, vec_id long, score long"
