@@ -4,8 +4,8 @@ A plain ``lag`` over ``Window.partitionBy(vessel)`` puts a whole track in one ta
 split window partitions. One vessel reporting at a very high rate can hold a large share of all rows,
 so the track is cut into time buckets: the window runs per (vessel, bucket), and the first row of each
 bucket takes its predecessor from the last row of the previous non-empty bucket of the same vessel.
-That last-row table has one row per (vessel, bucket), so it is small, and it joins back on the same
-keys the window is partitioned by, so the big side is shuffled once.
+That last-row table has one row per (vessel, bucket), so it is small. It joins back on the keys the window
+is partitioned by; building it may shuffle the rows a second time.
 """
 
 from __future__ import annotations
