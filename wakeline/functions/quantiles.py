@@ -16,6 +16,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
+#: Parts into which the rows of every key are cut when they meet a table with one row per key.
+SPREAD = 32
+
+
+def join_per_key(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Joins rows with a table of one row per key, whose rows are repeated ``SPREAD`` times.
+
+    Rows of one key are dealt over as many tasks by a hash of their values, so a key that holds a large share of all
+    rows does not end up in one task if Spark has to shuffle them.
+    """
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(SPREAD))
+    copies = table.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    return rows.withColumn("_part", part).join(copies, [*keys, "_part"], how).drop("_part")
 
 
 def exact_quantiles(
@@ -33,7 +46,7 @@ def exact_quantiles(
     removes NaN. Groups without values are absent. ``extra_aggs`` (over column ``_v``) are computed
     in the same first pass and returned too.
 
-    Passes: (1) count, sketch and extra aggregates per group; (2) one join of the values with their
+    Passes: (1) count, sketch and extra aggregates per group; (2) one join of the distinct values with their
     group's bands, exploded into (band, value) entries, where values below a band become a single
     NULL entry that carries the offset; (3) a running count per band gives each distinct value its
     positions, and the wanted positions are picked.
@@ -72,8 +85,9 @@ def exact_quantiles(
         ),
         lambda e: e.isNotNull(),
     )
-    tagged = d.join(bands, groups).select(*groups, "_n", F.explode(entries).alias("_e"))
-    counted = tagged.groupBy(*groups, "_n", F.col("_e.band").alias("_band"), F.col("_e.v").alias("_bv")).agg(F.count(F.lit(1)).alias("_c"))
+    distinct = d.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_times"))
+    tagged = join_per_key(distinct, bands, groups).select(*groups, "_n", "_times", F.explode(entries).alias("_e"))
+    counted = tagged.groupBy(*groups, "_n", F.col("_e.band").alias("_band"), F.col("_e.v").alias("_bv")).agg(F.sum("_times").alias("_c"))
     w = Window.partitionBy(*groups, "_band").orderBy(F.col("_bv").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = counted.withColumn("_cum", F.sum("_c").over(w)).filter(F.col("_bv").isNotNull())
     # For each probability p: positions k0 = floor((n-1)p), k1 = ceil((n-1)p); a band value covers

@@ -4,8 +4,9 @@ A plain ``lag`` over ``Window.partitionBy(vessel)`` puts a whole track in one ta
 split window partitions. One vessel reporting at a very high rate can hold a large share of all rows,
 so the track is cut into time buckets: the window runs per (vessel, bucket), and the first row of each
 bucket takes its predecessor from the last row of the previous non-empty bucket of the same vessel.
-That last-row table has one row per (vessel, bucket), so it is small. It joins back on the keys the window
-is partitioned by; building it may shuffle the rows a second time.
+That last-row table has one row per (vessel, bucket). It is aggregated before the rows are shuffled, so
+it is combined map-side, and it joins back on the keys the window is partitioned by: the rows themselves
+are shuffled once.
 """
 
 from __future__ import annotations
@@ -105,11 +106,11 @@ def with_previous(
         F.coalesce(F.col(key).cast("string"), F.lit("")).alias(kv),
         F.col(key).isNull().alias(kn),
         bucket.alias(kb),
-    ).repartition(kv, kn, kb)
-    # Last row of each (track, bucket): an aggregate over the same exchange as the window.
+    )
     last_rows = d.groupBy(kv, kn, kb).agg(F.max_by(F.struct(*[F.col(v) for v in values]), _order_key(sort_cols)).alias(last))
     carries = last_rows.select(kv, kn, kb, F.lag(last).over(Window.partitionBy(kv, kn).orderBy(kb)).alias(carry))
     w = Window.partitionBy(kv, kn, kb).orderBy(*[F.col(c).asc_nulls_last() for c in sort_cols])
+    d = d.repartition(kv, kn, kb)
     d = d.select("*", (F.row_number().over(w) == 1).alias(first), *[F.lag(v).over(w).alias(f"_trk_lag_{i}") for i, v in enumerate(values)])
     d = d.join(carries, [kv, kn, kb], "left")
     keep = [c for c in df.columns]
@@ -120,39 +121,3 @@ def with_previous(
             for i, v in enumerate(values)
         ],
     )
-
-
-def fill_forward(
-    df: DataFrame,
-    key: str,
-    order: Sequence[str],
-    value: str,
-    bucket: Column,
-    out: str,
-) -> DataFrame:
-    """Adds ``out``: the last non-NULL ``value`` at or before each row of the track (NULL if none).
-
-    Bucketed like ``with_previous``: within (key, bucket) a running ``last(ignorenulls)``; rows before
-    a bucket's first non-NULL value take the last non-NULL value of earlier buckets.
-    """
-    kv, kn, kb, carry, last = "_ff_key", "_ff_null", "_ff_bucket", "_ff_carry", "_ff_last"
-    d = df.select(
-        "*",
-        F.coalesce(F.col(key).cast("string"), F.lit("")).alias(kv),
-        F.col(key).isNull().alias(kn),
-        bucket.alias(kb),
-    ).repartition(kv, kn, kb)
-    present = d.filter(F.col(value).isNotNull())
-    last_rows = present.groupBy(kv, kn, kb).agg(F.max_by(F.col(value), _order_key(order)).alias(last))
-    w = Window.partitionBy(kv, kn, kb).orderBy(*[F.col(c).asc_nulls_last() for c in order]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.select("*", F.last(value, ignorenulls=True).over(w).alias(out))
-    filled = _carry_for_buckets(d.select(kv, kn, kb).distinct(), last_rows, kv, kn, kb, last, carry)
-    d = d.join(filled, [kv, kn, kb], "left")
-    return d.select(*df.columns, F.coalesce(F.col(out), F.col(carry)).alias(out))
-
-
-def _carry_for_buckets(buckets: DataFrame, last_rows: DataFrame, kv: str, kn: str, kb: str, last: str, carry: str) -> DataFrame:
-    """For every bucket of a track, the last value of the nearest earlier bucket that has one."""
-    both = buckets.join(last_rows, [kv, kn, kb], "left")
-    w = Window.partitionBy(kv, kn).orderBy(kb).rowsBetween(Window.unboundedPreceding, -1)
-    return both.select(kv, kn, kb, F.last(last, ignorenulls=True).over(w).alias(carry))

@@ -8,8 +8,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import epoch_micros_of_timestamp, haversine_nm, truncate_timestamp, turn_degrees
-from wakeline.functions.tracks import DEFAULT_BUCKET_SECONDS, fill_forward, resolve_bucket_seconds, timestamp_bucket, with_previous
+from wakeline.functions.columns import EARTH_RADIUS_NM, epoch_micros_of_timestamp, haversine_nm, truncate_timestamp, turn_degrees
+from wakeline.functions.tracks import DEFAULT_BUCKET_SECONDS, resolve_bucket_seconds, timestamp_bucket, with_previous
 from wakeline.session import discard, materialize
 
 
@@ -115,6 +115,25 @@ def track_gaps(curated: DataFrame, min_gap_seconds: float = 3600.0, bucket_secon
     )
 
 
+def _stretches(started: DataFrame, bucket_seconds: float, out: str, *sums: Column, min_seconds: float = 0.0) -> DataFrame:
+    """Sums over the readings that follow each start of a track, as one or more rows per start (``out``).
+
+    ``_start`` holds the time of readings that begin a stretch. Readings are summed up per time bucket
+    first. Only a bucket's first and last stretch can go on in another bucket, so shorter ones than ``min_seconds``
+    between them are dropped at once, and the window over a whole track runs over few rows.
+    """
+    in_bucket = Window.partitionBy("ship_name", "_bucket")
+    so_far = lambda window: F.last("_start", ignorenulls=True).over(window.orderBy("time_ts").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = started.withColumn("_bucket", timestamp_bucket("time_ts", bucket_seconds)).withColumn("_begun", so_far(in_bucket))
+    parts = rows.groupBy("ship_name", "_bucket", F.col("_begun").alias("_start")).agg(
+        F.min("time_ts").alias("time_ts"), F.max("time_ts").alias("_end"), F.count(F.lit(1)).alias("_readings"), *sums
+    )
+    at_edge = F.col("_start").isNull() | (F.col("_start") == F.col("_latest"))
+    long_enough = _seconds_between(F.col("_start"), F.col("_end")) >= min_seconds
+    parts = parts.withColumn("_latest", F.max("_start").over(in_bucket)).filter(at_edge | long_enough)
+    return parts.withColumn(out, so_far(Window.partitionBy("ship_name")))
+
+
 def voyage_segments(curated: DataFrame, max_gap_seconds: float = 3600.0, bucket_seconds: float | None = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Cuts each track at gaps over ``max_gap_seconds``; one row per segment with its first and last
     time, readings and distance (excluding the leg into its first reading)."""
@@ -122,11 +141,11 @@ def voyage_segments(curated: DataFrame, max_gap_seconds: float = 3600.0, bucket_
     d = _with_prev_ts(curated.select("ship_name", "time_ts", "distance_traveled"), ["time_ts"], bucket_seconds)
     starts = F.col("prev_time_ts").isNull() | (_seconds_between(F.col("prev_time_ts"), F.col("time_ts")) > max_gap_seconds)
     d = d.withColumn("_start", F.when(starts, F.col("time_ts")))
-    d = fill_forward(d, key="ship_name", order=["time_ts"], value="_start", bucket=timestamp_bucket("time_ts", bucket_seconds), out="segment_start")
-    return d.groupBy("ship_name", "segment_start").agg(
-        F.max("time_ts").alias("segment_end"),
-        F.count(F.lit(1)).alias("readings"),
-        F.coalesce(F.sum(F.when(F.col("time_ts") != F.col("segment_start"), F.col("distance_traveled"))), F.lit(0.0)).alias("distance_nm"),
+    within = F.sum(F.when(F.col("_start").isNull(), F.col("distance_traveled"))).alias("_distance")
+    return _stretches(d, bucket_seconds, "segment_start", within).groupBy("ship_name", "segment_start").agg(
+        F.max("_end").alias("segment_end"),
+        F.sum("_readings").alias("readings"),
+        F.coalesce(F.sum("_distance"), F.lit(0.0)).alias("distance_nm"),
     )
 
 
@@ -142,12 +161,11 @@ def stop_episodes(
     d = curated.select("ship_name", "time_ts", "lat", "lon", "sog").withColumn("_slow", F.coalesce(slow, F.lit(False)))
     d = _with_prev_ts(d, ["_slow"], bucket_seconds)
     d = d.withColumn("_start", F.when(F.col("_slow") & ~F.coalesce(F.col("prev__slow"), F.lit(False)), F.col("time_ts")))
-    d = fill_forward(d, key="ship_name", order=["time_ts"], value="_start", bucket=timestamp_bucket("time_ts", bucket_seconds), out="start_time")
-    episodes = d.filter("_slow").groupBy("ship_name", "start_time").agg(
-        F.max("time_ts").alias("end_time"),
-        F.count(F.lit(1)).alias("readings"),
-        F.avg("lat").alias("mean_lat"),
-        F.avg("lon").alias("mean_lon"),
+    sums = [f(c).alias(f"_{n}_{c}") for c in ("lat", "lon") for n, f in (("sum", F.sum), ("n", F.count))]
+    episodes = _stretches(d.filter("_slow"), bucket_seconds, "start_time", *sums, min_seconds=min_seconds).groupBy("ship_name", "start_time").agg(
+        F.max("_end").alias("end_time"),
+        F.sum("_readings").alias("readings"),
+        *[F.try_divide(F.sum(f"_sum_{c}"), F.sum(f"_n_{c}")).alias(f"mean_{c}") for c in ("lat", "lon")],
     )
     return episodes.filter(_seconds_between(F.col("start_time"), F.col("end_time")) >= min_seconds).select(
         "ship_name", "start_time", "end_time", "readings", "mean_lat", "mean_lon"
@@ -291,3 +309,65 @@ def iterative_speed_filter(
     finite = F.when(F.col("removed") < math.inf, F.col("removed"))
     passes = done.groupBy("ship_name").agg((F.coalesce(F.max(finite), F.lit(0)) + 1).cast("int").alias("passes"))
     return done.where(F.col("removed") == math.inf).join(passes, "ship_name").select("ship_name", "time_ts", "sog", "passes")
+
+
+def position_jumps(curated: DataFrame, max_speed: float = 100.0, min_nm: float = 1.0, bucket_seconds: float | None = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Readings farther from the previous one than a ship can sail: over ``max_speed`` knots and ``min_nm`` miles."""
+    d = _with_prev_ts(curated.select("ship_name", "time_ts", "sog", "distance_traveled"), ["time_ts"], bucket_seconds)
+    d = d.select("ship_name", "time_ts", _seconds_between(F.col("prev_time_ts"), F.col("time_ts")).alias("seconds"), F.col("distance_traveled").alias("distance_nm"), "sog")
+    implied = F.try_divide(F.col("distance_nm"), F.col("seconds")) * 3600
+    jumps = d.withColumn("implied_sog", implied).filter((F.col("implied_sog") > max_speed) & (F.col("distance_nm") > min_nm))
+    return jumps.select("ship_name", "time_ts", "seconds", "distance_nm", "implied_sog", "sog")
+
+
+def stop_to_stop_trips(curated: DataFrame, min_nm: float = 1.0, bucket_seconds: float | None = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Trips from each stop of a vessel to its next one, with distance sailed and top speed.
+
+    Trips shorter than ``min_nm`` are left out: one missing speed splits a stop in two.
+    """
+    following = Window.partitionBy("ship_name").orderBy("start_time")
+    stops = stop_episodes(curated, bucket_seconds=bucket_seconds)
+    trips = stops.select(
+        "ship_name",
+        F.col("end_time").alias("departure_time"),
+        F.lead("start_time").over(following).alias("arrival_time"),
+        F.col("mean_lat").alias("from_lat"),
+        F.col("mean_lon").alias("from_lon"),
+        F.lead("mean_lat").over(following).alias("to_lat"),
+        F.lead("mean_lon").over(following).alias("to_lon"),
+    ).filter(F.col("arrival_time").isNotNull())
+    # Readings meet the trips of their own day, of which a vessel has few.
+    daily = trips.withColumn("_day", F.explode(F.sequence(F.to_date("departure_time"), F.to_date("arrival_time"))))
+    rows = curated.select("ship_name", F.to_date("time_ts").alias("_day"), "time_ts", "distance_traveled", "sog")
+    under_way = rows.join(daily, ["ship_name", "_day"]).filter("departure_time < time_ts AND time_ts <= arrival_time")
+    return under_way.groupBy(*trips.columns).agg(
+        F.coalesce(F.sum("distance_traveled"), F.lit(0.0)).alias("distance_nm"), F.max("sog").alias("max_sog")
+    ).filter(F.col("distance_nm") >= min_nm)
+
+
+def vessel_encounters(curated: DataFrame, range_nm: float = 24.0, bucket_seconds: float | None = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Runs of minutes in which two vessels are within ``range_nm`` of each other, with their smallest distance.
+
+    Positions become points in space and are sorted into cubes. A vessel is looked up in every cube within
+    range, so only neighbours are compared, and neither the poles nor the 180th meridian need a rule.
+    """
+    known = [F.col(c).isNotNull() & ~F.isnan(c) for c in ("lat", "lon")]
+    tracks = resample_tracks(curated.filter(known[0] & known[1]), bucket_seconds)
+    lat, lon, side = F.radians("lat"), F.radians("lon"), 4 * range_nm
+    space = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    points = tracks.withColumns({c: v * EARTH_RADIUS_NM for c, v in space.items()})
+    here = points.select(
+        "minute", *[F.floor(F.col(c) / side).alias(f"c{c}") for c in space], F.col("ship_name").alias("ship_b"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b")
+    )
+    near = points.select("minute", F.col("ship_name").alias("ship_a"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"), *space)
+    for c in space:
+        reach = F.sequence(F.floor((F.col(c) - range_nm) / side), F.floor((F.col(c) + range_nm) / side))
+        near = near.withColumn(f"c{c}", F.explode(reach))
+    pairs = near.join(here, ["minute", "cx", "cy", "cz"]).filter("ship_a < ship_b")
+    close = pairs.select("ship_a", "ship_b", "minute", haversine_nm("lat_a", "lon_a", "lat_b", "lon_b").alias("nm")).filter(F.col("nm") <= range_nm)
+    # Minutes in a row keep the same distance from their row number.
+    number = F.row_number().over(Window.partitionBy("ship_a", "ship_b").orderBy("minute"))
+    runs = close.withColumn("_run", F.floor(epoch_micros_of_timestamp("minute") / 60_000_000) - number)
+    return runs.groupBy("ship_a", "ship_b", "_run").agg(
+        F.min("minute").alias("start_time"), F.max("minute").alias("end_time"), F.count(F.lit(1)).alias("minutes"), F.min("nm").alias("min_distance_nm")
+    ).drop("_run")

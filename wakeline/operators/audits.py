@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import epoch_micros, micros_to_timestamp, missing_as_null, strip_name
-from wakeline.operators.quality import row_rejects
+from wakeline.operators.incremental import dedup_most_complete, new_rows, skip_logged_rejects
+from wakeline.operators.quality import apply_quality, row_rejects
 from wakeline.policy import DEFAULT_POLICY, QualityPolicy
-from wakeline.schemas import MEASURES
+from wakeline.schemas import FEED_COLUMNS, MEASURES
+from wakeline.session import materialize
 
 
 def reading_day(time_s) -> F.Column:
@@ -141,3 +143,56 @@ def late_arrivals(increments: DataFrame, curated: DataFrame) -> DataFrame:
     keys = curated.select("ship_name", F.col("time_ts").alias("_ts"))
     return late.join(keys, ["ship_name", "_ts"], "left_anti").select("ship_name", "time", *MEASURES, "latest_published")
 
+
+def compare_by_day(stored: DataFrame, rebuilt: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Per day: readings of two curated tables that agree in position, speed and course, differ, or stand in one only."""
+    keys = ["ship_name", "time_ts"]
+    one, other = (t.select(*keys, F.struct(*MEASURES).alias(n)) for t, n in ((stored, "_a"), (rebuilt, "_b")))
+    a, b = F.col("_a"), F.col("_b")
+    agree = F.lit(True)
+    for c in MEASURES:
+        agree = agree & F.coalesce(F.abs(a[c] - b[c]) <= tolerance, a[c].isNull() & b[c].isNull())
+    matched = a.isNotNull() & b.isNotNull()
+    return one.join(other, keys, "full").groupBy(F.to_date("time_ts").alias("day")).agg(
+        F.count_if(matched & agree).alias("same"),
+        F.count_if(matched & ~agree).alias("different"),
+        F.count_if(b.isNull()).alias("only_stored"),
+        F.count_if(a.isNull()).alias("only_rebuilt"),
+    )
+
+
+def reading_outcomes(feed: DataFrame, curated: DataFrame, rejects: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
+    """What a load makes of every raw reading: the feed's rows, repeats included, with ``outcome`` and ``dq_reason``.
+
+    Outcomes: duplicate, already_published, already_rejected, rejected, merged (another reading of the same
+    microsecond is kept) and published. Each stage reports the readings it still holds, and the last stage
+    to report a reading decides, so no reading needs a number of its own.
+    """
+    raw = F.struct(*FEED_COLUMNS).alias("raw")
+    single = materialize(dedup_most_complete(feed), "single")
+    fresh = new_rows(single, curated)
+    unseen = skip_logged_rejects(fresh, rejects, policy).withColumn("raw", raw)
+    checked = materialize(apply_quality(unseen, policy, carry=("raw",)), "checked")
+    clean = checked.filter(~F.col("rejected"))
+    kept = clean.groupBy("ship_name", epoch_micros("time").alias("_us")).agg(F.min(F.struct(*FEED_COLUMNS[1:], "raw")).alias("_best"))
+    stages = [
+        ("duplicate", feed.select(raw)),
+        ("already_published", single.select(raw)),
+        ("already_rejected", fresh.select(raw)),
+        ("rejected", checked.filter("rejected").select("raw", "dq_reason")),
+        ("merged", clean.select("raw")),
+        ("published", kept.select("_best.raw")),
+    ]
+    reports = None
+    for i, (_, rows) in enumerate(stages):
+        reason = F.col("dq_reason") if "dq_reason" in rows.columns else F.lit(None).cast("string")
+        rows = rows.select("raw.*", F.struct(F.lit(i).alias("stage"), reason.alias("dq_reason")).alias("_at"))
+        reports = rows if reports is None else reports.unionByName(rows)
+    decided = reports.groupBy(*FEED_COLUMNS).agg(F.count_if(F.col("_at.stage") == 0).alias("_copies"), F.max("_at").alias("_at"))
+    copies = decided.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
+    names = F.array(*[F.lit(name) for name, _ in stages])
+    return copies.select(
+        *FEED_COLUMNS,
+        F.when(F.col("_copy") == 1, names[F.col("_at.stage")]).otherwise("duplicate").alias("outcome"),
+        F.when(F.col("_copy") == 1, F.col("_at.dq_reason")).alias("dq_reason"),
+    )

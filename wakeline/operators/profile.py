@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import epoch_micros_of_timestamp, missing_as_null
-from wakeline.functions.quantiles import DEFAULT_ACCURACY, exact_quantiles
+from wakeline.functions.quantiles import DEFAULT_ACCURACY, exact_quantiles, join_per_key
 from wakeline.functions.tracks import DEFAULT_BUCKET_SECONDS, resolve_bucket_seconds, time_bucket, with_previous
 from wakeline.schemas import FEED_COLUMNS, MEASURES
 
@@ -164,7 +165,7 @@ def box_stats(df: DataFrame, key: str = "ship_name", features: Sequence[str] = M
     lo = F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))
     inside = (F.col("value") >= lo) & (F.col("value") <= hi)
-    figures = long.join(q, [key, "feature"]).groupBy(key, "feature").agg(
+    figures = join_per_key(long, q, [key, "feature"]).groupBy(key, "feature").agg(
         F.min(F.when(inside, F.col("value"))).alias("whisker_low"),
         F.max(F.when(inside, F.col("value"))).alias("whisker_high"),
         F.count_if(~inside).alias("outliers"),
@@ -179,6 +180,12 @@ def _fence_flag(value: Column, q1: Column, q3: Column, k: float) -> Column:
     return F.coalesce((value < q1 - F.lit(k) * iqr) | (value > q3 + F.lit(k) * iqr), F.lit(False))
 
 
+def _fences(q: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
+    """One row per key with the quartiles of each feature as ``_<feature>``."""
+    wide = q.groupBy(key).pivot("feature", list(features)).agg(F.first(F.struct("q1", "q3")))
+    return wide.select(key, *[F.col(f).alias(f"_{f}") for f in features])
+
+
 def iqr_flags(df: DataFrame, key: str = "ship_name", features: Sequence[str] = MEASURES, k: float = 1.5) -> DataFrame:
     """Flags each feature value strictly outside its key's fences ``[q1 - k IQR, q3 + k IQR]``.
 
@@ -187,13 +194,12 @@ def iqr_flags(df: DataFrame, key: str = "ship_name", features: Sequence[str] = M
     """
     rows = df.filter(F.col(key).isNotNull())
     q = quartiles(rows, key, features)
-    wide = q.groupBy(key).pivot("feature", list(features)).agg(F.first(F.struct("q1", "q3")))
-    joined = rows.join(wide, key, "left")
-    return joined.select(
+    wide = _fences(q, key, features)
+    return join_per_key(rows, wide, [key], "left").select(
         key,
-        rows["time"].alias("time"),
-        *[rows[f].cast("double").alias(f) for f in features],
-        *[_fence_flag(missing_as_null(rows[f].cast("double")), wide[f]["q1"], wide[f]["q3"], k).alias(f"{f}_odd") for f in features],
+        "time",
+        *[F.col(f).cast("double").alias(f) for f in features],
+        *[_fence_flag(missing_as_null(F.col(f).cast("double")), F.col(f"_{f}.q1"), F.col(f"_{f}.q3"), k).alias(f"{f}_odd") for f in features],
     )
 
 
@@ -244,16 +250,9 @@ def iqr_anomalies(
     quantities = [f"{f}_diff_abs" for f in features] + ["time_diff_sec"]
     with_abs = diffs.select("*", *[F.abs(F.col(f"{f}_diff")).alias(f"{f}_diff_abs") for f in features])
     q = quartiles(with_abs, key, quantities, approximate=approximate, accuracy=accuracy)
-    wide = q.groupBy(key).pivot("feature", quantities).agg(F.first(F.struct("q1", "q3")))
-    joined = with_abs.join(wide, key, "left")
-    flags = [_fence_flag(with_abs[c], wide[c]["q1"], wide[c]["q3"], k).alias(f"{c}_odd") for c in quantities]
-    out = joined.select(
-        with_abs[key],
-        with_abs["time"],
-        *[with_abs[f] for f in features],
-        *[with_abs[f"{f}_diff"] for f in features],
-        with_abs["time_diff_sec"],
-        *flags,
+    flags = [_fence_flag(F.col(c), F.col(f"_{c}.q1"), F.col(f"_{c}.q3"), k).alias(f"{c}_odd") for c in quantities]
+    out = join_per_key(with_abs, _fences(q, key, quantities), [key], "left").select(
+        key, "time", *features, *[f"{f}_diff" for f in features], "time_diff_sec", *flags
     )
     any_flag = F.lit(False)
     for c in quantities:
@@ -261,6 +260,18 @@ def iqr_anomalies(
     return out.filter(any_flag)
 
 
+def compare_feeds(feeds: dict[str, DataFrame], vessels: Sequence[str], features: Sequence[str] = MEASURES) -> DataFrame:
+    """Box-plot figures and number of unusual steps of the listed vessels and features in each feed."""
+    parts = []
+    for name, feed in feeds.items():
+        rows = feed.filter(F.col("ship_name").isin(list(vessels)))
+        odd = iqr_anomalies(rows, features=features).groupBy("ship_name").agg(*[F.count_if(f"{f}_diff_abs_odd").alias(f) for f in features])
+        odd = odd.unpivot(["ship_name"], list(features), "feature", "odd_steps")
+        figures = box_stats(rows, features=features).join(odd, ["ship_name", "feature"], "left")
+        parts.append(figures.select(F.lit(name).alias("feed"), "*").fillna(0, ["odd_steps"]))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def order_by_track(df: DataFrame) -> DataFrame:
     """Rows in track order: vessel, time, then lat, lon, sog, cog, all ascending with NULLS LAST.
 

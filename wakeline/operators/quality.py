@@ -150,8 +150,9 @@ def apply_quality(
     delta: DataFrame,
     policy: QualityPolicy = DEFAULT_POLICY,
     bucket_seconds: float | None = DEFAULT_BUCKET_SECONDS,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Applies every quality rule to deduplicated raw readings.
+    """Applies every quality rule to deduplicated raw readings; ``carry`` names further columns to keep.
 
     Returns one row per input row: the stripped name, time, lat, lon, speed and course (nulled when
     missing or out of range), ``dq_reason`` (codes joined by ';' in the fixed order, NULL unless
@@ -160,25 +161,26 @@ def apply_quality(
 
     The sequence rules compare a named reading with the previous reading of the same stripped name,
     ordered by time (NULLS LAST), raw name, lat, lon, speed, course: ``time_not_increasing`` when both
-    times exist and the time does not increase, ``sog_extreme_diff`` when both raw speeds exist and
-    differ by more than ``policy.max_sog_diff``. The predecessor may itself be rejected. Speeds are
+    times exist and the time does not increase, ``sog_extreme_diff`` when the previous time and both raw speeds exist and
+    the speeds differ by more than ``policy.max_sog_diff``. The predecessor may itself be rejected. Speeds are
     compared before nulling, so the window runs before bad measures are nulled.
     """
     d = delta.select(
         strip_name("ship_name").alias("ship_name"),
         F.col("ship_name").alias("raw_name"),
         *[missing_as_null(F.col(c).cast("double")).alias(c) for c in FEED_COLUMNS[1:]],
+        *carry,
     )
     d = sequence_deltas(d, bucket_seconds=resolve_bucket_seconds(delta, "ship_name", "time", bucket_seconds))
     # Row rules and sequence rules are added in one projection.
     f = row_flags(policy)
     named = _named()
     f["time_not_increasing"] = named & F.col("time").isNotNull() & F.col("prev_time").isNotNull() & (F.col("time_diff_sec") <= 0)
-    f["sog_extreme_diff"] = named & F.col("sog_diff").isNotNull() & (F.col("sog_diff") > policy.max_sog_diff)
+    f["sog_extreme_diff"] = named & F.col("prev_time").isNotNull() & F.col("sog_diff").isNotNull() & (F.col("sog_diff") > policy.max_sog_diff)
     d = _add_flags(d, {c: f[c] for c in REASON_CODES})
     sog, cog = nulled_measures(policy)
     d = tag_reasons(d.withColumns({"sog": sog, "cog": cog}))
-    return d.select("ship_name", "time", "lat", "lon", "sog", "cog", "dq_reason", "rejected")
+    return d.select("ship_name", "time", "lat", "lon", "sog", "cog", "dq_reason", "rejected", *carry)
 
 
 def split_clean_rejects(checked: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -36,7 +36,7 @@ def first_load(spark: SparkSession, folder: str) -> tuple[TrackStore, RunSummary
     """Loads the raw full feed into empty tables."""
     tables = Tables(spark, folder)
     store = _empty_store(spark)
-    summary = run_load(store, tables.positions(), FIRST_RUN, batch_id="first")
+    summary = run_load(store, tables.positions(), FIRST_RUN, batch_id="first", source="positions")
     return store, summary
 
 
@@ -62,7 +62,7 @@ def incremental(spark: SparkSession, folder: str) -> tuple[TrackStore, RunSummar
     """Loads the incremental feed into the existing curated table and reject log."""
     tables = Tables(spark, folder)
     store = _seeded_store(spark, tables)
-    summary = run_load(store, tables.increments(), SECOND_RUN, batch_id="increment")
+    summary = run_load(store, tables.increments(), SECOND_RUN, batch_id="increment", source="position_increments")
     return store, summary
 
 
@@ -84,20 +84,29 @@ def incremental_load_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summary.as_dataframe(spark)
 
 
-def two_source_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The curated table after a first load of the full feed and an incremental load of the increments."""
+def _two_sources(spark: SparkSession, folder: str) -> TrackStore:
     tables = Tables(spark, folder)
     store = _empty_store(spark)
-    run_load(store, tables.positions(), FIRST_RUN, batch_id="first")
-    run_load(store, tables.increments(), SECOND_RUN, batch_id="increment")
-    return store.curated()
+    run_load(store, tables.positions(), FIRST_RUN, batch_id="first", source="positions")
+    run_load(store, tables.increments(), SECOND_RUN, batch_id="increment", source="position_increments")
+    return store
+
+
+def two_source_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The curated table after a first load of the full feed and an incremental load of the increments."""
+    return _two_sources(spark, folder).curated()
+
+
+def load_run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of every stage of both loads, to see where readings are lost."""
+    return _two_sources(spark, folder).run_log()
 
 
 def _rerun(spark: SparkSession, folder: str, skip_rejected: bool) -> tuple[TrackStore, RunSummary]:
     tables = Tables(spark, folder)
     store = _empty_store(spark)
-    run_load(store, tables.positions(), FIRST_RUN, batch_id="first")
-    summary = run_load(store, tables.positions(), SECOND_RUN, batch_id="rerun", skip_rejected=skip_rejected)
+    run_load(store, tables.positions(), FIRST_RUN, batch_id="first", source="positions")
+    summary = run_load(store, tables.positions(), SECOND_RUN, batch_id="rerun", skip_rejected=skip_rejected, source="positions")
     return store, summary
 
 

@@ -7,12 +7,13 @@ The same path serves a first load, an incremental load, a re-run and a streaming
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import asdict, dataclass
+import logging
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import MAX_TS_MICROS, micros_to_timestamp, missing_as_null
+from wakeline.functions.columns import MAX_TS_MICROS, micros_to_timestamp, missing_as_null, to_timestamp_ntz
 from wakeline.functions.tracks import DEFAULT_BUCKET_SECONDS, resolve_bucket_seconds
 from wakeline.operators.incremental import (
     extract_delta,
@@ -24,9 +25,11 @@ from wakeline.operators.motion import enrich_tracks
 from wakeline.operators.quality import apply_quality, stored_reject_form
 from wakeline.policy import DEFAULT_POLICY, QualityPolicy
 from wakeline.schemas import SUMMARY_SCHEMA
-from wakeline.session import checkpoint_root, materialize
+from wakeline.session import checkpoint_root, discard, materialize
 from wakeline.sources.store import TrackStore, batch_id_for
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RunSummary:
@@ -38,6 +41,8 @@ class RunSummary:
     published_rows: int
     batch_id: str = ""
     skipped: bool = False
+    source: str = ""
+    target: str = ""
 
     def as_dataframe(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(
@@ -75,6 +80,12 @@ def feed_time_range(feed: DataFrame) -> tuple:
     return tuple(row)
 
 
+def feed_days(feed: DataFrame, days: list[dt.date]) -> list[dt.date]:
+    """Those of ``days`` on which the feed has readings, however late or often resent."""
+    day = F.to_date(to_timestamp_ntz(missing_as_null(F.col("time"))))
+    return [r[0] for r in feed.select(day.alias("day")).filter(F.col("day").isin(days)).distinct().collect()] if days else []
+
+
 def time_bounded_log(log: DataFrame, time_range: tuple) -> DataFrame:
     """Reject-log rows that can equal a feed row: NULL times, or times within the feed's range
     (``time_range`` from ``feed_time_range``)."""
@@ -91,8 +102,7 @@ def time_bounded(target: DataFrame, time_range: tuple) -> DataFrame:
     ``time_range`` comes from ``feed_time_range`` (one small aggregate over the feed's ``time``
     column). Junk times do not
     widen it: the range covers positive, representable times, and keys of non-positive times
-    (all at or before 1970-01-01) get their own branch only when the feed has such times. The
-    filter on ``time_ts`` is pushed to the Parquet scan, where row-group statistics skip older data.
+    (all at or before 1970-01-01) get their own branch only when the feed has such times.
     """
     lo, hi, early = time_range[:3]
     ts = F.col("time_ts")
@@ -150,9 +160,13 @@ def run_load(
     skip_rejected: bool = True,
     batch_id: str | None = None,
     bucket_seconds: float | None = DEFAULT_BUCKET_SECONDS,
+    source: str = "feed",
 ) -> RunSummary:
     """Runs one load of ``feed`` into ``store`` and returns its summary.
 
+    The row count of every stage is logged and kept in the store's run log under the name ``source``.
+    Published keys are looked for only in the days on which the feed has readings.
+
     Both tables are created if absent; accepted and rejected rows are written together or not at
     all; a batch id that is already published is skipped (so a replay is a no-op).
 
@@ -169,11 +183,27 @@ def run_load(
     first = store.is_empty()
     bucket_seconds = resolve_bucket_seconds(feed, "ship_name", "time", bucket_seconds)
     time_range = None if first else feed_time_range(feed)
-    target = None if first else time_bounded(store.curated(), time_range)
-    log = None if first else time_bounded_log(store.rejects(), time_range)
-    checked = materialize(check_delta(feed, target, log, policy, skip_rejected, bucket_seconds), "checked")
-    curated_rows, reject_rows = publishable_rows(checked, None if first else store.lookback(), run_ts, bucket_seconds)
-    written = store.publish(curated_rows, reject_rows, batch_id)
-    if written.get("skipped"):
-        return RunSummary(0, 0, 0, 0, batch_id=batch_id, skipped=True)
-    return run_summary(checked, written, batch_id)
+    target = None if first else time_bounded(store.curated(days=feed_days(feed, store.days())), time_range)
+    reject_log = None if first else time_bounded_log(store.rejects(), time_range)
+    checked = materialize(check_delta(feed, target, reject_log, policy, skip_rejected, bucket_seconds), "checked")
+    try:
+        lookback = None if first else store.lookback()
+        vessels = 0 if first else lookback.count()
+        curated_rows, reject_rows = publishable_rows(checked, lookback, run_ts, bucket_seconds)
+        written = store.publish(curated_rows, reject_rows, batch_id)
+        if written.get("skipped"):
+            return RunSummary(0, 0, 0, 0, batch_id=batch_id, skipped=True)
+        summary = replace(run_summary(checked, written, batch_id), source=source, target=store.root)
+    finally:
+        discard(checked)
+    stages = {
+        "delta": summary.delta_rows,
+        "clean": summary.clean_rows,
+        "rejected": summary.rejected_rows,
+        "lookback": vessels,
+        "enriched": summary.published_rows,  # every enriched row is written
+        "published": summary.published_rows,
+    }
+    log.info("load of %s into %s: %s", source, store.root, ", ".join(f"{k} {n}" for k, n in stages.items()))
+    store.log_run(source, stages)
+    return summary

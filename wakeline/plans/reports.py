@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wakeline.operators import activity, audits, incremental, profile, quality
 from wakeline.functions.tracks import auto_bucket_seconds
 from wakeline.operators.motion import enrich_tracks as enrich
+from wakeline.plans import loads
 from wakeline.plans.tables import Tables
 from wakeline.schemas import FEED_COLUMNS, MEASURES
 from wakeline.sources.feed import sample_rows as sample
@@ -275,6 +276,36 @@ def iterative_speed_filter(spark: SparkSession, folder: str) -> DataFrame:
     return activity.iterative_speed_filter(_t(spark, folder).curated())
 
 
+def stop_to_stop_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips of each vessel from one stop to the next."""
+    return activity.stop_to_stop_trips(_t(spark, folder).curated())
+
+
+def vessel_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    """When, for how long and how closely two vessels were within radar range."""
+    return activity.vessel_encounters(_t(spark, folder).curated())
+
+
+def position_jumps(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings that a first load of the raw feed accepts although no ship could have sailed there."""
+    return activity.position_jumps(loads.full_load(spark, folder))
+
+
+def reading_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """What an incremental load makes of every reading of its feed."""
+    t = _t(spark, folder)
+    return audits.reading_outcomes(t.increments(), t.curated(), t.rejects())
+
+
+def vessel_feed_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """The two vessels that report most, compared between the full and the incremental feed."""
+    t = _t(spark, folder)
+    feeds = {"positions": t.positions(), "position_increments": t.increments()}
+    counts = feeds["positions"].filter("ship_name IS NOT NULL").groupBy("ship_name").count()
+    busiest = counts.orderBy(F.desc("count"), "ship_name").limit(2).collect()
+    return profile.compare_feeds(feeds, [r["ship_name"] for r in busiest])
+
+
 # -- learned models ----------------------------------------------------------------------------------
 def route_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Route cluster of every curated reading (k-means on position and heading)."""
@@ -298,6 +329,13 @@ def speed_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.score_readings(models.speed_turn_profiles(t.curated()), t.increments())
 
 
+def speed_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Newly loaded readings scored by how far speed and turn lie from their vessel's published history."""
+    from wakeline.operators import models
+
+    return models.score_published(loads.incremental_load(spark, folder), _t(spark, folder).curated())
+
+
 def next_position_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each vessel's position and speed one minute after its latest curated reading."""
     from wakeline.operators import models

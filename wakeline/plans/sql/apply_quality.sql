@@ -37,7 +37,7 @@ f AS (
     cog IS NULL AS c11,
     coalesce(cog < 0 OR cog > 360, false) AS c12,
     coalesce(ship_name <> '' AND time IS NOT NULL AND prev_time IS NOT NULL AND time <= prev_time, false) AS c13,
-    coalesce(ship_name <> '' AND sog IS NOT NULL AND prev_sog IS NOT NULL AND abs(sog - prev_sog) > 40, false) AS c14,
+    coalesce(ship_name <> '' AND prev_time IS NOT NULL AND sog IS NOT NULL AND prev_sog IS NOT NULL AND abs(sog - prev_sog) > 40, false) AS c14,
     coalesce(time > 0 AND (TRY_CAST(round_even(time * 1000000, 0) AS BIGINT) IS NULL
                            OR TRY_CAST(round_even(time * 1000000, 0) AS BIGINT) > 253402300799999999), false) AS c15
   FROM l),

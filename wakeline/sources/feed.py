@@ -52,13 +52,40 @@ def conform_feed(df: DataFrame) -> DataFrame:
     )
 
 
+# What Spark puts into the rows of a file that lacks a column, so that such files are noticed.
+_ABSENT = {"string": "'(column absent from file)'", "float": "CAST(-1.5E30 AS FLOAT)", "double": "-1.5E300D"}
+
+
+def marking_absent(schema: T.StructType) -> T.StructType:
+    """The schema with a marker as default for columns that a file does not have."""
+    fields = []
+    for f in schema.fields:
+        marker = _ABSENT.get(f.dataType.simpleString())
+        meta = {"CURRENT_DEFAULT": marker, "EXISTS_DEFAULT": marker} if marker and f.name in FEED_COLUMNS else f.metadata
+        fields.append(T.StructField(f.name, f.dataType, True, meta))
+    return T.StructType(fields)
+
+
+def refuse_absent(df: DataFrame) -> DataFrame:
+    """Fails when a row comes from a file without one of its columns (see ``marking_absent``)."""
+    checked = {}
+    for name, kind in df.dtypes:
+        if name in FEED_COLUMNS and kind in _ABSENT:
+            error = F.raise_error(F.lit(f"a file of the feed has no column {name}")).cast(kind)
+            checked[name] = F.when(F.col(name) == F.expr(_ABSENT[kind]), error).otherwise(F.col(name))
+    return df.withColumns(checked)
+
+
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Reads a raw feed (Parquet) and checks its declared schema before any row is read.
+    """Reads a raw feed (Parquet) and checks its declared schema.
 
-    The footer schema is checked first, so a missing or mistyped column fails the read instead of
-    turning into NULLs. Only the six declared columns are scanned.
+    A column that is missing or mistyped in the feed's schema fails the call; one that only some of the files
+    lack fails the query that reads it, instead of turning into NULLs. Only the six declared
+    columns are scanned.
     """
-    return conform_feed(spark.read.parquet(path))
+    schema = spark.read.parquet(path).schema
+    validate_feed_schema(schema)
+    return conform_feed(refuse_absent(spark.read.schema(marking_absent(schema)).parquet(path)))
 
 
 def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:

@@ -1,7 +1,7 @@
 """The curated table and the reject log, published together or not at all.
 
 Both tables live under one root. Each published batch is written by a single Spark job into a
-staging folder, partitioned by ``outcome`` (``curated`` or ``rejected``), and the finished folder is
+staging folder, partitioned by ``outcome`` (``curated`` or ``rejected``) and the day of the reading, and the finished folder is
 renamed to ``batch=<id>`` under the root. Readers list the root, so a batch becomes visible in both
 tables at the same moment, and a failed job leaves only an ignored ``_staging`` folder behind. A
 batch id that already exists is not written again, which makes re-running a batch (or replaying a
@@ -41,8 +41,12 @@ BATCH_SCHEMA = T.StructType(
         T.StructField("loaded_at", T.TimestampNTZType()),
     ]
 )
-_STAGED_SCHEMA = T.StructType(BATCH_SCHEMA.fields + [T.StructField("outcome", T.StringType())])
-_READ_SCHEMA = T.StructType(BATCH_SCHEMA.fields + [T.StructField("batch", T.StringType()), T.StructField("outcome", T.StringType())])
+_PARTS = [T.StructField("outcome", T.StringType()), T.StructField("day", T.DateType())]
+_STAGED_SCHEMA = T.StructType(BATCH_SCHEMA.fields + _PARTS)
+_READ_SCHEMA = T.StructType(BATCH_SCHEMA.fields + [T.StructField("batch", T.StringType()), *_PARTS])
+_NO_DAY = "day=__HIVE_DEFAULT_PARTITION__"
+
+RUN_LOG_SCHEMA = "run int, source string, target string, stage string, rows bigint"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -80,11 +84,13 @@ class TrackStore:
         fs, p, _ = _fs(self.spark, self.root)
         if not fs.exists(p):
             fs.mkdirs(p)
+            for outcome in ("curated", "rejected"):
+                self.spark.createDataFrame([], BATCH_SCHEMA).write.parquet(f"{self.root}/batch={CREATED}/outcome={outcome}/{_NO_DAY}")
         seed_lookback = f"{self.root}/batch={SEED_LOOKBACK}"
         if self.seed_curated and not self._exists(seed_lookback):
             staging = f"{self.root}/_staging/{SEED_LOOKBACK}-{uuid.uuid4().hex[:8]}"
             seed = _to_batch_layout(read_curated(self.spark, self.seed_curated), "elt_published_at")
-            _latest_batch_rows(seed).write.parquet(f"{staging}/outcome=lookback")
+            _latest_batch_rows(seed).write.parquet(f"{staging}/outcome=lookback/{_NO_DAY}")
             if not fs.rename(jvm_path(self.spark, staging), jvm_path(self.spark, seed_lookback)) and not self._exists(seed_lookback):
                 raise RuntimeError("could not store the seed lookback")
         curated_rows = self.curated().groupBy().count().select(F.lit("curated_positions").alias("table_name"), F.col("count").alias("row_count"))
@@ -97,12 +103,22 @@ class TrackStore:
         return self.spark.read.schema(_READ_SCHEMA).parquet(self.root)
 
     # -- tables -----------------------------------------------------------------------------------
-    def curated(self, batch_id: str | None = None) -> DataFrame:
+    def days(self) -> list[dt.date]:
+        """Days for which published batches hold curated rows, from the folder names."""
+        fs, pattern, _ = _fs(self.spark, f"{self.root}/batch=*/outcome=curated/day=[0-9]*")
+        names = {st.getPath().getName() for st in fs.globStatus(pattern) or []}
+        return sorted(dt.date.fromisoformat(n.removeprefix("day=")) for n in names)
+
+    def curated(self, batch_id: str | None = None, days: list[dt.date] | None = None, with_day: bool = False) -> DataFrame:
         """The curated table: seed rows plus every published batch's accepted rows.
 
-        With ``batch_id`` only the rows that batch inserted.
+        With ``batch_id`` only the rows that batch inserted. With ``days`` only those days of the published
+        batches are read; a seed table, which is not laid out by day, is not narrowed. ``with_day``
+        adds the column ``day``.
         """
         batches = self._batches()
+        if days is not None:
+            batches = batches.filter(F.col("day").isin(days))
         if batch_id is not None:
             batches = batches.filter(F.col("batch") == batch_id)
         rows = (
@@ -112,7 +128,7 @@ class TrackStore:
         )
         if self.seed_curated and batch_id is None:
             rows = read_curated(self.spark, self.seed_curated).unionByName(rows)
-        return rows
+        return rows.withColumn("day", F.to_date("time_ts")) if with_day else rows
 
     def rejects(self, batch_id: str | None = None) -> DataFrame:
         """The reject log: seed rows plus every published batch's rejected rows.
@@ -138,7 +154,7 @@ class TrackStore:
         if not self._exists(self.root):
             return True
         fs, p, _ = _fs(self.spark, self.root)
-        return not any(st.getPath().getName().startswith("batch=") for st in fs.listStatus(p))
+        return not any(st.getPath().getName().startswith("batch=") and st.getPath().getName() != f"batch={CREATED}" for st in fs.listStatus(p))
 
     def lookback(self) -> DataFrame:
         """Latest published reading per vessel: ship_name, time (epoch seconds), lat, lon, sog, cog.
@@ -148,10 +164,31 @@ class TrackStore:
         """
         from wakeline.operators.incremental import latest_per_key
 
+        return latest_per_key(self._latest_rows())
+
+    def latest_positions(self) -> DataFrame:
+        """Latest published reading per vessel as the curated table holds it (``time_ts`` and the measures)."""
+        measures = ["time_ts", "lat", "lon", "sog", "cog"]
+        last = self._latest_rows().groupBy("ship_name").agg(F.max_by(F.struct(*measures), "time_ts").alias("_last"))
+        return last.select("ship_name", "_last.*")
+
+    def _latest_rows(self) -> DataFrame:
         rows = self._batches().filter(F.col("outcome") == "lookback").select("ship_name", "time_ts", "lat", "lon", "sog", "cog")
         if self.seed_curated and not self._exists(f"{self.root}/batch={SEED_LOOKBACK}"):
             rows = rows.unionByName(read_curated(self.spark, self.seed_curated).select("ship_name", "time_ts", "lat", "lon", "sog", "cog"))
-        return latest_per_key(rows)
+        return rows
+
+    # -- run log ----------------------------------------------------------------------------------
+    def log_run(self, source: str, stages: dict[str, int]) -> None:
+        """Adds one run's row count per stage to the run log; earlier runs stay."""
+        run = (self.run_log().agg(F.max("run")).first()[0] or 0) + 1
+        rows = [(run, source, self.root, stage, n) for stage, n in stages.items()]
+        self.spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log/runs")
+
+    def run_log(self) -> DataFrame:
+        """Rows per run and stage: run (from 1), source, target, stage, rows."""
+        path = f"{self.root}/_log/runs"
+        return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(path) if self._exists(path) else self.spark.createDataFrame([], RUN_LOG_SCHEMA)
 
     def has_batch(self, batch_id: str) -> bool:
         return self._exists(f"{self.root}/batch={batch_id}")
@@ -169,15 +206,14 @@ class TrackStore:
         staging = f"{self.root}/_staging/{batch_id}-{uuid.uuid4().hex[:8]}"
         accepted = _to_batch_layout(curated_rows, "elt_published_at").withColumn("outcome", F.lit("curated"))
         rejected = _to_batch_layout(reject_rows, "elt_rejected_at").withColumn("outcome", F.lit("rejected"))
-        # Rows sorted by time within each file, so Parquet min/max statistics let a time-bounded read
-        # of the table skip row groups.
-        both = accepted.unionByName(rejected).sortWithinPartitions("outcome", "time_ts", "raw_time")
-        both.write.partitionBy("outcome").parquet(staging)
+        # Gathering days before the write keeps the number of files small; Spark splits days that are too large.
+        both = accepted.unionByName(rejected).withColumn("day", F.to_date("time_ts")).hint("rebalance", "outcome", "day")
+        both.sortWithinPartitions("outcome", "day", "time_ts", "raw_time").write.partitionBy("outcome", "day").parquet(staging)
         staged = self.spark.read.schema(_STAGED_SCHEMA).parquet(staging)
         counts = {r["outcome"]: int(r["count"]) for r in staged.groupBy("outcome").count().collect()}
         if counts.get("curated"):
             # The batch's latest reading per vessel, so later runs need not scan the table for it.
-            _latest_batch_rows(staged.filter(F.col("outcome") == "curated")).write.parquet(f"{staging}/outcome=lookback")
+            _latest_batch_rows(staged.filter(F.col("outcome") == "curated")).write.parquet(f"{staging}/outcome=lookback/{_NO_DAY}")
         fs, src, jvm = _fs(self.spark, staging)
         dst = jvm.org.apache.hadoop.fs.Path(final)
         if not fs.rename(src, dst):
@@ -186,6 +222,7 @@ class TrackStore:
 
 
 SEED_LOOKBACK = "seed-lookback"
+CREATED = "created"
 
 
 def jvm_path(spark: SparkSession, path: str):
