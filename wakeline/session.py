@@ -45,7 +45,7 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = new_work_dir(spark, name)
     try:
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
     except BaseException:
         _delete(spark, path)
         raise
