@@ -231,6 +231,22 @@ def test_benchmark_items_are_found_with_other_values(spark, text, found):
     assert {(r["item_id"], r["exact"]) for r in got} == found and {r["doc_id"] for r in got} <= {0}
 
 
+def leaks(spark, item, *texts):
+    """For each text the share of the item found in it and whether its values are the item's own."""
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = {r["doc_id"]: (r["similarity"], r["exact"]) for r in decontamination.contaminated(frame(spark, list(texts)), items).collect()}
+    return [got.get(i) for i in range(len(texts))]
+
+
+def test_one_other_value_costs_only_its_windows(spark):
+    # Invented word problems.
+    long = "we know that the farmer has 12 sheep and 3 goats on the hill behind the old mill while the miller at the river down in the green valley has 12 ducks"
+    merged = "this morning the baker sold 12 loaves of bread and then the baker sold 3 loaves more to the school"
+    found = leaks(spark, long, long, long.replace("12 ducks", "15 ducks"))
+    assert found[0] == (1.0, True) and 0.8 <= found[1][0] < 1 and not found[1][1]
+    assert leaks(spark, merged, merged.replace("12", "5").replace("3", "5")) == [(1.0, False)]
+
+
 def test_decontamination_without_rows(spark):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     assert decontamination.contaminated(frame(spark, ["a"]).limit(0), items).count() == 0

@@ -1,8 +1,8 @@
 """Benchmark decontamination on templates, which also finds questions asked again with other values.
 
 Numbers, units and names become typed placeholders, so "Anna buys 3 kg" and "Peter buys 5 kg" read
-alike. Five-word windows of the templates are joined by hash. A match counts only if the values fit:
-each value of the benchmark item must stand for one value of the document throughout, and the reverse.
+alike. Five-word windows of the templates are joined by hash. A window counts only if its values fit:
+each value of the benchmark item stands for one value of the document, the one most windows have.
 Everything is written with DataFrame functions.
 """
 
@@ -17,6 +17,8 @@ SIMILARITY = 0.8
 BROADCAST_WINDOWS = 500_000
 
 UNITS = "mm|cm|km|m|mg|g|kg|t|ml|l|km/h|mph|kmh|s|min|h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|feet|inches|pounds?|dollars?|euros?|usd|eur|percent"
+#: Whether a pair of words, ``a`` of the item and ``b`` of the document, is the same with its value.
+OWN = "v.a = v.b"
 NUMBER = r"\d+(?:[.,:/]\d+)*"
 
 
@@ -41,11 +43,25 @@ def _windows(rows: DataFrame, key: str) -> DataFrame:
     return cut.select(key, "at", "window", F.xxhash64(plain).alias("code"))
 
 
+def _fitting() -> Column:
+    """Those of a place's ``hits`` in which every item value stands for its commonest document value.
+
+    Of values equally common the item's own wins.
+    """
+    values = "array_distinct(flatten(hits.pairs))"
+    weight = "size(filter(hits, h -> exists(h.pairs, p -> p = v)))"
+    weighed = f"transform({values}, v -> named_struct('a', v.a, 'n', {weight}, 'own', {OWN}, 'b', v.b))"
+    # One array holds the weighed values, so that they are worked out once for all comparisons.
+    rare = f"flatten(transform(array({weighed}), all -> filter(all, v -> exists(all, w -> w.a = v.a AND w > v))))"
+    fits = f"flatten(transform(array({rare}), rare -> filter(hits, h -> NOT exists(h.pairs, p -> exists(rare, r -> r.a = p.a AND r.b = p.b)))))"
+    return F.when(F.expr(f"size({values}) = size(array_distinct({values}.a))"), F.col("hits")).otherwise(F.expr(fits))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, item_id, similarity, exact): benchmark items that a document holds.
 
     ``similarity`` is the share of the item's windows found in the document with fitting values;
-    ``exact`` tells whether all found values equal the item's own. NULL texts and items of fewer than
+    ``exact`` tells whether every window found, fitting or not, also occurs with the item's own values. NULL texts and items of fewer than
     six words match nothing. A repeated item_id is treated as one item with the windows of all its rows.
     """
     items = _windows(benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")), "item_id")
@@ -56,18 +72,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
         items = F.broadcast(items)
     own = _windows(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")), "doc_id")
     met = own.join(items, "code")
-    slots = lambda c: F.expr(f"filter(split({c}, ' +'), w -> w LIKE '#%')")
-    pairs = F.when(F.instr("window", "=") > 0, F.arrays_zip(slots("item_window").alias("a"), slots("window").alias("b")))
+    words = lambda c: F.split(F.rtrim(F.regexp_replace(c, " +", " ")), " ")
+    pairs = F.arrays_zip(words("item_window").alias("a"), words("window").alias("b"))
     # A place is one offset between document and item; each place has its own values.
     places = met.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("place")).agg(
-        F.collect_set("item_at").alias("found"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values")
-    )
-    count = lambda side: F.size(F.array_distinct(F.expr(f"transform(values, v -> v.{side})")))
-    fits = (F.size("values") == count("a")) & (F.size("values") == count("b"))
-    exact = F.expr("forall(values, v -> v.a = v.b)")
-    held = places.where(fits).groupBy("doc_id", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("found")))).alias("found"), F.bool_and(exact).alias("exact")
+        F.collect_set(F.struct("item_at", pairs.alias("pairs"))).alias("hits")
     )
+    places = places.select("doc_id", "item_id", "hits", _fitting().alias("kept"), F.expr(f"filter(hits, h -> forall(h.pairs, v -> {OWN}))").alias("same"))
+    count = lambda hits: F.size(F.array_distinct(F.flatten(F.collect_set(F.array_sort(f"{hits}.item_at")))))
+    held = places.groupBy("doc_id", "item_id").agg(count("kept").alias("found"), (count("hits") == count("same")).alias("exact"))
     share = F.col("found") / F.col("item_windows")
     return held.join(F.broadcast(sizes) if sizes.count() <= BROADCAST_WINDOWS else sizes, "item_id").where(share >= similarity).select(
         "doc_id", "item_id", share.alias("similarity"), "exact"
