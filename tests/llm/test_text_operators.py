@@ -247,6 +247,12 @@ def test_one_other_value_costs_only_its_windows(spark):
     assert leaks(spark, merged, merged.replace("12", "5").replace("3", "5")) == [(1.0, False)]
 
 
+def test_items_are_found_in_any_letter_case(spark):
+    # An invented passage with many commas.
+    item = "The baker, the miller, the farmer, and old Anna, all of them, went down to the sea, and stayed there, for days"
+    assert leaks(spark, item, item.upper(), item.lower(), item.title()) == [(1.0, True)] * 3
+
+
 def test_decontamination_without_rows(spark):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     assert decontamination.contaminated(frame(spark, ["a"]).limit(0), items).count() == 0

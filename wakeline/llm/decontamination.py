@@ -3,6 +3,7 @@
 Numbers, units and names become typed placeholders, so "Anna buys 3 kg" and "Peter buys 5 kg" read
 alike. Five-word windows of the templates are joined by hash. A window counts only if its values fit:
 each value of the benchmark item stands for one value of the document, the one most windows have.
+Windows are also compared with names as plain words, so texts in capitals or small letters match too.
 Everything is written with DataFrame functions.
 """
 
@@ -18,7 +19,7 @@ BROADCAST_WINDOWS = 500_000
 
 UNITS = "mm|cm|km|m|mg|g|kg|t|ml|l|km/h|mph|kmh|s|min|h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|feet|inches|pounds?|dollars?|euros?|usd|eur|percent"
 #: Whether a pair of words, ``a`` of the item and ``b`` of the document, is the same with its value.
-OWN = "v.a = v.b"
+OWN = "replace(v.a, '#p=', '') = v.b"
 NUMBER = r"\d+(?:[.,:/]\d+)*"
 
 
@@ -36,11 +37,17 @@ def template(text: Column) -> Column:
 
 
 def _windows(rows: DataFrame, key: str) -> DataFrame:
-    """(key, at, window, code): every run of ``WORDS`` words and the hash of its template."""
+    """(key, at, window, code): every run of ``WORDS`` words and the hash of its template.
+
+    A window with names occurs a second time with the hash of its template with the names as plain words,
+    which does not depend on letter case.
+    """
     runs = F.regexp_extract_all(template(F.col("text")), F.lit(rf"(?<![^ ])(?=((?:[^ ]+ +){{{WORDS}}}))"), F.lit(1))
     cut = rows.select(F.col(key), F.posexplode(runs).alias("at", "window"))
-    plain = F.when(F.instr("window", "=") > 0, F.regexp_replace("window", r"=[^ ]+", "")).otherwise(F.col("window"))
-    return cut.select(key, "at", "window", F.xxhash64(plain).alias("code"))
+    blank = lambda c: F.xxhash64(F.when(F.instr(c, "=") > 0, F.regexp_replace(c, "=[^ ]+", "")).otherwise(c))
+    named, spelled = blank(F.col("window")), blank(F.replace(F.col("window"), F.lit("#p="), F.lit("")))
+    codes = F.when(F.instr("window", "#p=") > 0, F.array(named, spelled)).otherwise(F.array(named))
+    return cut.select(key, "at", "window", F.explode(codes).alias("code"))
 
 
 def _fitting() -> Column:
@@ -73,7 +80,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
     own = _windows(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")), "doc_id")
     met = own.join(items, "code")
     words = lambda c: F.split(F.rtrim(F.regexp_replace(c, " +", " ")), " ")
-    pairs = F.arrays_zip(words("item_window").alias("a"), words("window").alias("b"))
+    pairs = F.arrays_zip(words("item_window").alias("a"), words(F.replace(F.col("window"), F.lit("#p="), F.lit(""))).alias("b"))
     # A place is one offset between document and item; each place has its own values.
     places = met.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("place")).agg(
         F.collect_set(F.struct("item_at", pairs.alias("pairs"))).alias("hits")
