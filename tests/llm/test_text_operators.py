@@ -253,6 +253,15 @@ def test_items_are_found_in_any_letter_case(spark):
     assert leaks(spark, item, item.upper(), item.lower(), item.title()) == [(1.0, True)] * 3
 
 
+def test_names_that_open_a_sentence_may_change(spark):
+    # Invented word problems.
+    item = "Maria has 12 apples. Maria gives 4 apples to her brother Tom and eats 2 of them. How many apples are left?"
+    other = item.replace("Maria", "Lena").replace("Tom", "Ben").replace("12", "15").replace("4", "6").replace("2 of", "3 of")
+    assert leaks(spark, item, other, "He asks:\n\"" + other.replace(". ", ".\n(") + "\"") == [(1.0, False)] * 2
+    title = "Where is the Old Town Hall of Paris"
+    assert leaks(spark, title, "This Was My New Home Town of Rome", title) == [None, (1.0, True)]
+
+
 def test_decontamination_without_rows(spark):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     assert decontamination.contaminated(frame(spark, ["a"]).limit(0), items).count() == 0

@@ -14,21 +14,27 @@ from pyspark.sql import functions as F
 
 WORDS = 5
 SIMILARITY = 0.8
+#: With other values, a place must share so many different words with the item; "Where is the Louvre" is not "This is the Kremlin".
+COMMON = 3
 #: Up to so many benchmark windows (about 32 bytes each) are broadcast; more are joined by a shuffle.
 BROADCAST_WINDOWS = 500_000
 
 UNITS = "mm|cm|km|m|mg|g|kg|t|ml|l|km/h|mph|kmh|s|min|h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|feet|inches|pounds?|dollars?|euros?|usd|eur|percent"
 #: Whether a pair of words, ``a`` of the item and ``b`` of the document, is the same with its value.
 OWN = "replace(v.a, '#p=', '') = v.b"
+#: The capital comes first, so that what stands before it is looked at only there.
+NAME = r"\p{Lu}(?:(?<=[\p{Ll},;] .)[\p{L}\p{M}]+|(?<![\p{L}\p{M}\d].)(?<!\d .)\p{M}*\p{Ll}[\p{L}\p{M}]*)"
 NUMBER = r"\d+(?:[.,:/]\d+)*"
 
 
 def template(text: Column) -> Column:
     """The text's words, each with a space after it; slots read like ``#n=12``, ``#u=kg`` and ``#p=anna``.
 
-    A name is a capitalised word that follows a lower-case word, a comma or a semicolon.
+    A name is a capitalised word, also where a sentence begins; whether it stands for another name there is
+    left to the comparison of values. A word all in capitals is one only after a lower-case word, a comma
+    or a semicolon, and a word after a number may be its unit.
     """
-    named = F.regexp_replace(text, r"(?<=[\p{Ll},;] )(\p{Lu}[\p{L}\p{M}]+)", "#p=$1")
+    named = F.regexp_replace(text, NAME, "#p=$0")
     low = F.lower(named)
     units = F.regexp_replace(low, rf"(?<![\p{{L}}\d])({NUMBER}) ?({UNITS}|%)(?![\p{{L}}\d])", " #n=$1 #u=$2 ")
     numbers = F.regexp_replace(units, rf"(?<![=\d.,:/])({NUMBER})", " #n=$1 ")
@@ -85,7 +91,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
     places = met.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("place")).agg(
         F.collect_set(F.struct("item_at", pairs.alias("pairs"))).alias("hits")
     )
-    places = places.select("doc_id", "item_id", "hits", _fitting().alias("kept"), F.expr(f"filter(hits, h -> forall(h.pairs, v -> {OWN}))").alias("same"))
+    same = F.expr(f"filter(hits, h -> forall(h.pairs, v -> {OWN}))")
+    common = F.expr(f"size(array_distinct(filter(flatten(hits.pairs), v -> {OWN}).b))")
+    places = places.select("doc_id", "item_id", "hits", F.when(common >= COMMON, _fitting()).otherwise(same).alias("kept"), same.alias("same"))
     count = lambda hits: F.size(F.array_distinct(F.flatten(F.collect_set(F.array_sort(f"{hits}.item_at")))))
     held = places.groupBy("doc_id", "item_id").agg(count("kept").alias("found"), (count("hits") == count("same")).alias("exact"))
     share = F.col("found") / F.col("item_windows")
