@@ -262,6 +262,12 @@ def test_names_that_open_a_sentence_may_change(spark):
     assert leaks(spark, title, "This Was My New Home Town of Rome", title) == [None, (1.0, True)]
 
 
+def test_short_items_are_found(spark):
+    # Invented questions.
+    assert leaks(spark, "Who painted the blue horse?", "So who painted the blue horse? Nobody knows.", "Who painted it?") == [(1.0, True), None]
+    assert leaks(spark, "What is 12 + 7?", "WHAT IS 12 + 7? It is 19.", "What is 12 + 8?", None) == [(1.0, True), None, None]
+
+
 def test_decontamination_without_rows(spark):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     assert decontamination.contaminated(frame(spark, ["a"]).limit(0), items).count() == 0

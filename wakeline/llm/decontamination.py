@@ -39,21 +39,35 @@ def template(text: Column) -> Column:
     units = F.regexp_replace(low, rf"(?<![\p{{L}}\d])({NUMBER}) ?({UNITS}|%)(?![\p{{L}}\d])", " #n=$1 #u=$2 ")
     numbers = F.regexp_replace(units, rf"(?<![=\d.,:/])({NUMBER})", " #n=$1 ")
     # Marks between words go; those inside a slot's value stay.
-    return F.concat(F.ltrim(F.regexp_replace(numbers, r"(?:(?![#=%/.,:]|\d)[^\p{L}\p{M}]|#(?![npu]=)|(?<!#[npu])=|(?<!\d)[.,:/%]|[.,:/](?!\d))+", " ")), F.lit(" "))
+    return F.concat(F.trim(F.regexp_replace(numbers, r"(?:(?![#=%/.,:]|\d)[^\p{L}\p{M}]|#(?![npu]=)|(?<!#[npu])=|(?<!\d)[.,:/%]|[.,:/](?!\d))+", " ")), F.lit(" "))
 
 
-def _windows(rows: DataFrame, key: str) -> DataFrame:
-    """(key, at, window, code): every run of ``WORDS`` words and the hash of its template.
+def _runs(rows: DataFrame, key: str, words: int) -> DataFrame:
+    """(key, at, window): every run of so many words of the template."""
+    runs = F.regexp_extract_all(template(F.col("text")), F.lit(rf"(?<![^ ])(?=((?:[^ ]+ +){{{words}}}))"), F.lit(1))
+    return rows.select(F.col(key), F.posexplode(runs).alias("at", "window"))
+
+
+def _spelled(window: str) -> Column:
+    """A window with its names as plain words."""
+    return F.replace(F.col(window), F.lit("#p="), F.lit(""))
+
+
+def _windows(runs: DataFrame) -> DataFrame:
+    """The runs with ``code``, the hash of their template.
 
     A window with names occurs a second time with the hash of its template with the names as plain words,
     which does not depend on letter case.
     """
-    runs = F.regexp_extract_all(template(F.col("text")), F.lit(rf"(?<![^ ])(?=((?:[^ ]+ +){{{WORDS}}}))"), F.lit(1))
-    cut = rows.select(F.col(key), F.posexplode(runs).alias("at", "window"))
     blank = lambda c: F.xxhash64(F.when(F.instr(c, "=") > 0, F.regexp_replace(c, "=[^ ]+", "")).otherwise(c))
-    named, spelled = blank(F.col("window")), blank(F.replace(F.col("window"), F.lit("#p="), F.lit("")))
+    named, spelled = blank(F.col("window")), blank(_spelled("window"))
     codes = F.when(F.instr("window", "#p=") > 0, F.array(named, spelled)).otherwise(F.array(named))
-    return cut.select(key, "at", "window", F.explode(codes).alias("code"))
+    return runs.select("*", F.explode(codes).alias("code"))
+
+
+def _whole(runs: DataFrame) -> DataFrame:
+    """The runs with the hash of their words and values: too few words to tell a changed question from another text."""
+    return runs.select("*", F.xxhash64(F.lit("whole"), _spelled("window")).alias("code"))
 
 
 def _fitting() -> Column:
@@ -74,19 +88,29 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
     """(doc_id, item_id, similarity, exact): benchmark items that a document holds.
 
     ``similarity`` is the share of the item's windows found in the document with fitting values;
-    ``exact`` tells whether every window found, fitting or not, also occurs with the item's own values. NULL texts and items of fewer than
-    six words match nothing. A repeated item_id is treated as one item with the windows of all its rows.
+    ``exact`` tells whether every window found, fitting or not, also occurs with the item's own values.
+    NULL texts match nothing; items of fewer than five words match as a whole, with their own values.
+    A repeated item_id is treated as one item with the windows of all its rows.
     """
-    items = _windows(benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")), "item_id")
-    # Whether an item's first word reads as a name depends on what stands before it in a document.
-    items = items.where("at > 0").select("item_id", F.col("at").alias("item_at"), F.col("window").alias("item_window"), "code")
+    asked = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
+    runs = _runs(asked, "item_id", WORDS)
+    # An item's first word has a capital only for its place, and may stand within a sentence of a document.
+    inside = runs.where("at = 0 AND window LIKE '#p=%'").withColumn("window", F.regexp_replace("window", "^#p=", ""))
+    items = _windows(runs.union(inside))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    own = _windows(_runs(texts, "doc_id", WORDS))
+    length = F.size(F.regexp_extract_all(template(F.col("text")), F.lit("[^ ]+"), F.lit(0)))
+    short = asked.select("*", length.alias("words")).where(F.col("words").between(1, WORDS - 1))
+    for n in sorted(r["words"] for r in short.select("words").distinct().collect()):
+        items = items.union(_whole(_runs(short.where(F.col("words") == n), "item_id", n)))
+        own = own.union(_whole(_runs(texts, "doc_id", n)))
+    items = items.select("item_id", F.col("at").alias("item_at"), F.col("window").alias("item_window"), "code")
     sizes = items.groupBy("item_id").agg(F.count_distinct("item_at").alias("item_windows"))
     if items.count() <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
-    own = _windows(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")), "doc_id")
     met = own.join(items, "code")
-    words = lambda c: F.split(F.rtrim(F.regexp_replace(c, " +", " ")), " ")
-    pairs = F.arrays_zip(words("item_window").alias("a"), words(F.replace(F.col("window"), F.lit("#p="), F.lit(""))).alias("b"))
+    words = lambda c: F.split(F.rtrim(c), " ")
+    pairs = F.arrays_zip(words(F.col("item_window")).alias("a"), words(_spelled("window")).alias("b"))
     # A place is one offset between document and item; each place has its own values.
     places = met.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("place")).agg(
         F.collect_set(F.struct("item_at", pairs.alias("pairs"))).alias("hits")
