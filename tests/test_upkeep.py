@@ -103,7 +103,7 @@ def test_compared_feeds_equal_the_single_reports(spark, folder):
     odd = reports.iqr_anomalies(spark, folder).groupBy("ship_name").agg(F.count_if("sog_diff_abs_odd").alias("n"))
     odd = {r["ship_name"]: r["n"] for r in odd.collect()}
     full = [r for r in out if r["feed"] == "positions"]
-    assert full and len({r["ship_name"] for r in full}) == 2
+    assert full and {(r["ship_name"], r["feature"]) for r in full} == boxes.keys()
     for r in full:
         box = boxes[r["ship_name"], r["feature"]]
         assert (r["n"], r["median"], r["outliers"]) == (box["n"], box["median"], box["outliers"])

@@ -260,11 +260,10 @@ def iqr_anomalies(
     return out.filter(any_flag)
 
 
-def compare_feeds(feeds: dict[str, DataFrame], vessels: Sequence[str], features: Sequence[str] = MEASURES) -> DataFrame:
-    """Box-plot figures and number of unusual steps of the listed vessels and features in each feed."""
+def compare_feeds(feeds: dict[str, DataFrame], features: Sequence[str] = MEASURES) -> DataFrame:
+    """Box-plot figures and number of unusual steps of every vessel and feature in each feed."""
     parts = []
-    for name, feed in feeds.items():
-        rows = feed.filter(F.col("ship_name").isin(list(vessels)))
+    for name, rows in feeds.items():
         odd = iqr_anomalies(rows, features=features).groupBy("ship_name").agg(*[F.count_if(f"{f}_diff_abs_odd").alias(f) for f in features])
         odd = odd.unpivot(["ship_name"], list(features), "feature", "odd_steps")
         figures = box_stats(rows, features=features).join(odd, ["ship_name", "feature"], "left")

@@ -298,12 +298,9 @@ def reading_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vessel_feed_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """The two vessels that report most, compared between the full and the incremental feed."""
+    """Every vessel, compared between the full and the incremental feed."""
     t = _t(spark, folder)
-    feeds = {"positions": t.positions(), "position_increments": t.increments()}
-    counts = feeds["positions"].filter("ship_name IS NOT NULL").groupBy("ship_name").count()
-    busiest = counts.orderBy(F.desc("count"), "ship_name").limit(2).collect()
-    return profile.compare_feeds(feeds, [r["ship_name"] for r in busiest])
+    return profile.compare_feeds({"positions": t.positions(), "position_increments": t.increments()})
 
 
 # -- learned models ----------------------------------------------------------------------------------
