@@ -323,3 +323,20 @@ def test_license_phrases_and_signatures(spark):
         assert (got[i]["first_word"], got[i]["last_word"]) == (min(at, default=None), max(at, default=None))
     assert got[0]["labels"] == "gpl,lgpl-2.1,reserved" and got[0]["base_labels"] == "gpl,reserved"
     assert got[1]["labels"] == "cc-by,cc-by-4.0" and got[3]["labels"] == ""
+
+
+@pytest.mark.parametrize(
+    "text, labels",
+    [
+        ("released under the GPL", "gpl"),
+        ("dual MPL / LGPL", "lgpl,mpl"),
+        ("photo: CC BY-NC-SA", "cc-by,cc-by-nc-sa"),
+        ("GPLv3 or later", "gpl-3"),
+        ("see LGPLv2.1", "lgpl-2.1"),
+        ("SPDX-License-Identifier: MIT", "mit"),
+        ("SPDX-License-Identifier: ISC", "isc"),
+        ("the Apache web server", ""),
+    ],
+)
+def test_short_license_notices(text, labels):
+    assert license_scan.scan_text(text)["labels"] == labels

@@ -52,6 +52,18 @@ FAMILIES = (
     ("cc-by-nc-nd", r"(?:creative commons attribution non ?commercial no ?deriv(?:ative)?s|cc by nc nd)", "1.0 2.0 2.5 3.0 4.0", "commons|cc"),
 )
 
+#: Families whose names mean nothing else, so they count without a version or the word "license".
+PLAIN = frozenset("gpl lgpl agpl gfdl mpl eupl cddl odbl cecill cc-by cc-by-sa cc-by-nd cc-by-nc cc-by-nc-sa cc-by-nc-nd".split())
+#: Families whose short name is written in one word with the version, like "gplv3".
+JOINED = frozenset("gpl lgpl agpl gfdl mpl epl eupl cddl osl afl odbl".split())
+#: Labels whose SPDX tag has no version or reads otherwise than the label.
+TAGS = {
+    "mit": "mit", "x11": "x11", "isc": "isc", "bsd-2-clause": "bsd 2 clause", "bsd-3-clause": "bsd 3 clause", "bsd-4-clause": "bsd 4 clause",
+    "bsd-0-clause": "0bsd", "zlib": "zlib", "unlicense": "unlicense", "wtfpl": "wtfpl", "cc0": "cc0 1 0", "beerware": "beerware", "ms-pl": "ms pl",
+    "ms-rl": "ms rl", "ncsa": "ncsa", "openssl": "openssl", "postgresql": "postgresql", "vim": "vim", "w3c": "w3c", "sspl": "sspl 1 0",
+    "busl": "busl 1 1", "elastic": "elastic 2 0",
+}
+
 # Licenses without versions, notices and grants: label, expression, word that must occur.
 SIGNATURES = (
     ("mit", r"(?:the )?mit licen[sc]e", "mit"),
@@ -126,7 +138,14 @@ def rules() -> tuple[Rule, ...]:
             add(f"{label}-{version}", rf"{name}(?: the)? (?:version |v ?){number}(?: only| or (?:any )?later(?: version)?)?", 30, words)
             add(f"{label}-{version}", rf"version {number} of the {name}", 30, words)
             add(f"{label}-{version}", rf"{name} {number}", 25, words)
+            if label in JOINED:
+                joined = "|".join(f"{label}{v}{version.split('.')[0]}" for v in ("", "v"))
+                add(f"{label}-{version}", rf"(?:gnu )?{label}v?{number}(?: only| or (?:any )?later(?: version)?)?", 30, joined)
         add(label, rf"{name}(?: licen[sc]e|(?<=licen[sc]e))", 10, words)
+        if label in PLAIN:
+            add(label, name, 10, words)
+    for label, tag in TAGS.items():
+        add(label, rf"spdx licen[sc]e identifier {tag}", 40, "spdx")
     for label, pattern, words in SIGNATURES:
         add(label, pattern, 20, words)
     return tuple(sorted(made, key=lambda r: -r.priority))
