@@ -91,6 +91,7 @@ def mix_sources(
     )
 
     def plan(lengths: pd.DataFrame) -> pd.DataFrame:
+        lengths = lengths.sort_values("size")  # the fit depends on their order, and a shuffle keeps none
         own, target = int(lengths["source_size"].iloc[0]), float(lengths["target"].iloc[0])
         every = min(most, int(target // own)) if own else 1
         budget = round(target - every * own) if every < most else 0
