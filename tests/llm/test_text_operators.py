@@ -199,6 +199,22 @@ def test_budget_fit_is_exact_where_sums_allow():
     assert mixing.fit_budget(np.array([10]), np.array([5]), 37).tolist() == [3]
 
 
+def test_budget_plan_does_not_depend_on_the_order_of_rows(spark):
+    docs = frame(spark, [" ".join("w" * (1 + i * 7 % 90)) for i in range(600)], source=["a", "b", "c"] * 200)
+    plans = [{tuple(r) for r in mixing.mix_sources(docs.orderBy(order)).collect()} for order in (F.asc("doc_id"), F.desc("doc_id"), F.crc32("text"))]
+    assert plans[0] == plans[1] == plans[2]
+
+
+def test_language_scores_do_not_depend_on_neighbours():
+    rng = np.random.default_rng(3)
+    model = language_id.LanguageModel(("aa", "bb"), np.log(rng.random((1 << 10, 2))).astype(np.float32))
+    texts = ["the old mill", "a", None, "über den Fluss", "b c", ""]
+    alone = [language_id.score_texts([t], model) for t in texts]
+    for order in (range(6), [5, 3, 4, 1, 0, 2]):
+        best, sure = language_id.score_texts([texts[i] for i in order], model)
+        assert [alone[i][0][0] for i in order] == best and sure == pytest.approx([alone[i][1][0] for i in order])
+
+
 def test_mixing_without_words_or_rows(spark):
     assert {r["copies"] for r in mixing.mix_sources(frame(spark, [None, ""])).collect()} == {1}
     assert mixing.mix_sources(frame(spark, ["a"]).limit(0)).count() == 0
@@ -297,12 +313,12 @@ def test_toxic_texts_are_caught_and_others_left_alone(spark):
     texts = [" ".join(rng.sample(t, len(t))) for t in texts]
     docs = frame(spark, [*texts, None, "", "grobnak " + "lo " * 200_000])
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(900)] + [(900, None)], "doc_id long, toxic int")
-    model = toxicity.train(docs.join(labels, "doc_id").where("doc_id % 3 <> 1"))
+    model = toxicity.train(docs, labels.where("doc_id % 3 <> 1"))
     got = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, model).collect()}
     held = [i for i in range(900) if i % 3 == 1]
     assert sum((got[i] >= 0.7) == (i % 4 == 0) for i in held) >= 0.95 * len(held)
     assert got[900] < 0.7 and got[901] < 0.7 and got[902] >= 0.7
-    assert toxicity.score_toxicity(docs, toxicity.train(docs.join(labels, "doc_id").limit(0))).count() == 903
+    assert toxicity.score_toxicity(docs, toxicity.train(docs, labels.limit(0))).count() == 903
 
 
 def test_license_phrases_and_signatures(spark):

@@ -80,17 +80,11 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a third of them is held out from training."""
     docs = _table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    model = toxicity.train(labelled_documents(docs, folder).where(~held_out))
+    model = toxicity.train(docs, _table(spark, folder, "labels").where(~held_out))
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
-def labelled_documents(docs: DataFrame, folder: str) -> DataFrame:
-    """(doc_id, text, toxic) of the documents that have a toxicity label."""
-    labels = _table(docs.sparkSession, folder, "labels").select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(labels, "doc_id")
-
-
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once byte strings that occur again elsewhere are removed."""
     kept = repeats.strip_repeats(_table(spark, folder, "documents"))

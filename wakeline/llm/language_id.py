@@ -38,7 +38,7 @@ def _codes(text: str) -> np.ndarray:
 
 
 def _grams(points: np.ndarray, order: int, buckets: int) -> np.ndarray:
-    """Bucket of the n-gram that starts at each code point (the last ones run into the next text's space)."""
+    """Bucket of the n-gram that starts at each code point; the last ``order`` - 1 run past the end."""
     h = np.full(len(points), order, np.uint32)
     for shift in range(order):
         h = (h ^ np.roll(points, -shift)) * np.uint32(0x9E3779B1)
@@ -53,7 +53,8 @@ def train(labelled: DataFrame, buckets: int = 1 << 15, docs_per_language: int =
     the summed counts, at most languages x buckets numbers, reach the Spark driver.
     """
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
-    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n_docs"))
+    # One row per language: small enough to send to every scan task, so only sampled texts are read on.
+    sizes = F.broadcast(rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n_docs")))
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
     sample = rows.join(sizes, "lang").where(share * F.col("n_docs") < docs_per_language).select("lang", "text")
 
@@ -64,7 +65,7 @@ def train(labelled: DataFrame, buckets: int = 1 << 15, docs_per_language: int =
                 n = totals.setdefault(lang, np.zeros(buckets, np.int64))
                 points = _codes(text)
                 for order in ORDERS:
-                    np.add.at(n, _grams(points, order, buckets), 1)
+                    np.add.at(n, _grams(points, order, buckets)[: len(points) - order + 1], 1)
         for lang, n in totals.items():
             at = np.flatnonzero(n)
             yield pd.DataFrame({"lang": lang, "bucket": at, "n": n[at]})
@@ -91,10 +92,14 @@ def score_texts(texts: list[str | None], model: LanguageModel) -> tuple[list[str
     def flush() -> None:
         if pending:
             points = np.concatenate([p for _, p in pending])
-            starts = np.concatenate(([0], np.cumsum([len(p) for _, p in pending])[:-1]))
+            ends = np.cumsum([len(p) for _, p in pending])
+            starts = np.concatenate(([0], ends[:-1]))
             rows = [i for i, _ in pending]
             for order in ORDERS:
-                np.add.at(totals, rows, np.add.reduceat(model.log_prob[_grams(points, order, buckets)], starts, axis=0))
+                found = model.log_prob[_grams(points, order, buckets)]
+                for back in range(1, order):
+                    found[ends - back] = 0  # these n-grams run into the next text
+                np.add.at(totals, rows, np.add.reduceat(found, starts, axis=0))
             np.add.at(sizes, rows, np.add.reduceat(points != 32, starts))
             pending.clear()
 

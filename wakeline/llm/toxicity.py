@@ -85,17 +85,19 @@ def _content(words: Iterable[bytes], limit: int) -> bytes:
     return b" " + b" ".join(reversed(kept)) + b" "
 
 
-def train(labelled: DataFrame, docs_per_class: int = 6_000) -> ToxicityModel:
-    """Fits the model on rows (doc_id, text, toxic 0/1); rows with a NULL label are ignored.
+def train(docs: DataFrame, labels: DataFrame, docs_per_class: int = 6_000) -> ToxicityModel:
+    """Fits the model on documents (doc_id, text) and their labels (doc_id, toxic 0/1); others are ignored.
 
-    The fit uses a repeatable sample of about ``docs_per_class`` documents of each class. Word counts
+    The fit uses a repeatable sample of about ``docs_per_class`` documents of each class. It is drawn from
+    the labels alone and its ids are broadcast, so only texts of the sample leave the scan. Word counts
     stay on the executors; only the words that go into the dictionaries and the gain counts leave them.
     """
-    rows = labelled.where("toxic IN (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
+    rows = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
     n_docs = F.when(F.col("toxic") == 1, sizes.get(1, 0)).otherwise(sizes.get(0, 0))
-    sample = rows.where(share * n_docs < docs_per_class).select("text", "toxic")
+    drawn = F.broadcast(rows.where(share * n_docs < docs_per_class))  # about 2 * docs_per_class ids
+    sample = docs.select("doc_id", "text").join(drawn, "doc_id").select("text", "toxic")
     # Copies of one text would pass off its rare words as typical.
     sample = materialize(sample.dropDuplicates(["text", "toxic"]).repartition(SAMPLE_TASKS), "labelled")
     n = {0: 1, 1: 1} | {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
