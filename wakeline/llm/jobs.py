@@ -10,6 +10,7 @@ from wakeline.llm import (
     language_id,
     license_scan,
     mixing,
+    personal_data,
     repeats,
     sharding,
     simhash,
@@ -89,3 +90,17 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once byte strings that occur again elsewhere are removed."""
     kept = repeats.strip_repeats(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts of the certain kinds, a digest of their places, and all places."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    place = lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    certain = F.filter("spans", lambda s: s["kind"].isin(*personal_data.CERTAIN))
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in personal_data.CERTAIN],
+        F.sha2(F.array_join(F.transform(certain, place), ","), 256).alias("base_sha256"),
+        F.array_join(F.transform("spans", place), ",").alias("spans"),
+    )
