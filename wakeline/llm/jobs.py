@@ -17,6 +17,7 @@ from wakeline.llm import (
     topk_search,
     toxicity,
     url_filter,
+    whitening,
 )
 
 
@@ -24,6 +25,13 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _whole_numbers(embeddings: DataFrame, parts: int) -> DataFrame:
+    """(vec_id, cells): every component in whole ``parts`` of one, rounded down; vectors with a gap are left out."""
+    sound = "embedding IS NOT NULL AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))"
+    cells = F.transform("embedding", lambda x: F.floor(x.cast("double") * parts))
+    return embeddings.where(sound).select("vec_id", cells.alias("cells"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-copy group of every document."""
     return simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=3, radius=2)
@@ -34,9 +42,7 @@ def best_matching_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
     Vectors that are NULL or hold a NULL, NaN or infinite component take no part.
     """
-    sound = "embedding IS NOT NULL AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))"
-    cells = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
-    vectors = _table(spark, folder, "embeddings").where(sound).select("vec_id", cells.alias("cells"))
+    vectors = _whole_numbers(_table(spark, folder, "embeddings"), 64)
     return topk_search.top_inner_products(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
@@ -104,3 +110,11 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.transform(certain, place), ","), 256).alias("base_sha256"),
         F.array_join(F.transform("spans", place), ",").alias("spans"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four leading components of all distinct ones, in 256ths.
+
+    Vectors that are NULL or hold a NULL, NaN or infinite component take no part.
+    """
+    return whitening.whiten(_whole_numbers(_table(spark, folder, "embeddings"), 256), components=4)
