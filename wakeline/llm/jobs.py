@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm import (
+    collocations,
     decontamination,
     language_id,
     license_scan,
@@ -118,3 +119,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     Vectors that are NULL or hold a NULL, NaN or infinite component take no part.
     """
     return whitening.whiten(_whole_numbers(_table(spark, folder, "embeddings"), 256), components=4)
+
+
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words of every language."""
+    return collocations.collocations(_table(spark, folder, "documents"), least=10, absorbed=50, most=2_000)
