@@ -104,14 +104,14 @@ def test_stored_lookback_equals_latest_per_vessel(spark, folder):
 
 
 def test_time_bound_keeps_every_matching_key(spark):
-    from wakeline.plans.pipeline import feed_time_range, time_bounded, time_bounded_log
+    from wakeline.plans.pipeline import feed_facts, time_bounded, time_bounded_log
 
     target = spark.createDataFrame(
         [("A", dt.datetime(1969, 12, 31, 23, 59, 59)), ("A", dt.datetime(2026, 3, 1)), ("A", dt.datetime(2026, 3, 9))],
         "ship_name string, time_ts timestamp_ntz",
     )
     feed = spark.createDataFrame([("A", -1.0, 1.0, 1.0, 1.0, 1.0), ("A", 1772323200.0, 1.0, 1.0, 1.0, 1.0), ("A", 1e18, 1.0, 1.0, 1.0, 1.0), ("A", float("nan"), 1.0, 1.0, 1.0, 1.0)], FEED)
-    rng = feed_time_range(feed)
+    rng = feed_facts(feed).time_range
     kept = sorted(r["time_ts"] for r in time_bounded(target, rng).collect())
     assert kept == [dt.datetime(1969, 12, 31, 23, 59, 59), dt.datetime(2026, 3, 1)]
     log = spark.createDataFrame([("A", None), ("A", -1.0), ("A", 5.0), ("A", 2e18)], "ship_name string, raw_time double")

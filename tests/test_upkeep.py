@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.test_tracks_and_models import CURATED, T0, curated_rows
-from wakeline.operators import activity, audits, models
+from wakeline.operators import activity, audits, models, profile
 from wakeline.plans import loads, reports, upkeep
-from wakeline.plans.pipeline import run_load
+from wakeline.plans.pipeline import feed_facts, run_load
 from wakeline.plans.tables import Tables
-from wakeline.session import new_work_dir
-from wakeline.sources.feed import read_feed
+from wakeline.session import materialize, new_work_dir
+from wakeline.sources import store as store_module
+from wakeline.sources.feed import read_curated, read_feed
 from wakeline.streaming.feed import read_feed_stream
+from wakeline.streaming.load import stream_load
 
 KEY = ["ship_name", "time_ts"]
 
@@ -40,9 +42,7 @@ def test_load_reads_only_the_days_of_its_feed(spark):
     # A resent old reading and a new one: two days.
     times = [T0.replace(tzinfo=dt.timezone.utc).timestamp() + s for s in (2 * 86_400, 30 * 86_400 + 60)]
     feed = spark.createDataFrame([("A", t, 1.0, 1.0, 5.0, 0.0) for t in times], "ship_name string, time double, lat double, lon double, sog double, cog double")
-    from wakeline.plans.pipeline import feed_days
-
-    days = feed_days(feed, store.days())
+    days = feed_facts(feed, store.days()).days
     assert {d.day for d in days} == {3, 31}
     assert len(store.curated(days=days).inputFiles()) >= 2 and store.curated(days=days).count() == 2
     assert "PartitionFilters: [" in store.curated(days=days)._jdf.queryExecution().toString()
@@ -64,13 +64,47 @@ def test_run_log(spark, folder):
     assert log[1, "lookback"]["rows"] == 0 < log[2, "lookback"]["rows"]
 
 
-def test_redone_load(spark, folder):
+@pytest.mark.parametrize("part, zone", [("odd", "UTC"), ("sf0.001", "Asia/Kolkata"), ("sf0.001", "America/St_Johns")])
+def test_redone_load(spark, data_dir, part, zone):
+    folder = f"{data_dir}/{part}"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        check_redone_load(spark, folder)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def check_redone_load(spark, folder):
     old = Tables(spark, folder).curated()
-    last = old.agg(F.max("elt_published_at")).first()[0]
+    last = F.expr(f"TIMESTAMP_NTZ'{old.agg(F.max('elt_published_at').cast('string')).first()[0]}'")
+    assert old.filter(F.col("elt_published_at") == last).count() > 0
     out = upkeep.redo_last_load(spark, folder)
+    assert out.filter(F.col("elt_published_at") == last).count() == 0
     assert out.groupBy(*KEY).count().filter("count > 1").count() == old.groupBy(*KEY).count().filter("count > 1").count()
-    kept = out.filter(F.col("elt_published_at") != F.lit(upkeep.REDO_RUN).cast("timestamp_ntz"))
-    assert rows(kept) == rows(old.filter(F.col("elt_published_at") != F.lit(last).cast("timestamp_ntz")))
+    kept = out.filter(F.col("elt_published_at") != F.expr(f"TIMESTAMP_NTZ'{upkeep.REDO_RUN}'"))
+    assert rows(kept) == rows(old.filter(F.col("elt_published_at") != last))
+
+
+def test_attached_tables_are_read_once(spark, data_dir, tmp_path, monkeypatch):
+    folder, reads = f"{data_dir}/sf0.001", []
+    monkeypatch.setattr(store_module, "read_curated", lambda *args: reads.append(args) or read_curated(*args))
+    parts = 3
+    feed = spark.read.parquet(f"{folder}/positions.parquet")
+    for i in range(parts):
+        feed.filter(F.pmod(F.hash("time"), F.lit(parts)) == i).coalesce(1).write.parquet(f"{tmp_path}/landing/part-{i}")
+    store = store_module.TrackStore(spark, f"{tmp_path}/tables", f"{folder}/curated_positions.parquet", f"{folder}/position_rejects.parquet")
+    assert len(stream_load(spark, f"{tmp_path}/landing/*", store, f"{tmp_path}/checkpoint")) == parts
+    assert len(reads) == 1
+    kept = store.curated("attached")
+    assert rows(kept) == rows(read_curated(spark, f"{folder}/curated_positions.parquet")) and store.curated().count() > kept.count()
+
+
+def test_load_into_attached_tables_reads_only_the_days_of_its_feed(spark, data_dir):
+    store, _ = loads.incremental(spark, f"{data_dir}/sf0.001")
+    days = feed_facts(Tables(spark, f"{data_dir}/sf0.001").increments(), store.days()).days[:2]
+    read = store.curated(days=days)
+    assert 0 < read.count() < store.curated().count() and "day#" in read._jdf.queryExecution().toString().split("PartitionFilters: [")[1]
 
 
 def test_recomputed_table_passes_the_audit(spark, folder):
@@ -103,7 +137,9 @@ def test_compared_feeds_equal_the_single_reports(spark, folder):
     odd = reports.iqr_anomalies(spark, folder).groupBy("ship_name").agg(F.count_if("sog_diff_abs_odd").alias("n"))
     odd = {r["ship_name"]: r["n"] for r in odd.collect()}
     full = [r for r in out if r["feed"] == "positions"]
-    assert full and {(r["ship_name"], r["feature"]) for r in full} == boxes.keys()
+    sizes = Tables(spark, folder).positions().filter("ship_name IS NOT NULL").groupBy("ship_name").count().collect()
+    two = {r["ship_name"] for r in sorted(sizes, key=lambda r: (-r["count"], r["ship_name"]))[:2]}
+    assert {(r["ship_name"], r["feature"]) for r in full} == {k for k in boxes if k[0] in two}
     for r in full:
         box = boxes[r["ship_name"], r["feature"]]
         assert (r["n"], r["median"], r["outliers"]) == (box["n"], box["median"], box["outliers"])
@@ -111,6 +147,22 @@ def test_compared_feeds_equal_the_single_reports(spark, folder):
             assert r["odd_steps"] == odd.get(r["ship_name"], 0)
 
 
+def test_reports_on_listed_vessels(spark, folder):
+    feed = Tables(spark, folder).positions()
+    names = profile.busiest_keys(feed, 3)[1:]
+    listed = F.col("ship_name").isin(names)
+    assert rows(profile.box_stats(feed, vessels=names)) == rows(profile.box_stats(feed).filter(listed))
+    assert rows(profile.iqr_anomalies(feed, vessels=names)) == rows(profile.iqr_anomalies(feed).filter(listed))
+
+
+def test_anomalies_shuffle_tracks_once(spark, folder, monkeypatch):
+    plans = []
+    monkeypatch.setattr(profile, "materialize", lambda df, name: plans.append(df) or materialize(df, name))
+    plans.append(profile.iqr_anomalies(Tables(spark, folder).positions()))
+    shuffles = [p._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") for p in plans]
+    assert shuffles == [1, 0]
+
+
 def test_scores_against_history(spark):
     history = curated_rows({"A": [(i, 0.0, 0.0, 10.0 + i % 2, 0.0) for i in range(10)], "FLAT": [(i, 0.0, 0.0, 7.0, 0.0) for i in range(5)]})
     fresh = curated_rows({"A": [(100, 0.0, 0.0, 60.0, 0.0), (101, 0.0, 0.0, 10.5, 0.0), (102, 0.0, 0.0, None, 0.0)], "FLAT": [(100, 0.0, 0.0, 9.0, 0.0)], "NEW": [(1, 0.0, 0.0, 9.0, 0.0)]})

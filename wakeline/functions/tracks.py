@@ -33,27 +33,22 @@ _NAN_BUCKET = _LAST_BUCKET - 1  # NaN sorts after every number and before NULL
 _CLAMP = 1.0e15
 
 
+def bucket_seconds_for(busiest_day: int | None, target_rows: int = TARGET_ROWS_PER_BUCKET) -> float:
+    """Bucket width at which a track with ``busiest_day`` rows on one day has ``target_rows`` per bucket."""
+    return float(min(MAX_BUCKET_SECONDS, max(MIN_BUCKET_SECONDS, MAX_BUCKET_SECONDS * target_rows / (busiest_day or 1))))
+
+
 def auto_bucket_seconds(df: DataFrame, key: str, time_col: str, target_rows: int = TARGET_ROWS_PER_BUCKET) -> float:
     """A bucket width that keeps the busiest track near ``target_rows`` rows per bucket.
 
-    Width = (span between the 1st and 99th percentile of times) x ``target_rows`` / (rows of the
-    busiest track), clamped to [1 s, 1 day]. Two small aggregates: per-track counts (combined
-    map-side) and a mergeable quantile sketch of the times; only three numbers reach the driver.
+    The width follows from the most rows that a track has on one day, clamped to [1 s, 1 day]. One small
+    aggregate, combined map-side; one number reaches the driver.
     """
     dtype = dict(df.dtypes)[time_col]
     t = F.col(time_col)
     secs = epoch_micros_of_timestamp(t) / F.lit(1e6) if dtype.startswith("timestamp") else t.cast("double")
-    busiest = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    if not busiest:
-        return MAX_BUCKET_SECONDS
-    q = (
-        df.select(secs.alias("_t"))
-        .filter(F.col("_t").isNotNull() & ~F.isnan("_t") & (F.abs("_t") < F.lit(1e15)))
-        .agg(F.percentile_approx("_t", [0.01, 0.99], 1000))
-        .first()[0]
-    )
-    span = max(float(q[1] - q[0]), 1.0) if q else MAX_BUCKET_SECONDS
-    return float(min(MAX_BUCKET_SECONDS, max(MIN_BUCKET_SECONDS, span * target_rows / busiest)))
+    daily = df.groupBy(key, F.floor(F.when(F.abs(secs) < _CLAMP, secs) / MAX_BUCKET_SECONDS).alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+    return bucket_seconds_for(daily.filter(F.col("_day").isNotNull()).agg(F.max("_n")).first()[0], target_rows)
 
 
 def resolve_bucket_seconds(df: DataFrame, key: str, time_col: str, seconds: float | None) -> float:

@@ -12,6 +12,7 @@ from wakeline.functions.columns import epoch_micros_of_timestamp, missing_as_nul
 from wakeline.functions.quantiles import DEFAULT_ACCURACY, exact_quantiles, join_per_key
 from wakeline.functions.tracks import DEFAULT_BUCKET_SECONDS, resolve_bucket_seconds, time_bucket, with_previous
 from wakeline.schemas import FEED_COLUMNS, MEASURES
+from wakeline.session import materialize
 
 SUMMARY_COLUMNS = ("column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
@@ -156,11 +157,19 @@ def quartiles(df: DataFrame, key: str, features: Sequence[str], approximate: boo
     return exact_quantiles(long, [key, "feature"], "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"], accuracy or DEFAULT_ACCURACY)
 
 
-def box_stats(df: DataFrame, key: str = "ship_name", features: Sequence[str] = MEASURES, k: float = 1.5) -> DataFrame:
+def _of_vessels(df: DataFrame, key: str, vessels: Sequence[str] | None) -> DataFrame:
+    """The rows of the listed keys, compared raw; all rows if no list is given."""
+    return df if vessels is None else df.filter(F.col(key).isin(list(vessels)))
+
+
+def box_stats(
+    df: DataFrame, key: str = "ship_name", features: Sequence[str] = MEASURES, k: float = 1.5, vessels: Sequence[str] | None = None
+) -> DataFrame:
     """Box-plot figures per (key, feature): n, quartiles, whiskers (extreme values within
     ``[q1 - k IQR, q3 + k IQR]``) and the number of outliers strictly outside. Keys are compared raw.
+    ``vessels`` lists the keys to cover (default: all).
     """
-    long = _feature_values(df, key, features)
+    long = _feature_values(_of_vessels(df, key, vessels), key, features)
     q = exact_quantiles(long, [key, "feature"], "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     lo = F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))
@@ -239,16 +248,19 @@ def iqr_anomalies(
     k: float = 1.5,
     approximate: bool = False,
     accuracy: int | None = None,
+    vessels: Sequence[str] | None = None,
 ) -> DataFrame:
     """Rows whose absolute step of some feature, or whose time gap, is an IQR outlier for their key.
 
     Fences are two-sided, so unusually small steps are flagged too. Output: key, time, features,
     ``<f>_diff``, ``time_diff_sec``, then ``<f>_diff_abs_odd`` and ``time_diff_sec_odd`` (exact
-    quartiles unless ``approximate``).
+    quartiles unless ``approximate``). ``vessels`` lists the keys to cover (default: all).
+
+    The steps are written once: the quartiles and the flags both need them.
     """
-    diffs = consecutive_diffs(df, key, features).filter(F.col(key).isNotNull())
+    diffs = consecutive_diffs(_of_vessels(df, key, vessels).filter(F.col(key).isNotNull()), key, features)
     quantities = [f"{f}_diff_abs" for f in features] + ["time_diff_sec"]
-    with_abs = diffs.select("*", *[F.abs(F.col(f"{f}_diff")).alias(f"{f}_diff_abs") for f in features])
+    with_abs = materialize(diffs.select("*", *[F.abs(F.col(f"{f}_diff")).alias(f"{f}_diff_abs") for f in features]), "steps")
     q = quartiles(with_abs, key, quantities, approximate=approximate, accuracy=accuracy)
     flags = [_fence_flag(F.col(c), F.col(f"_{c}.q1"), F.col(f"_{c}.q3"), k).alias(f"{c}_odd") for c in quantities]
     out = join_per_key(with_abs, _fences(q, key, quantities), [key], "left").select(
@@ -260,13 +272,19 @@ def iqr_anomalies(
     return out.filter(any_flag)
 
 
-def compare_feeds(feeds: dict[str, DataFrame], features: Sequence[str] = MEASURES) -> DataFrame:
-    """Box-plot figures and number of unusual steps of every vessel and feature in each feed."""
+def busiest_keys(df: DataFrame, n: int, key: str = "ship_name") -> list[str]:
+    """The ``n`` keys with most rows, ties to the smaller key; compared raw, NULL left out."""
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).count()
+    return [r[0] for r in counts.orderBy(F.desc("count"), key).limit(n).collect()]
+
+
+def compare_feeds(feeds: dict[str, DataFrame], features: Sequence[str] = MEASURES, vessels: Sequence[str] | None = None) -> DataFrame:
+    """Box-plot figures and number of unusual steps of each feature and listed vessel (default: all) in each feed."""
     parts = []
     for name, rows in feeds.items():
-        odd = iqr_anomalies(rows, features=features).groupBy("ship_name").agg(*[F.count_if(f"{f}_diff_abs_odd").alias(f) for f in features])
+        odd = iqr_anomalies(rows, features=features, vessels=vessels).groupBy("ship_name").agg(*[F.count_if(f"{f}_diff_abs_odd").alias(f) for f in features])
         odd = odd.unpivot(["ship_name"], list(features), "feature", "odd_steps")
-        figures = box_stats(rows, features=features).join(odd, ["ship_name", "feature"], "left")
+        figures = box_stats(rows, features=features, vessels=vessels).join(odd, ["ship_name", "feature"], "left")
         parts.append(figures.select(F.lit(name).alias("feed"), "*").fillna(0, ["odd_steps"]))
     return reduce(DataFrame.unionByName, parts)
 

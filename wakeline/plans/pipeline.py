@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import MAX_TS_MICROS, micros_to_timestamp, missing_as_null, to_timestamp_ntz
-from wakeline.functions.tracks import DEFAULT_BUCKET_SECONDS, resolve_bucket_seconds
+from wakeline.functions.tracks import DEFAULT_BUCKET_SECONDS, bucket_seconds_for
 from wakeline.operators.incremental import (
     extract_delta,
     reduce_to_micro_keys,
@@ -68,27 +69,36 @@ def run_summary(checked: DataFrame, written: dict[str, int], batch_id: str = "")
     )
 
 
-def feed_time_range(feed: DataFrame) -> tuple:
-    """(min, max) microseconds of publishable times, the number of non-positive times, and the
-    smallest and largest present time, all from one aggregate over the ``time`` column."""
+@dataclass(frozen=True)
+class FeedFacts:
+    """What a load must know of its feed beforehand."""
+
+    bucket_seconds: float
+    #: (min, max) microseconds of publishable times, the number of non-positive times, and the smallest
+    #: and largest present time.
+    time_range: tuple
+    #: Those of the stored days on which the feed has readings, however late or often resent.
+    days: list[dt.date]
+
+
+def feed_facts(feed: DataFrame, stored_days: Sequence[dt.date] = ()) -> FeedFacts:
+    """Measures a feed in one small job: one row per vessel and day is combined map-side and summed up."""
     t = missing_as_null(F.col("time").cast("double"))
     us = F.rint(t * F.lit(1_000_000.0))
-    usable = (t > 0) & (us <= F.lit(float(MAX_TS_MICROS)))
-    row = feed.agg(
-        F.min(F.when(usable, us)), F.max(F.when(usable, us)), F.count_if(t <= 0), F.min(t), F.max(t)
+    usable = F.when((t > 0) & (us <= F.lit(float(MAX_TS_MICROS))), us)
+    daily = feed.groupBy("ship_name", F.to_date(to_timestamp_ntz(t)).alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(usable).alias("lo"), F.max(usable).alias("hi"), F.count_if(t <= 0).alias("early"), F.min(t).alias("t0"), F.max(t).alias("t1")
+    )
+    stored = F.when(F.col("day").isin(list(stored_days)), F.col("day")) if stored_days else F.lit(None).cast("date")
+    busiest, days, *time_range = daily.agg(
+        F.max(F.when(F.col("day").isNotNull(), F.col("n"))), F.collect_set(stored), F.min("lo"), F.max("hi"), F.sum("early"), F.min("t0"), F.max("t1")
     ).first()
-    return tuple(row)
-
-
-def feed_days(feed: DataFrame, days: list[dt.date]) -> list[dt.date]:
-    """Those of ``days`` on which the feed has readings, however late or often resent."""
-    day = F.to_date(to_timestamp_ntz(missing_as_null(F.col("time"))))
-    return [r[0] for r in feed.select(day.alias("day")).filter(F.col("day").isin(days)).distinct().collect()] if days else []
+    return FeedFacts(bucket_seconds_for(busiest), tuple(time_range), sorted(days))
 
 
 def time_bounded_log(log: DataFrame, time_range: tuple) -> DataFrame:
     """Reject-log rows that can equal a feed row: NULL times, or times within the feed's range
-    (``time_range`` from ``feed_time_range``)."""
+    (``time_range`` from ``feed_facts``)."""
     *_, tmin, tmax = time_range
     raw = F.col("raw_time")
     if tmin is None:
@@ -99,9 +109,7 @@ def time_bounded_log(log: DataFrame, time_range: tuple) -> DataFrame:
 def time_bounded(target: DataFrame, time_range: tuple) -> DataFrame:
     """The curated rows that can share a key with the feed: those inside the feed's time range.
 
-    ``time_range`` comes from ``feed_time_range`` (one small aggregate over the feed's ``time``
-    column). Junk times do not
-    widen it: the range covers positive, representable times, and keys of non-positive times
+    ``time_range`` comes from ``feed_facts``. Junk times do not widen it: the range covers positive, representable times, and keys of non-positive times
     (all at or before 1970-01-01) get their own branch only when the feed has such times.
     """
     lo, hi, early = time_range[:3]
@@ -181,10 +189,10 @@ def run_load(
         return RunSummary(0, 0, 0, 0, batch_id=batch_id, skipped=True)
     # A first load into empty tables needs no anti-join, reject skip or lookback.
     first = store.is_empty()
-    bucket_seconds = resolve_bucket_seconds(feed, "ship_name", "time", bucket_seconds)
-    time_range = None if first else feed_time_range(feed)
-    target = None if first else time_bounded(store.curated(days=feed_days(feed, store.days())), time_range)
-    reject_log = None if first else time_bounded_log(store.rejects(), time_range)
+    facts = feed_facts(feed, store.days())
+    bucket_seconds = bucket_seconds or facts.bucket_seconds
+    target = None if first else time_bounded(store.curated(days=facts.days), facts.time_range)
+    reject_log = None if first else time_bounded_log(store.rejects(), facts.time_range)
     checked = materialize(check_delta(feed, target, reject_log, policy, skip_rejected, bucket_seconds), "checked")
     try:
         lookback = None if first else store.lookback()

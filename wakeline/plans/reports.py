@@ -298,9 +298,10 @@ def reading_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vessel_feed_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Every vessel, compared between the full and the incremental feed."""
+    """The two vessels with most rows in the full feed, compared between it and the incremental feed."""
     t = _t(spark, folder)
-    return profile.compare_feeds({"positions": t.positions(), "position_increments": t.increments()})
+    feeds = {"positions": t.positions(), "position_increments": t.increments()}
+    return profile.compare_feeds(feeds, vessels=profile.busiest_keys(t.positions(), 2))
 
 
 # -- learned models ----------------------------------------------------------------------------------

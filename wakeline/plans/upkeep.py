@@ -47,7 +47,8 @@ def lookback_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_last_load(curated: DataFrame, rejects: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both tables without the rows of the load that published last."""
-    last = curated.agg(F.max("elt_published_at")).first()[0]
+    # As text, because a Python datetime would be shifted if Python's time zone is not the session's.
+    last = curated.agg(F.max("elt_published_at").cast("string")).first()[0]
     stamp = F.lit(last).cast("timestamp_ntz")
     return curated.filter(~F.col("elt_published_at").eqNullSafe(stamp)), rejects.filter(~F.col("elt_rejected_at").eqNullSafe(stamp))
 

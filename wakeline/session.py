@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from weakref import WeakKeyDictionary
@@ -9,6 +10,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 _copies: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_left: set[str] = set()  # paths of all copies not yet removed, also of those whose DataFrame is gone
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -51,6 +53,7 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
         raise
     copy = spark.read.schema(df.schema).parquet(path)
     _copies[copy] = path
+    _left.add(path)
     return copy
 
 
@@ -61,6 +64,17 @@ def discard(*copies: DataFrame) -> None:
             _delete(copy.sparkSession, path)
 
 
+def _discard_all() -> None:
+    """Removes the copies that are still there when the process ends, if the session still runs."""
+    if spark := SparkSession.getActiveSession():
+        for path in list(_left):
+            _delete(spark, path)
+
+
+atexit.register(_discard_all)
+
+
 def _delete(spark: SparkSession, path: str) -> None:
+    _left.discard(path)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

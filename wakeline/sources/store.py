@@ -8,8 +8,8 @@ batch id that already exists is not written again, which makes re-running a batc
 streaming micro-batch) a no-op. Rename is atomic on HDFS and local file systems; object stores need a
 transactional table format instead.
 
-Existing tables can be attached as read-only seeds: their rows are part of the tables, and new
-batches are added beside them.
+Existing tables can be attached. They stay as they are: ``init_tables`` stores their rows once as a batch of their
+own, laid out by day like any other, so that no later load has to read an attached table again.
 """
 
 from __future__ import annotations
@@ -78,21 +78,17 @@ class TrackStore:
     def init_tables(self) -> DataFrame:
         """Makes both tables exist with their fixed schemas; existing rows are kept; safe to repeat.
 
-        With a seed curated table, its latest reading per vessel is computed once and kept beside
-        the batches. Returns one row per table with its row count afterwards.
+        Attached tables are taken over at the first call. Returns one row per table with its row count afterwards.
         """
         fs, p, _ = _fs(self.spark, self.root)
         if not fs.exists(p):
             fs.mkdirs(p)
             for outcome in ("curated", "rejected"):
                 self.spark.createDataFrame([], BATCH_SCHEMA).write.parquet(f"{self.root}/batch={CREATED}/outcome={outcome}/{_NO_DAY}")
-        seed_lookback = f"{self.root}/batch={SEED_LOOKBACK}"
-        if self.seed_curated and not self._exists(seed_lookback):
-            staging = f"{self.root}/_staging/{SEED_LOOKBACK}-{uuid.uuid4().hex[:8]}"
-            seed = _to_batch_layout(read_curated(self.spark, self.seed_curated), "elt_published_at")
-            _latest_batch_rows(seed).write.parquet(f"{staging}/outcome=lookback/{_NO_DAY}")
-            if not fs.rename(jvm_path(self.spark, staging), jvm_path(self.spark, seed_lookback)) and not self._exists(seed_lookback):
-                raise RuntimeError("could not store the seed lookback")
+        curated, rejects = self._attached()
+        if curated is not None or rejects is not None:
+            none = self.spark.createDataFrame
+            self.publish(none([], CURATED_SCHEMA) if curated is None else curated, none([], REJECTS_SCHEMA) if rejects is None else rejects, ATTACHED)
         curated_rows = self.curated().groupBy().count().select(F.lit("curated_positions").alias("table_name"), F.col("count").alias("row_count"))
         reject_rows = self.rejects().groupBy().count().select(F.lit("position_rejects").alias("table_name"), F.col("count").alias("row_count"))
         return curated_rows.unionByName(reject_rows)
@@ -102,6 +98,13 @@ class TrackStore:
             return self.spark.createDataFrame([], _READ_SCHEMA)
         return self.spark.read.schema(_READ_SCHEMA).parquet(self.root)
 
+    def _attached(self) -> tuple[DataFrame | None, DataFrame | None]:
+        """The attached curated table and reject log as far as they are not stored as a batch yet."""
+        if not (self.seed_curated or self.seed_rejects) or self.has_batch(ATTACHED):
+            return None, None
+        curated = read_curated(self.spark, self.seed_curated) if self.seed_curated else None
+        return curated, read_rejects(self.spark, self.seed_rejects) if self.seed_rejects else None
+
     # -- tables -----------------------------------------------------------------------------------
     def days(self) -> list[dt.date]:
         """Days for which published batches hold curated rows, from the folder names."""
@@ -110,11 +113,10 @@ class TrackStore:
         return sorted(dt.date.fromisoformat(n.removeprefix("day=")) for n in names)
 
     def curated(self, batch_id: str | None = None, days: list[dt.date] | None = None, with_day: bool = False) -> DataFrame:
-        """The curated table: seed rows plus every published batch's accepted rows.
+        """The curated table: every published batch's accepted rows, those of an attached table included.
 
-        With ``batch_id`` only the rows that batch inserted. With ``days`` only those days of the published
-        batches are read; a seed table, which is not laid out by day, is not narrowed. ``with_day``
-        adds the column ``day``.
+        With ``batch_id`` only the rows that batch inserted. With ``days`` only those days are read.
+        ``with_day`` adds the column ``day``.
         """
         batches = self._batches()
         if days is not None:
@@ -126,12 +128,13 @@ class TrackStore:
             .filter(F.col("outcome") == "curated")
             .select(*[F.col("loaded_at" if f.name == "elt_published_at" else f.name).alias(f.name) for f in CURATED_SCHEMA.fields])
         )
-        if self.seed_curated and batch_id is None:
-            rows = read_curated(self.spark, self.seed_curated).unionByName(rows)
+        attached, _ = self._attached()
+        if attached is not None and batch_id is None:
+            rows = attached.unionByName(rows)
         return rows.withColumn("day", F.to_date("time_ts")) if with_day else rows
 
     def rejects(self, batch_id: str | None = None) -> DataFrame:
-        """The reject log: seed rows plus every published batch's rejected rows.
+        """The reject log: every published batch's rejected rows, those of an attached log included.
 
         With ``batch_id`` only the rows that batch appended.
         """
@@ -143,8 +146,9 @@ class TrackStore:
             .filter(F.col("outcome") == "rejected")
             .select(*[F.col("loaded_at" if f.name == "elt_rejected_at" else f.name).alias(f.name) for f in REJECTS_SCHEMA.fields])
         )
-        if self.seed_rejects and batch_id is None:
-            rows = read_rejects(self.spark, self.seed_rejects).unionByName(rows)
+        _, attached = self._attached()
+        if attached is not None and batch_id is None:
+            rows = attached.unionByName(rows)
         return rows
 
     def is_empty(self) -> bool:
@@ -159,8 +163,8 @@ class TrackStore:
     def lookback(self) -> DataFrame:
         """Latest published reading per vessel: ship_name, time (epoch seconds), lat, lon, sog, cog.
 
-        Read from the per-batch latest rows (and the seed's, kept by ``init_tables``), one row per
-        vessel and batch, instead of a scan of the whole curated table.
+        Read from the per-batch latest rows, one row per vessel and batch, instead of a scan of the
+        whole curated table.
         """
         from wakeline.operators.incremental import latest_per_key
 
@@ -174,9 +178,8 @@ class TrackStore:
 
     def _latest_rows(self) -> DataFrame:
         rows = self._batches().filter(F.col("outcome") == "lookback").select("ship_name", "time_ts", "lat", "lon", "sog", "cog")
-        if self.seed_curated and not self._exists(f"{self.root}/batch={SEED_LOOKBACK}"):
-            rows = rows.unionByName(read_curated(self.spark, self.seed_curated).select("ship_name", "time_ts", "lat", "lon", "sog", "cog"))
-        return rows
+        attached, _ = self._attached()
+        return rows if attached is None else rows.unionByName(attached.select(rows.columns))
 
     # -- run log ----------------------------------------------------------------------------------
     def log_run(self, source: str, stages: dict[str, int]) -> None:
@@ -221,14 +224,10 @@ class TrackStore:
         return {"inserted_rows": counts.get("curated", 0), "rejected_rows": counts.get("rejected", 0), "skipped": 0}
 
 
-SEED_LOOKBACK = "seed-lookback"
+ATTACHED = "attached"
 CREATED = "created"
 
 
-def jvm_path(spark: SparkSession, path: str):
-    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-
-
 def _to_batch_layout(rows: DataFrame, loaded_at: str) -> DataFrame:
     """Rows of either table in the shared batch layout; ``loaded_at`` names the table's load time."""
     return rows.select(
