@@ -146,6 +146,28 @@ def tag_reasons(df: DataFrame, codes: tuple[str, ...] = REASON_CODES) -> DataFra
     return df.select("*", rejected.alias("rejected"), F.when(rejected, reason_list(flags, tuple(present))).alias("dq_reason"))
 
 
+def flag_readings(
+    delta: DataFrame, policy: QualityPolicy = DEFAULT_POLICY, bucket_seconds: float | None = DEFAULT_BUCKET_SECONDS, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Deduplicated raw readings with a ``_flag_<code>`` column for every rule; speeds and courses as they were sent.
+
+    ``sog_diff`` is the jump from the previous reading's speed where the jump rule applies, else NULL.
+    """
+    d = delta.select(
+        strip_name("ship_name").alias("ship_name"),
+        F.col("ship_name").alias("raw_name"),
+        *[missing_as_null(F.col(c).cast("double")).alias(c) for c in FEED_COLUMNS[1:]],
+        *carry,
+    )
+    d = sequence_deltas(d, bucket_seconds=resolve_bucket_seconds(delta, "ship_name", "time", bucket_seconds))
+    d = d.withColumn("sog_diff", F.when(_named() & F.col("prev_time").isNotNull(), F.col("sog_diff")))
+    # Row rules and sequence rules are added in one projection.
+    f = row_flags(policy)
+    f["time_not_increasing"] = _named() & F.col("time").isNotNull() & F.col("prev_time").isNotNull() & (F.col("time_diff_sec") <= 0)
+    f["sog_extreme_diff"] = F.col("sog_diff") > policy.max_sog_diff
+    return _add_flags(d, {c: f[c] for c in REASON_CODES})
+
+
 def apply_quality(
     delta: DataFrame,
     policy: QualityPolicy = DEFAULT_POLICY,
@@ -165,21 +187,8 @@ def apply_quality(
     the speeds differ by more than ``policy.max_sog_diff``. The predecessor may itself be rejected. Speeds are
     compared before nulling, so the window runs before bad measures are nulled.
     """
-    d = delta.select(
-        strip_name("ship_name").alias("ship_name"),
-        F.col("ship_name").alias("raw_name"),
-        *[missing_as_null(F.col(c).cast("double")).alias(c) for c in FEED_COLUMNS[1:]],
-        *carry,
-    )
-    d = sequence_deltas(d, bucket_seconds=resolve_bucket_seconds(delta, "ship_name", "time", bucket_seconds))
-    # Row rules and sequence rules are added in one projection.
-    f = row_flags(policy)
-    named = _named()
-    f["time_not_increasing"] = named & F.col("time").isNotNull() & F.col("prev_time").isNotNull() & (F.col("time_diff_sec") <= 0)
-    f["sog_extreme_diff"] = named & F.col("prev_time").isNotNull() & F.col("sog_diff").isNotNull() & (F.col("sog_diff") > policy.max_sog_diff)
-    d = _add_flags(d, {c: f[c] for c in REASON_CODES})
     sog, cog = nulled_measures(policy)
-    d = tag_reasons(d.withColumns({"sog": sog, "cog": cog}))
+    d = tag_reasons(flag_readings(delta, policy, bucket_seconds, carry).withColumns({"sog": sog, "cog": cog}))
     return d.select("ship_name", "time", "lat", "lon", "sog", "cog", "dq_reason", "rejected", *carry)
 
 
