@@ -116,3 +116,17 @@ def with_previous(
             for i, v in enumerate(values)
         ],
     )
+
+
+def running_max(df: DataFrame, key: str, order: str, bucket: str, value: Column, name: str) -> DataFrame:
+    """Adds ``name``: the greatest ``value`` among a row and all earlier ones of its track (NULLs are passed over).
+
+    ``bucket`` is a column as in ``with_previous``. The window runs within a bucket; earlier buckets hand on one
+    number each. Keys must not be NULL.
+    """
+    d = df.withColumn("_run_value", value)
+    so_far = Window.partitionBy(key, bucket).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = d.groupBy(key, bucket).agg(F.max("_run_value").alias("_run_last")).select(key, bucket, F.max("_run_last").over(earlier).alias("_run_earlier"))
+    d = d.withColumn("_run_own", F.max("_run_value").over(so_far)).join(handed_on, [key, bucket])
+    return d.select(*df.columns, F.coalesce("_run_own", "_run_earlier").alias(name))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import EARTH_RADIUS_NM, epoch_micros_of_timestamp, haversine_nm, truncate_timestamp, turn_degrees
-from wakeline.functions.tracks import DEFAULT_BUCKET_SECONDS, resolve_bucket_seconds, timestamp_bucket, with_previous
+from wakeline.functions.tracks import DEFAULT_BUCKET_SECONDS, resolve_bucket_seconds, running_max, timestamp_bucket, with_previous
 from wakeline.session import discard, materialize
 
 
@@ -95,20 +95,15 @@ def with_run_start(curated: DataFrame, max_gap_seconds: float, bucket_seconds: f
     """Adds ``run_start``, the first time of each reading's run: a stretch of track without a gap over ``max_gap_seconds``.
 
     Also adds the time bucket (``_bucket``) and ``prev_<value>`` of the reading before, NULL on the first of a run.
-    A run may go on over many buckets; what a bucket hands to later ones is a table with one row per bucket.
     """
     d = _with_prev_ts(curated, ["time_ts", *values], bucket_seconds)
     starts = F.col("prev_time_ts").isNull() | (_seconds_between(F.col("prev_time_ts"), F.col("time_ts")) > max_gap_seconds)
     d = d.withColumns({"_bucket": timestamp_bucket("time_ts", bucket_seconds), "_start": F.when(starts, F.col("time_ts"))})
-    so_far = Window.partitionBy("ship_name", "_bucket").orderBy("time_ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = Window.partitionBy("ship_name").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    begun = d.groupBy("ship_name", "_bucket").agg(F.max("_start").alias("_begun"))
-    begun = begun.select("ship_name", "_bucket", F.max("_begun").over(earlier).alias("_begun"))
-    d = d.withColumn("_own", F.max("_start").over(so_far)).join(begun, ["ship_name", "_bucket"])
+    d = running_max(d, "ship_name", "time_ts", "_bucket", F.col("_start"), "run_start")
     return d.select(
         *curated.columns,
         "_bucket",
-        F.coalesce("_own", "_begun").alias("run_start"),
+        "run_start",
         *[F.when(F.col("_start").isNull(), F.col(f"prev_{v}")).alias(f"prev_{v}") for v in ("time_ts", *values)],
     )
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import epoch_micros, micros_to_timestamp, missing_as_null, strip_name
 from wakeline.operators.incremental import dedup_most_complete, new_rows, skip_logged_rejects
-from wakeline.operators.quality import apply_quality, row_rejects
-from wakeline.policy import DEFAULT_POLICY, QualityPolicy
+from wakeline.operators.quality import FLAG, apply_quality, flag_readings, row_rejects
+from wakeline.policy import DEFAULT_POLICY, MEASURE_CODES, REASON_CODES, QualityPolicy
 from wakeline.schemas import FEED_COLUMNS, MEASURES
 from wakeline.session import materialize
 
@@ -196,3 +199,43 @@ def reading_outcomes(feed: DataFrame, curated: DataFrame, rejects: DataFrame, po
         F.when(F.col("_copy") == 1, names[F.col("_at.stage")]).otherwise("duplicate").alias("outcome"),
         F.when(F.col("_copy") == 1, F.col("_at.dq_reason")).alias("dq_reason"),
     )
+
+
+def threshold_impact(delta: DataFrame, thresholds: Sequence[tuple[float, float]]) -> DataFrame:
+    """What a first load of deduplicated readings would do under other speed thresholds.
+
+    One row per pair (greatest speed, greatest speed jump) with the counts of a run summary, the rejects that jump
+    too far (``jump_rejects``) and the clean rows whose speed would be nulled (``nulled_speeds``). All pairs are
+    counted in one pass: the checks that do not depend on them run once. A pair listed twice gives one row.
+    """
+    thresholds = sorted({(float(most), float(jump)) for most, jump in thresholds})
+    jumps = sorted({jump for _, jump in thresholds})
+    d = flag_readings(delta)
+    others = reduce(Column.__or__, [F.col(FLAG + c) for c in REASON_CODES if c not in (*MEASURE_CODES, "sog_extreme_diff")])
+    too_far = {jump: F.coalesce(F.col("sog_diff") > jump, F.lit(False)) for jump in jumps}
+    clean = {jump: ~(others | too_far[jump]) for jump in jumps}
+    nulled = lambda most, jump: clean[jump] & F.coalesce(~F.col("sog").between(0.0, most), F.lit(False))
+    # Readings less than a microsecond apart are published once, so rows are counted per published key first.
+    keyed = d.groupBy("ship_name", epoch_micros("time").alias("us")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(clean[j]).alias(f"clean_{i}") for i, j in enumerate(jumps)],
+        *[F.count_if(too_far[j]).alias(f"far_{i}") for i, j in enumerate(jumps)],
+        *[F.count_if(nulled(*t)).alias(f"nulled_{i}") for i, t in enumerate(thresholds)],
+    )
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    rows = []
+    for i, (most, jump) in enumerate(thresholds):
+        j = jumps.index(jump)
+        rows.append(
+            F.struct(
+                F.lit(most).alias("sog_max"),
+                F.lit(jump).alias("max_sog_diff"),
+                total("rows").alias("delta_rows"),
+                total(f"clean_{j}").alias("clean_rows"),
+                (total("rows") - total(f"clean_{j}")).alias("rejected_rows"),
+                F.count_if(F.col(f"clean_{j}") > 0).alias("published_rows"),
+                total(f"far_{j}").alias("jump_rejects"),
+                total(f"nulled_{i}").alias("nulled_speeds"),
+            )
+        )
+    return keyed.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

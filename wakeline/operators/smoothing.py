@@ -8,6 +8,8 @@ directions, and then every bucket is smoothed as exactly as if the whole run had
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -151,32 +153,42 @@ def smooth_tracks(
     )
     placed = rows.join(chunks, KEYS)
 
-    def stretch(track: pd.DataFrame) -> tuple[pd.DataFrame, Stretch]:
-        track = track.sort_values(["time_ts", "lat", "lon"])
-        seconds = (track["time_ts"] - pd.Timestamp(track["run_start"].iloc[0])).dt.total_seconds().to_numpy()
-        turns = track["_earlier"] + track["_turns"].cumsum()
-        return track, Stretch(seconds, np.column_stack((track["lat"], track["lon"] + 360 * turns)), noise**2, drift)
-
-    def tell(track: pd.DataFrame) -> pd.DataFrame:
-        track, s = stretch(track)
-        told = np.concatenate([s.seconds[[0, -1]], *(m.ravel() for m in (s.known, s.pull, s.mean, s.turn, s.spread))])
-        return track[KEYS].head(1).assign(told=[told.tolist()])
+    def stretches(tracks: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, Stretch]]:
+        """The runs of a vessel in one bucket, each with its filtered readings."""
+        tracks = tracks.sort_values(["run_start", "time_ts", "lat", "lon"])
+        starts = np.flatnonzero(tracks["run_start"] != tracks["run_start"].shift())
+        seconds = (tracks["time_ts"] - tracks["run_start"]).dt.total_seconds().to_numpy()
+        seen, turns = tracks[["lat", "lon"]].to_numpy(copy=True), tracks["_turns"].to_numpy()
+        for first, last in zip(starts, np.append(starts[1:], len(tracks))):
+            own = slice(first, last)
+            seen[own, 1] += 360 * (tracks["_earlier"].iat[first] + turns[own].cumsum())
+            yield tracks.iloc[own], Stretch(seconds[own], seen[own], noise**2, drift)
+
+    def tell(tracks: pd.DataFrame) -> pd.DataFrame:
+        told = [(*track[KEYS].iloc[0], [*s.seconds[[0, -1]], *np.ravel((s.known, s.pull, s.mean, s.turn, s.spread))]) for track, s in stretches(tracks)]
+        return pd.DataFrame(told, columns=[*KEYS, "told"])
 
     def link(run: pd.DataFrame) -> pd.DataFrame:
         run = run.sort_values("_bucket")
         before, after = pass_along([_Told(np.array(t)) for t in run["told"]], drift)
         return run[KEYS].assign(heard=[np.concatenate([m.ravel() for m in (*b, *a)]).tolist() for b, a in zip(before, after)])
 
-    def smooth(track: pd.DataFrame, heard: pd.DataFrame) -> pd.DataFrame:
-        track, s = stretch(track)
-        around = np.array(heard["heard"].iloc[0]).reshape(4, 2, 2) if len(heard) else np.zeros((4, 2, 2))
-        found = s.smoothed((around[0], around[1]), (around[2], around[3]))
-        return track[["ship_name", "time_ts", "lat", "lon"]].assign(smooth_lat=found[:, 0], smooth_lon=(found[:, 1] + 180) % 360 - 180)
+    def smooth(tracks: pd.DataFrame, heard: pd.DataFrame) -> pd.DataFrame:
+        known = {start: np.array(h).reshape(4, 2, 2) for start, h in zip(heard["run_start"], heard["heard"])}
+        alone, parts, found = np.zeros((4, 2, 2)), [], []
+        for track, s in stretches(tracks):
+            around = known.get(track["run_start"].iat[0], alone)
+            parts.append(track)
+            found.append(s.smoothed((around[0], around[1]), (around[2], around[3])))
+        found = np.vstack(found)
+        rows = pd.concat(parts)[["ship_name", "time_ts", "lat", "lon"]]
+        return rows.assign(smooth_lat=found[:, 0], smooth_lon=(found[:, 1] + 180) % 360 - 180)
 
     key_types = "ship_name string, run_start timestamp_ntz, _bucket long"
-    told = placed.filter("_shared").groupBy(*KEYS).applyInPandas(tell, f"{key_types}, told array<double>")
+    bucket = ["ship_name", "_bucket"]
+    told = placed.filter("_shared").groupBy(*bucket).applyInPandas(tell, f"{key_types}, told array<double>")
     heard = materialize(told.groupBy("ship_name", "run_start").applyInPandas(link, f"{key_types}, heard array<double>"), "runs")
-    out = placed.groupBy(*KEYS).cogroup(heard.groupBy(*KEYS)).applyInPandas(
+    out = placed.groupBy(*bucket).cogroup(heard.groupBy(*bucket)).applyInPandas(
         smooth, "ship_name string, time_ts timestamp_ntz, lat double, lon double, smooth_lat double, smooth_lon double"
     )
     result = materialize(out, "smoothed")

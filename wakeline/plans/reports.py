@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.operators import activity, audits, incremental, profile, quality
+from wakeline.operators import activity, audits, incremental, names, places, profile, quality, smoothing, trends
 from wakeline.functions.tracks import auto_bucket_seconds
 from wakeline.operators.motion import enrich_tracks as enrich
 from wakeline.plans import loads
 from wakeline.plans.tables import Tables
 from wakeline.schemas import FEED_COLUMNS, MEASURES
+from wakeline.session import materialize
 from wakeline.sources.feed import sample_rows as sample
 
 CURATED_SUMMARY_COLUMNS = ("lat", "lon", "sog", "cog", "rot", "acceleration", "distance_traveled", "time_ts", "elt_published_at")
@@ -304,6 +305,42 @@ def vessel_feed_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return profile.compare_feeds(feeds, vessels=profile.busiest_keys(t.positions(), 2))
 
 
+def threshold_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What a first load would reject, null and publish with greatest speeds of 60 and 100 knots and jumps of 20, 40 and 60."""
+    delta = incremental.dedup_most_complete(_t(spark, folder).positions())
+    return audits.threshold_impact(delta, [(most, jump) for most in (60, 100) for jump in (20, 40, 60)])
+
+
+def rolling_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles of every vessel's raw measures over the last seven days, from stored daily sketches."""
+    return trends.rolling_quartiles(materialize(trends.daily_sketches(_t(spark, folder).positions()), "daily-sketches"))
+
+
+def smoothed_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated positions without most of their noise."""
+    return smoothing.smooth_tracks(_t(spark, folder).curated())
+
+
+def speed_habit_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which the usual speed of a vessel in the raw feed changed for good."""
+    return trends.speed_habit_changes(loads.full_load(spark, folder))
+
+
+def adaptive_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic density of the curated tracks on cells that adapt to it."""
+    return places.adaptive_density(_t(spark, folder).curated())
+
+
+def frequent_itineraries(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequences of stopping places that several vessels of the raw feed share."""
+    return places.frequent_itineraries(loads.full_load(spark, folder))
+
+
+def misspelt_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Vessel names of the raw feed that are probably misspellings of another."""
+    return names.misspelt_names(loads.full_load(spark, folder))
+
+
 # -- learned models ----------------------------------------------------------------------------------
 def route_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Route cluster of every curated reading (k-means on position and heading)."""

@@ -61,11 +61,15 @@ def redo_last_load(spark: SparkSession, folder: str) -> DataFrame:
     return store.curated()
 
 
+def with_fresh_motion(curated: DataFrame) -> DataFrame:
+    """Curated rows whose turn, speed change and distance are measured anew from the row before."""
+    fresh = {"rot": "rot_re", "acceleration": "acceleration_re", "distance_traveled": "distance_re"}
+    return recompute_motion(curated).select(*[F.col(fresh.get(c, c)).alias(c) for c in CURATED_COLUMNS])
+
+
 def recompute_curated(spark: SparkSession, folder: str) -> DataFrame:
     """The curated table with turn, speed change and distance measured from each reading's true predecessor."""
-    fresh = {"rot": "rot_re", "acceleration": "acceleration_re", "distance_traveled": "distance_re"}
-    rows = recompute_motion(Tables(spark, folder).curated())
-    return new_store(rows.select(*[F.col(fresh.get(c, c)).alias(c) for c in CURATED_COLUMNS])).curated()
+    return new_store(with_fresh_motion(Tables(spark, folder).curated())).curated()
 
 
 def rebuild_check(spark: SparkSession, folder: str) -> DataFrame:
