@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from wakeline.operators import activity, models, profile
+from wakeline.operators import activity, models, profile, routes
 from wakeline.functions.tracks import time_bucket, with_previous
 
 CURATED = "ship_name string, time_ts timestamp_ntz, lat double, lon double, sog double, cog double, rot double, acceleration double, distance_traveled double, elt_published_at timestamp_ntz"
@@ -137,9 +137,28 @@ def test_forecast_beats_holding_position(spark, curated_small):
 
 
 def test_route_clusters_cover_every_position(spark, curated_small):
-    clusters = models.route_clusters(curated_small, k=4)
+    clusters = routes.route_clusters(curated_small)
     assert clusters.count() == curated_small.filter("lat IS NOT NULL AND lon IS NOT NULL").count()
-    assert {r[0] for r in clusters.select("route_cluster").distinct().collect()} <= {0, 1, 2, 3}
+    assert routes.route_clusters(curated_small.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("bucket_seconds", [86_400.0, 7_000.0])
+def test_planted_routes_are_told_apart(spark, bucket_seconds):
+    """Two routes between the same ports and the way back on one of them; each sailed by several ships, at other speeds."""
+    rng = random.Random(6)
+    ways = {"north": [(10, 179), (11, -180), (10, -179)], "south": [(10, 179), (9, -180), (10, -179)], "back": [(10, -179), (11, 180), (10, 179)]}
+    tracks = {}
+    for way, ((a, b), (c, d), (e, f)) in ways.items():
+        for ship in range(4):
+            n = rng.randint(20, 60)
+            line = [(a + (c - a) * s, b + ((d - b + 180) % 360 - 180) * s) for s in (i / n for i in range(n))]
+            line += [(c + (e - c) * s, d + ((f - d + 180) % 360 - 180) * s) for s in (i / n for i in range(n + 1))]
+            noisy = [(i * 600, y + rng.gauss(0, 0.01), (x + rng.gauss(0, 0.01) + 180) % 360 - 180, 12.0, 90.0) for i, (y, x) in enumerate(line)]
+            tracks[f"{way} {ship}"] = [*noisy, (len(line) * 600 + 60, float(e), float(f), 0.0, 0.0)]
+    got = routes.route_clusters(spark.createDataFrame(curated_rows(tracks), CURATED), bucket_seconds=bucket_seconds).collect()
+    found = {way: {r["route_cluster"] for r in got if r["ship_name"].startswith(way) and r["cog"] == 90.0} for way in ways}
+    assert all(len(f) == 1 and None not in f for f in found.values()) and len(set.union(*found.values())) == 3
+    assert {r["route_cluster"] for r in got if r["cog"] == 0.0} == {None}
 
 
 def test_an_outlier_scores_above_normal_readings(spark):

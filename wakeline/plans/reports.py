@@ -343,10 +343,10 @@ def misspelt_names(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- learned models ----------------------------------------------------------------------------------
 def route_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Route cluster of every curated reading (k-means on position and heading)."""
-    from wakeline.operators import models
+    """Curated readings with the common route that their passage follows."""
+    from wakeline.operators import routes
 
-    return models.route_clusters(_t(spark, folder).curated())
+    return routes.route_clusters(_t(spark, folder).curated())
 
 
 def stop_area_clusters(spark: SparkSession, folder: str) -> DataFrame:
