@@ -96,10 +96,11 @@ def route_clusters(
     under_way = materialize(with_run_start(placed.filter(moving), max_stop_seconds, width, ("lat", "lon")), "passages")
     paths = materialize(simplified_passages(under_way, min_nm).withColumn("path", array_to_vector("path")), "paths")
     columns = ["ship_name", "time_ts", "lat", "lon", "cog"]
-    if paths.isEmpty():
-        routes = paths.select(*PASSAGE, F.lit(None).cast("int").alias("route_cluster"))
+    different = paths.select("path").distinct().count()
+    if different < 2:
+        routes = paths.select(*PASSAGE, F.lit(0).alias("route_cluster"))
     else:
-        model = KMeans(featuresCol="path", predictionCol="centre", k=max(centres, 2), seed=seed, maxIter=UNTIL_CONVERGED).fit(paths)
+        model = KMeans(featuresCol="path", predictionCol="centre", k=min(centres, different), seed=seed, maxIter=UNTIL_CONVERGED).fit(paths)
         numbers = F.array(*map(F.lit, merged_centres(np.array(model.clusterCenters()), same_route_nm)))
         routes = model.transform(paths).select(*PASSAGE, F.element_at(numbers, F.col("centre") + 1).alias("route_cluster"))
     known = join_per_key(under_way.select(*columns, "run_start"), routes, PASSAGE, "left").select(*columns, "route_cluster")
