@@ -26,7 +26,7 @@ IBAN_LENGTHS = {
     "ES": 24, "FI": 18, "FR": 27, "GB": 22, "GR": 27, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IS": 26, "IT": 27, "LI": 21,
     "LT": 20, "LU": 20, "LV": 21, "MC": 27, "MT": 31, "NL": 18, "NO": 15, "PL": 28, "PT": 25, "RO": 24, "SA": 24, "SE": 24,
     "SI": 19, "SK": 24, "TR": 26,
-}
+}
 
 
 def luhn(digits: str) -> bool:
@@ -150,7 +150,7 @@ KINDS = (
         "birth_date", r"(?P<hit>[0-9](?<![0-9./-].)(?:[0-9]?[./-][0-9]{1,2}[./-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{2}))(?![0-9])", _whole, 0.2,
         "born|birth|birthday|dob|geboren|geburtsdatum|né|née|naissance|nacido|nacida|nacimiento",
     ),
-)
+)
 CERTAIN = tuple(k.name for k in KINDS if k.certain)
 
 
