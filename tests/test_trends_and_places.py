@@ -86,7 +86,7 @@ def plain_cells(points, limit, box=(-90.0, 90.0, -180.0, 180.0), depth=0):
             [p for p in points if (p[1] >= lat) == up and (p[2] >= lon) == right], limit,
             (lat if up else south, north if up else lat, lon if right else west, east if right else lon), depth + 1,
         )
-    ]
+    ]
 
 
 def test_density_cells_adapt(spark):
@@ -188,7 +188,7 @@ def test_false_rejects_fit_the_last_published_speed(spark):
     rows = [
         reject("A", 6 * DAY, 50.0), reject("A", 7 * DAY, 51.0), reject("A", 8 * DAY, None, "sog_out_of_range;sog_extreme_diff"), reject("A", 5 * DAY, 9.0),
         reject("A", -DAY, 90.0), reject("B", 0, 90.0), reject("A", 9 * DAY, 9.0, "lat_missing;sog_extreme_diff"), reject("A", DAY, 9.0, "lat_missing"),
-    ]
+    ]
     rejects = spark.createDataFrame(rows, "ship_name string, raw_time double, lat double, lon double, sog double, cog double, dq_reason string")
     got = {(r["ship_name"], (r["time"] - start) / DAY) for r in corrections.false_rejects(rejects, published).collect()}
     assert got == {("A", 6), ("A", 8), ("A", -1), ("B", 0)}
