@@ -123,6 +123,27 @@ def test_top_inner_products_of_few_or_no_vectors(spark):
     assert topk_search.top_inner_products(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_postings_that_cannot_matter_are_not_read():
+    rng = np.random.default_rng(7)
+    rows = rng.integers(-9, 10, (500, 8))
+    rows[:, 5:] = rng.integers(-1, 2, (500, 3))  # light terms
+    shard, query = topk_search.Shard(np.arange(500), rows), np.array([9.0] * 5 + [1.0] * 3)
+
+    class Watched(np.ndarray):
+        whole: set = set()
+
+        def __getitem__(self, key):
+            if isinstance(key, (int, np.integer)):
+                self.whole.add(int(key))
+            return np.asarray(super().__getitem__(key))
+
+    shard.postings = shard.postings.view(Watched)
+    ids, scores = shard.search(query, 3, 4, shard.first_floor(query, 3, 4))
+    best = sorted((-int(query @ rows[v]), v) for v in range(500) if v != 4)[:3]
+    assert list(zip(-scores, ids)) == best and Watched.whole and not Watched.whole & {5, 6, 7}
+    assert len(shard.search(query, 3, 4, 10_000)[0]) == 0
+
+
 def test_urls_follow_the_longest_rule(spark):
     urls = {
         "https://News.Example.net/en/1?x": ("news.example.net", "/en/1", "example.net/en/", "allow"),

@@ -1,25 +1,28 @@
 """Exact top-k inner-product search with MaxScore over shards of an inverted index.
 
 Every dimension is a term; its postings are the components of the vectors. A query's terms are ordered
-by their greatest possible contribution. Terms that together cannot reach
-the k-th best score so far are non-essential: only the postings of the others are traversed, and the
-rest is looked up for vectors that can still compete.
+by their greatest possible contribution. Terms that together cannot reach the k-th best score so far are
+non-essential: their postings are not traversed, only looked up for vectors that can still compete. The
+k-th best score rises from shard to shard, and a shard whose terms are all non-essential is skipped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-#: Queries whose partial scores are held at once.
-QUERY_STEP = 128
+#: Most vectors that one task searches; small tables are dealt to as many tasks as the cluster can use.
+TASK_ROWS = 1 << 20
+#: Non-essential terms looked up between two checks of which vectors still compete.
+PROBE_TERMS = 4
 
 
 class Shard:
-    """Postings of some vectors, given as integer rows with ascending ids.
+    """Postings of some vectors, given as rows of whole numbers.
 
     Vectors are dense, so the two postings of a dimension, gains and losses, lie in one array. Scores are
     exact as long as they stay below 2^53.
@@ -29,73 +32,89 @@ class Shard:
         self.ids, self.postings = ids, np.ascontiguousarray(rows.T, np.float64)
         self.highest, self.lowest = self.postings.max(axis=1, initial=0), self.postings.min(axis=1, initial=0)
 
-    def search(self, queries: np.ndarray, k: int, own_ids: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each query ids and scores of the k best vectors but its own; ties go to the smaller id."""
-        queries = queries.astype(np.float64)
-        # The k-th best score among some vectors is a floor for the k-th best of all.
-        some = np.where(self.ids[: 8 * k] == own_ids[:, None], -np.inf, queries @ self.postings[:, : 8 * k])
-        floor = np.partition(some, -k, axis=1)[:, -k] if some.shape[1] >= k else np.full(len(queries), -np.inf)
-        bounds = np.maximum(queries * self.highest, queries * self.lowest)
-        order = np.argsort(bounds, axis=1)
-        light = np.take_along_axis(bounds, order, 1).cumsum(axis=1) < floor[:, None]
-        essential = np.ones(queries.shape, np.bool_)
-        np.put_along_axis(essential, order, ~light, 1)
-        partial = np.where(essential, queries, 0) @ self.postings
-        rest = np.where(essential, 0, bounds).sum(axis=1)
-        return [self._probe(*row, k) for row in zip(queries, partial, essential, bounds, rest, floor, own_ids)]
-
-    def _probe(self, query, partial, essential, bounds, rest, floor, own_id, k) -> tuple[np.ndarray, np.ndarray]:
-        """Looks up the non-essential dimensions, heaviest first, for vectors that still compete."""
-        alive = np.flatnonzero((partial + rest >= floor) & (self.ids != own_id))
-        scores, others = partial[alive], np.flatnonzero(~essential)
-        for block in np.array_split(others[np.argsort(-bounds[others])], 2):
-            scores = scores + query[block] @ self.postings[np.ix_(block, alive)]
-            rest -= bounds[block].sum()
-            keep = scores + rest >= floor
+    def first_floor(self, query: np.ndarray, k: int, own_id: int) -> float:
+        """The k-th best score among a few vectors, which the k-th best of all cannot fall below."""
+        some = (query @ self.postings[:, : 8 * k])[self.ids[: 8 * k] != own_id]
+        return np.partition(some, -k)[-k] if len(some) >= k else -np.inf
+
+    def search(self, query: np.ndarray, k: int, own_id: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the k best vectors but the query's own that reach ``floor``; ties go to the smaller id."""
+        bounds = np.maximum(query * self.highest, query * self.lowest)
+        order = np.argsort(bounds)
+        reach = bounds[order].cumsum()
+        light = int(np.searchsorted(reach, floor))  # so many terms together stay below the floor
+        if light == len(order) and floor > 0:
+            return self.ids[:0], np.zeros(0)
+        scores = np.zeros(len(self.ids))
+        for term in order[light:]:
+            scores += query[term] * self.postings[term]
+        alive = np.flatnonzero((scores + (reach[light - 1] if light else 0) >= floor) & (self.ids != own_id))
+        scores = scores[alive]
+        while light and len(alive):
+            terms = order[max(0, light - PROBE_TERMS) : light]
+            scores = scores + query[terms] @ self.postings[terms[:, None], alive]
+            light -= len(terms)
+            keep = scores + (reach[light - 1] if light else 0) >= floor
             alive, scores = alive[keep], scores[keep]
         best = np.lexsort((self.ids[alive], -scores))[:k]
-        return self.ids[alive[best]], scores[best].astype(np.int64)
+        return self.ids[alive[best]], scores[best]
+
+
+def _matrix(cells: list, width: int) -> np.ndarray:
+    out = np.zeros((len(cells), width), np.int64)
+    for i, row in enumerate(cells):
+        out[i, : len(row)] = row[:width]
+    return out
 
 
 def top_inner_products(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int = 8_192, query_rows: int = 8_192
+    vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int = 8_192, query_rows: int = 16_384
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): the k vectors with the greatest inner product for each query.
 
-    Both tables hold (vec_id long, cells array<long>); a query never finds its own vec_id. Ties go to
-    the smaller vec_id, fewer than k others give fewer rows, and missing trailing cells count as zero.
-    Vectors are dealt into shards of about ``shard_rows`` and queries into blocks of about
-    ``query_rows``; each task searches one shard for one block, and the k best of all shards are merged.
+    Both tables hold (vec_id long, cells array<long>) without NULLs; a query never finds its own vec_id.
+    Ties go to the smaller vec_id, fewer than k others give fewer rows, and missing trailing cells count
+    as zero, so an empty vector scores zero. Vectors are dealt to tasks once. Queries are broadcast in
+    blocks of about ``query_rows``; each task searches its vectors in shards of ``shard_rows``, and the k
+    best of all tasks are merged.
     """
-    shards = max(1, -(-vectors.count() // shard_rows))
+    spark = vectors.sparkSession
+    size = vectors.agg(F.count(F.lit(1)).alias("rows"), F.max(F.size("cells")).alias("width")).first()
+    width = size["width"] or 0
+    tasks = max(1, -(-size["rows"] // TASK_ROWS), min(-(-size["rows"] // shard_rows), 3 * spark.sparkContext.defaultParallelism))
+    dealt = vectors.select("vec_id", "cells").repartition(tasks)
+
+    def search(block: DataFrame) -> DataFrame:
+        asked = block.select("vec_id", "cells").collect()
+        ids = np.array([r["vec_id"] for r in asked], np.int64)
+        shared = spark.sparkContext.broadcast((ids, _matrix([r["cells"] for r in asked], width).astype(np.float64)))
+
+        def best_of_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            query_ids, rows = shared.value
+            best = [(np.zeros(0, np.int64), np.zeros(0))] * len(query_ids)
+            for b in batches:
+                for at in range(0, len(b), shard_rows):
+                    part = b[at : at + shard_rows]
+                    shard = Shard(part["vec_id"].to_numpy(), _matrix(part["cells"].tolist(), width))
+                    for i, (own_id, query) in enumerate(zip(query_ids, rows)):
+                        known, scores = best[i]
+                        floor = scores[-1] if len(scores) == k else shard.first_floor(query, k, own_id)
+                        found, more = shard.search(query, k, own_id, floor)
+                        if len(found):
+                            known, scores = np.append(known, found), np.append(scores, more)
+                            order = np.lexsort((known, -scores))[:k]
+                            best[i] = known[order], scores[order]
+            if len(query_ids):
+                found, scores = (np.concatenate(v) for v in zip(*best))
+                query_id = query_ids.repeat([len(b[0]) for b in best])
+                yield pd.DataFrame({"query_id": query_id, "vec_id": found, "score": scores.astype(np.int64)})
+
+        return dealt.mapInPandas(best_of_task, "query_id long, vec_id long, score long")
+
     blocks = max(1, -(-queries.count() // query_rows))
-    width = vectors.agg(F.max(F.size("cells"))).first()[0] or 0
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    dealt = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-    left = vectors.select("vec_id", "cells", dealt(shards).alias("shard")).withColumn("block", every(blocks))
-    right = queries.select("vec_id", "cells", dealt(blocks).alias("block")).withColumn("shard", every(shards))
-
-    def matrix(rows: pd.DataFrame) -> np.ndarray:
-        out = np.zeros((len(rows), width), np.int64)
-        for i, cells in enumerate(rows["cells"]):
-            out[i, : len(cells)] = cells[:width]
-        return out
-
-    def search(own: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(own) and len(asked):
-            own = own.sort_values("vec_id")
-            shard, query_ids, queries = Shard(own["vec_id"].to_numpy(), matrix(own)), asked["vec_id"].to_numpy(), matrix(asked)
-            for at in range(0, len(queries), QUERY_STEP):
-                part = slice(at, at + QUERY_STEP)
-                found += [(q, *hit) for q, hit in zip(query_ids[part], shard.search(queries[part], k, query_ids[part]))]
-        columns = {"query_id": np.repeat([f[0] for f in found], [len(f[1]) for f in found]).astype(np.int64)}
-        for i, name in ((1, "vec_id"), (2, "score")):
-            columns[name] = np.concatenate([np.zeros(0, np.int64), *[f[i] for f in found]])
-        return pd.DataFrame(columns)
-
-    best = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block")).applyInPandas(
-        search, "query_id long, vec_id long, score long"
-    )
+    number = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
+    best = search(queries.where(number == 0))
+    for n in range(1, blocks):
+        best = best.union(search(queries.where(number == n)))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
