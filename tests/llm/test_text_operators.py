@@ -138,7 +138,9 @@ def test_postings_that_cannot_matter_are_not_read():
             return np.asarray(super().__getitem__(key))
 
     shard.postings = shard.postings.view(Watched)
-    ids, scores = shard.search(query, 3, 4, shard.first_floor(query, 3, 4))
+    floor = shard.first_floors(query[None], 3, np.array([4]))[0]
+    Watched.whole.clear()
+    ids, scores = shard.search(query, 3, 4, floor)
     best = sorted((-int(query @ rows[v]), v) for v in range(500) if v != 4)[:3]
     assert list(zip(-scores, ids)) == best and Watched.whole and not Watched.whole & {5, 6, 7}
     assert len(shard.search(query, 3, 4, 10_000)[0]) == 0

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 TASK_ROWS = 1 << 20
 #: Non-essential terms looked up between two checks of which vectors still compete.
 PROBE_TERMS = 4
+#: Vectors and queries that are compared at once for a first floor.
+FLOOR_ROWS, FLOOR_QUERIES = 2_048, 256
 
 
 class Shard:
@@ -32,10 +34,16 @@ class Shard:
         self.ids, self.postings = ids, np.ascontiguousarray(rows.T, np.float64)
         self.highest, self.lowest = self.postings.max(axis=1, initial=0), self.postings.min(axis=1, initial=0)
 
-    def first_floor(self, query: np.ndarray, k: int, own_id: int) -> float:
-        """The k-th best score among a few vectors, which the k-th best of all cannot fall below."""
-        some = (query @ self.postings[:, : 8 * k])[self.ids[: 8 * k] != own_id]
-        return np.partition(some, -k)[-k] if len(some) >= k else -np.inf
+    def first_floors(self, queries: np.ndarray, k: int, own_ids: np.ndarray) -> np.ndarray:
+        """For each query the k-th best score among some vectors, which the k-th best of all cannot fall below."""
+        floors = np.full(len(queries), -np.inf)
+        some = slice(0, max(FLOOR_ROWS, 2 * k))
+        if len(self.ids[some]) >= k:
+            for at in range(0, len(queries), FLOOR_QUERIES):
+                part = slice(at, at + FLOOR_QUERIES)
+                scores = np.where(self.ids[some] == own_ids[part, None], -np.inf, queries[part] @ self.postings[:, some])
+                floors[part] = np.partition(scores, -k, axis=1)[:, -k]
+        return floors
 
     def search(self, query: np.ndarray, k: int, own_id: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best vectors but the query's own that reach ``floor``; ties go to the smaller id."""
@@ -92,18 +100,21 @@ def top_inner_products(
         def best_of_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             query_ids, rows = shared.value
             best = [(np.zeros(0, np.int64), np.zeros(0))] * len(query_ids)
+            floors = None
             for b in batches:
                 for at in range(0, len(b), shard_rows):
                     part = b[at : at + shard_rows]
                     shard = Shard(part["vec_id"].to_numpy(), _matrix(part["cells"].tolist(), width))
+                    floors = shard.first_floors(rows, k, query_ids) if floors is None else floors
                     for i, (own_id, query) in enumerate(zip(query_ids, rows)):
                         known, scores = best[i]
-                        floor = scores[-1] if len(scores) == k else shard.first_floor(query, k, own_id)
-                        found, more = shard.search(query, k, own_id, floor)
+                        found, more = shard.search(query, k, own_id, floors[i])
                         if len(found):
                             known, scores = np.append(known, found), np.append(scores, more)
                             order = np.lexsort((known, -scores))[:k]
                             best[i] = known[order], scores[order]
+                            if len(order) == k:
+                                floors[i] = max(floors[i], scores[order[-1]])
             if len(query_ids):
                 found, scores = (np.concatenate(v) for v in zip(*best))
                 query_id = query_ids.repeat([len(b[0]) for b in best])
