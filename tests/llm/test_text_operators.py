@@ -100,6 +100,15 @@ def test_merged_transforms_find_repeated_windows(shard_bytes, monkeypatch):
         assert flags.tolist() == [times[p[i : i + 200]] > 1 for i in range(len(p) - 199)]
 
 
+def test_merged_transforms_rest_on_the_order_within_shards(monkeypatch):
+    rng = random.Random(4)
+    base = bytes(rng.choices(b"abcd", k=3_000))
+    pieces = [base[a : a + 700] for a in range(0, 2_300, 130)]
+    right = np.concatenate(repeats.repeated_windows(pieces, [1] * len(pieces)))
+    monkeypatch.setattr(repeats, "_suffix_order", lambda symbols, follow: np.random.default_rng(1).permutation(len(symbols)))
+    assert (np.concatenate(repeats.repeated_windows(pieces, [1] * len(pieces))) != right).any()
+
+
 def test_top_inner_products_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = rng.integers(-9, 10, (240, 12))

@@ -96,6 +96,22 @@ def _suffix_order(symbols: np.ndarray, follow: np.ndarray) -> np.ndarray:
         rank, step = _ranks(rank, second) + 1, np.where(step >= 0, step[step], -1)
 
 
+def _deal(keys: np.ndarray) -> np.ndarray:
+    """Order that brings equal non-negative keys below 2^48 together, smallest first, by counting 16 bits at a time."""
+    order = np.argsort((keys & 0xFFFF).astype(np.uint16), kind="stable")
+    for shift in (16, 32):
+        if len(keys) and int(keys.max()) >> shift:
+            order = order[np.argsort((keys[order] >> shift & 0xFFFF).astype(np.uint16), kind="stable")]
+    return order
+
+
+def _take_rows(rows: np.ndarray, source: np.ndarray) -> np.ndarray:
+    """The row at each place of an interleaving; ``rows`` holds the shards' rows one shard after the other."""
+    inter = np.empty_like(rows)
+    inter[_deal(source)] = rows
+    return inter
+
+
 def repeated_windows(pieces: list[bytes], copies: list[int]) -> list[np.ndarray]:
     """For each piece, which of its ``SPAN``-byte windows occur more than once; ``copies`` count pieces."""
     lengths = np.array([len(p) for p in pieces])
@@ -118,19 +134,24 @@ def repeated_windows(pieces: list[bytes], copies: list[int]) -> list[np.ndarray]
     before = np.where(longer >= 0, symbols[suffix - WORD], 0)
     ends = row[(left >= WORD) & (left < 2 * WORD)]
 
-    # Refinement: after n rounds the interleaving is in order of the first n symbols, and ``block`` numbers
-    # the intervals of suffixes that agree on them.
-    inter = np.flatnonzero(left[suffix] >= WORD)
-    block = np.zeros(len(inter), np.int64)
+    # Refinement: only ``source``, the shard that each place of the interleaving takes its next row from, is
+    # carried from round to round. After n rounds it merges the shards in order of the first n symbols, and
+    # ``block`` numbers the intervals of suffixes that agree on them.
+    rows = np.flatnonzero(left[suffix] >= WORD)
+    source, block = shard[suffix[rows]], np.zeros(len(rows), np.int64)
     for done in range(SPAN // WORD):
+        inter = _take_rows(rows, source)
         on = longer[inter] >= 0
-        target = np.concatenate((ends, longer[inter[on]]))
         symbol = np.concatenate((symbols[suffix[ends]], before[inter[on]]))
+        source = np.concatenate((shard[suffix[ends]], source[on]))
         # A suffix of one symbol equals longer ones in that symbol, not beyond it.
         block = np.concatenate((np.zeros(len(ends), np.int64), block[on] + (1 if done else 0)))
-        # The interleaving keeps its order within a symbol, and so does the number of the interval.
-        order, fresh = _sorted_pairs(symbol, block)
-        inter, block = target[order], fresh.cumsum()
+        # Suffixes are dealt by the symbol before them and keep their order within it.
+        order = _deal(symbol)
+        source, symbol, block = source[order], symbol[order], block[order]
+        fresh = (symbol[1:] != symbol[:-1]) | (block[1:] != block[:-1])
+        block = np.concatenate((np.zeros(min(1, len(order)), np.int64), fresh.cumsum()))
+    inter = _take_rows(rows, source)
     at = suffix[inter]
     windows = left[at] >= SPAN
     at, block = at[windows], block[windows]
