@@ -55,7 +55,7 @@ def window_runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
 
 
 def _sorted_pairs(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order of pairs of non-negative numbers below 2^31, and for each place in it whether a new pair begins."""
+    """Order of pairs of non-negative numbers that fit 64 bits together, and where in it a new pair begins."""
     places, width = len(high).bit_length(), int(low.max(initial=0)).bit_length()
     keys = high.astype(np.uint64) << np.uint64(width) | low.astype(np.uint64)
     if int(high.max(initial=0)).bit_length() + width + places <= 64:
@@ -77,12 +77,14 @@ def _ranks(high: np.ndarray, low: np.ndarray) -> np.ndarray:
 
 
 def _word_ranks(data: np.ndarray, n: int) -> np.ndarray:
-    """Rank of the ``WORD`` bytes from each of the first n positions, by way of 2, 4, 8, 16 and 32 bytes."""
-    wide, size = data[:-1].astype(np.int64) << 8 | data[1:], 2
-    while size * 2 <= WORD:
+    """Rank of the ``WORD`` bytes from each of the first n positions, by way of 5, 10 and 20 bytes."""
+    wide, size = np.zeros(len(data) - 4, np.int64), 5
+    for at in range(size):
+        wide = wide << 8 | data[at : len(data) - 4 + at]
+    wide = _ranks(wide, np.zeros(1, np.int64))
+    while size < WORD:
         wide, size = _ranks(wide[:-size], wide[size:]), size * 2
-        eight = wide if size == 8 else eight if size > 8 else None
-    return _ranks(wide[:n], eight[size : size + n])
+    return wide[:n]
 
 
 def _suffix_order(symbols: np.ndarray, follow: np.ndarray) -> np.ndarray:
@@ -97,62 +99,59 @@ def _suffix_order(symbols: np.ndarray, follow: np.ndarray) -> np.ndarray:
 
 
 def _deal(keys: np.ndarray) -> np.ndarray:
-    """Order that brings equal non-negative keys below 2^48 together, smallest first, by counting 16 bits at a time."""
-    order = np.argsort((keys & 0xFFFF).astype(np.uint16), kind="stable")
-    for shift in (16, 32):
-        if len(keys) and int(keys.max()) >> shift:
-            order = order[np.argsort((keys[order] >> shift & 0xFFFF).astype(np.uint16), kind="stable")]
+    """Order that brings equal non-negative keys together, smallest first, by counting up to 16 bits at a time."""
+    top = int(keys.max(initial=0))
+    order = np.argsort(keys.astype(np.uint8 if top < 256 else np.uint16), kind="stable")
+    for shift in range(16, top.bit_length(), 16):
+        digit = (keys >> shift).astype(np.uint8 if top >> shift < 256 else np.uint16)
+        order = order[np.argsort(digit[order], kind="stable")]
     return order
 
 
-def _take_rows(rows: np.ndarray, source: np.ndarray) -> np.ndarray:
-    """The row at each place of an interleaving; ``rows`` holds the shards' rows one shard after the other."""
-    inter = np.empty_like(rows)
-    inter[_deal(source)] = rows
-    return inter
+def _interleave(values: np.ndarray, source: np.ndarray) -> np.ndarray:
+    """Takes each next value from the shard named in ``source``; ``values`` lie one shard after the other."""
+    merged = np.empty_like(values)
+    merged[_deal(source)] = values
+    return merged
 
 
 def repeated_windows(pieces: list[bytes], copies: list[int]) -> list[np.ndarray]:
     """For each piece, which of its ``SPAN``-byte windows occur more than once; ``copies`` count pieces."""
     lengths = np.array([len(p) for p in pieces])
     starts = np.concatenate(([0], np.cumsum(lengths)[:-1]))
-    symbols = _word_ranks(np.frombuffer(b"".join(pieces) + bytes(WORD + 8), np.uint8), int(lengths.sum()))
-    piece = np.repeat(np.arange(len(pieces)), lengths)
-    place = np.arange(len(piece)) - starts[piece]
-    left = lengths[piece] - place
-
-    # One transform per shard: suffixes in order, the symbol before each, and where the longer suffix stands.
-    shard = np.cumsum(lengths)[piece] // SHARD_BYTES
-    suffix = np.empty(len(piece), np.int64)
+    symbols = _word_ranks(np.frombuffer(b"".join(pieces) + bytes(WORD), np.uint8), int(lengths.sum())).astype(np.int32)
+    piece = np.repeat(np.arange(len(pieces), dtype=np.int32), lengths)
+    place = np.arange(len(piece), dtype=np.int32) - np.repeat(starts.astype(np.int32), lengths)
+    left = np.repeat(lengths.astype(np.int32), lengths) - place
+
+    # One transform per shard: its suffixes in order, and the symbol before each (-1: none).
+    shard = np.repeat((np.cumsum(lengths) // SHARD_BYTES).astype(np.int32), lengths)
+    suffix = np.empty(len(piece), np.int32)
     for first, last in zip(edges := np.flatnonzero(np.diff(shard, prepend=-1)), np.append(edges[1:], len(piece))):
-        follow = np.arange(first, last) - first + WORD
-        follow = np.where(left[first:last] >= 2 * WORD, follow, -1)
+        follow = np.where(left[first:last] >= 2 * WORD, np.arange(WORD, last - first + WORD), -1)
         suffix[first:last] = first + _suffix_order(symbols[first:last], follow)
-    row = np.empty_like(suffix)
-    row[suffix] = np.arange(len(suffix))
-    longer = np.where(place[suffix] >= WORD, row[suffix - WORD], -1)
-    before = np.where(longer >= 0, symbols[suffix - WORD], 0)
-    ends = row[(left >= WORD) & (left < 2 * WORD)]
+    suffix = suffix[left[suffix] >= WORD]
+    before = np.where(place[suffix] >= WORD, symbols[suffix - WORD], -1)
+    last_words = np.flatnonzero((left >= WORD) & (left < 2 * WORD))
 
-    # Refinement: only ``source``, the shard that each place of the interleaving takes its next row from, is
+    # Refinement: only ``source``, the shard that each place of the interleaving takes its next suffix from, is
     # carried from round to round. After n rounds it merges the shards in order of the first n symbols, and
     # ``block`` numbers the intervals of suffixes that agree on them.
-    rows = np.flatnonzero(left[suffix] >= WORD)
-    source, block = shard[suffix[rows]], np.zeros(len(rows), np.int64)
+    source, block = shard[suffix], np.zeros(len(suffix), np.int32)
     for done in range(SPAN // WORD):
-        inter = _take_rows(rows, source)
-        on = longer[inter] >= 0
-        symbol = np.concatenate((symbols[suffix[ends]], before[inter[on]]))
-        source = np.concatenate((shard[suffix[ends]], source[on]))
+        symbol = _interleave(before, source)
+        on = symbol >= 0
+        symbol = np.concatenate((symbols[last_words], symbol[on]))
+        source = np.concatenate((shard[last_words], source[on]))
         # A suffix of one symbol equals longer ones in that symbol, not beyond it.
-        block = np.concatenate((np.zeros(len(ends), np.int64), block[on] + (1 if done else 0)))
+        block = np.concatenate((np.zeros(len(last_words), np.int32), block[on] + np.int32(done > 0)))
         # Suffixes are dealt by the symbol before them and keep their order within it.
         order = _deal(symbol)
         source, symbol, block = source[order], symbol[order], block[order]
-        fresh = (symbol[1:] != symbol[:-1]) | (block[1:] != block[:-1])
-        block = np.concatenate((np.zeros(min(1, len(order)), np.int64), fresh.cumsum()))
-    inter = _take_rows(rows, source)
-    at = suffix[inter]
+        fresh = np.ones(len(order), np.bool_)
+        fresh[1:] = (symbol[1:] != symbol[:-1]) | (block[1:] != block[:-1])
+        block = fresh.cumsum(dtype=np.int32)
+    at = _interleave(suffix, source)
     windows = left[at] >= SPAN
     at, block = at[windows], block[windows]
     times = np.bincount(block, weights=np.asarray(copies)[piece[at]]) if len(block) else np.zeros(0)
