@@ -69,7 +69,9 @@ def test_every_pair_within_the_radius_is_linked(spark):
         assert all(named[a] == named[b] for a, b in near)
 
 
-def test_repeats_equal_brute_force(spark):
+@pytest.mark.parametrize("crowd", [repeats.CROWD, 1])
+def test_repeats_equal_brute_force(spark, crowd, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     rng = random.Random(1)
     base = "".join(rng.choices("abcdef gé", k=900))
     texts = [base[:400] + "tail", "head" + base[150:], base[:150], "x" * 700, "x" * 230, None, "", "é" * 150, base[300:520] + "".join(rng.choices("xyz", k=300))]
@@ -109,6 +111,24 @@ def test_merged_transforms_rest_on_the_order_within_shards(monkeypatch):
     assert (np.concatenate(repeats.repeated_windows(pieces, [1] * len(pieces))) != right).any()
 
 
+def test_surroundings_of_a_common_notice_are_divided():
+    rng = random.Random(9)
+    notice = bytes(rng.choices(b"abcdef", k=120))
+    codes, groups = Counter(), defaultdict(Counter)
+    for _ in range(300):
+        page = bytes(rng.choices(b"uvwxyz", k=300)) + notice + bytes(rng.choices(b"uvwxyz", k=300))
+        for code, start, n, _again in zip(*repeats.window_runs(page)):
+            piece = page[start : start + n + 199]
+            codes[code] += 1
+            parts = repeats.divided(piece, code)
+            assert [piece[s : s + len(p)] for _, s, p in parts] == [p for *_, p in parts]
+            assert sum(len(p) - 199 for *_, p in parts) == n
+            for finer, _, _ in parts:
+                groups[code][finer] += 1
+    common = codes.most_common(1)[0]
+    assert common[1] > 150 and max(groups[common[0]].values()) < 5
+
+
 def test_top_inner_products_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = rng.integers(-9, 10, (240, 12))

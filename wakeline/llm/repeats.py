@@ -1,7 +1,8 @@
 """Removal of long byte strings that occur more than once, found with merged Burrows-Wheeler transforms.
 
 Equal strings of ``SPAN`` bytes have the same smallest gram hash, so text around a hash that occurs only
-once is left out, and the rest is dealt by that hash: equal strings always meet in one task. There the
+once is left out, and the rest is dealt by that hash: equal strings always meet in one task. Text around a
+very common gram is divided once more by what its neighbouring strings share. In each task the
 pieces are cut into shards, every shard gets a Burrows-Wheeler transform, and the transforms are merged by
 refining their interleaving symbol by symbol; suffixes are never sorted again across shards. Places that
 are still in one interval after ``SPAN`` bytes start the same string.
@@ -27,10 +28,24 @@ WORD = 40
 SHARD_BYTES = 1 << 19
 #: Text that one task merges; the number of tasks grows with the text.
 TASK_BYTES = 1 << 20
+#: Different pieces around one gram above which they are divided further.
+CROWD = 4_096
+#: Neighbouring windows that stay together then; the text they share tells where they go.
+BAND = 16
 #: Documents whose pieces are handed back at once.
 CUT_DOCS = 500
 
 
+def _gram_hashes(data: bytes) -> np.ndarray:
+    """Hash of the ``GRAM`` bytes from each position."""
+    h, size = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1), 1
+    while size < GRAM:
+        h = h[:-size] * np.uint64(0x9E3779B97F4A7C15) ^ h[size:] * np.uint64(0xC2B2AE3D27D4EB4F)
+        h ^= h >> np.uint64(29)
+        size *= 2
+    return h
+
+
 def window_runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(code, start, n, again) of each run of ``SPAN``-byte windows that share their smallest gram hash.
 
@@ -39,11 +54,7 @@ def window_runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     if len(data) < SPAN:
         none = np.zeros(0, np.int64)
         return none, none, none, none.astype(np.bool_)
-    h, size = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1), 1
-    while size < GRAM:
-        h = h[:-size] * np.uint64(0x9E3779B97F4A7C15) ^ h[size:] * np.uint64(0xC2B2AE3D27D4EB4F)
-        h ^= h >> np.uint64(29)
-        size *= 2
+    h = _gram_hashes(data)
     low, size, width = h, 1, SPAN - GRAM + 1
     while size * 2 <= width:
         low, size = np.minimum(low[:-size], low[size:]), size * 2
@@ -54,6 +65,26 @@ def window_runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return low[start].view(np.int64), start, np.diff(np.append(start, len(low))), again
 
 
+def divided(piece: bytes, code: int) -> list[tuple[int, int, bytes]]:
+    """(code, start, part): a piece whose windows all have the smallest gram hash ``code``, in finer groups.
+
+    The windows that hold their first such gram at nearly the same distance share most of their text, and
+    its hash is the new code. Equal windows have equal distances and equal text, so they still meet.
+    """
+    grams = np.flatnonzero(_gram_hashes(piece).view(np.int64) == code)
+    windows = np.arange(len(piece) - SPAN + 1)
+    gram = grams[np.searchsorted(grams, windows)]
+    band = (gram - windows) // BAND
+    starts = np.flatnonzero((np.diff(gram, prepend=-1) != 0) | (np.diff(band, prepend=-1) != 0))
+    parts = []
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(windows)]):
+        last = int(gram[start] - band[start] * BAND)  # where the last window of a whole band starts
+        shared = piece[last : last - BAND + 1 + SPAN]
+        finer = xxhash.xxh64_intdigest(shared, int(band[start]))
+        parts.append((finer - (finer >> 63 << 64), start, piece[start : end + SPAN - 1]))
+    return parts
+
+
 def _sorted_pairs(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order of pairs of non-negative numbers that fit 64 bits together, and where in it a new pair begins."""
     places, width = len(high).bit_length(), int(low.max(initial=0)).bit_length()
@@ -197,8 +228,26 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     pieces = texts.join(wanted, "doc_id").mapInPandas(cut, "doc_id long, code long, start int, piece binary, digest binary")
     pieces = materialize(pieces, "pieces")
-    distinct = pieces.groupBy("code", "digest").agg(F.first("piece").alias("piece"), F.count(F.lit(1)).alias("copies"))
-    size = pieces.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
+    # At most one code for every CROWD pieces, 8 bytes each.
+    crowded = pieces.select("code", "digest").distinct().groupBy("code").count().where(F.col("count") > CROWD).select("code")
+    kinds = lambda how: pieces.join(F.broadcast(crowded), "code", how).groupBy("code", "digest").agg(
+        F.first("piece").alias("piece"), F.count(F.lit(1)).alias("copies")
+    )
+
+    def divide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            rows = [
+                (whole, start, finer, xxhash.xxh3_128_digest(part), part, copies)
+                for code, whole, piece, copies in zip(b["code"], b["digest"], b["piece"], b["copies"])
+                for finer, start, part in divided(piece, code)
+            ]
+            yield pd.DataFrame(rows, columns=["whole", "shift", "code", "digest", "piece", "copies"])
+
+    schema = "whole binary, shift int, code long, digest binary, piece binary, copies long"
+    parts = materialize(kinds("left_semi").mapInPandas(divide, schema), "parts")
+    finer = parts.groupBy("code", "digest").agg(F.first("piece").alias("piece"), F.sum("copies").alias("copies"))
+    distinct = kinds("left_anti").union(finer)
+    size = pieces.select("piece").union(parts.select("piece")).agg(F.sum(F.octet_length("piece"))).first()[0] or 0
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame({"digest": [], "piece": [], "copies": []}), *batches], ignore_index=True)
@@ -209,8 +258,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame({"digest": digest.to_numpy(), "from": begin, "to": end + SPAN - 1})
 
     dealt = distinct.repartition(int(size // TASK_BYTES) + 1, "code").select("digest", "piece", "copies")
-    spans = dealt.mapInPandas(merge, "digest binary, from int, to int")
-    return pieces.select("doc_id", "start", "digest").join(spans, "digest").select(
+    spans = materialize(dealt.mapInPandas(merge, "digest binary, from int, to int"), "spans")
+    from_parts = parts.select("whole", "shift", "digest").join(spans, "digest").select(
+        F.col("whole").alias("digest"), (F.col("shift") + F.col("from")).alias("from"), (F.col("shift") + F.col("to")).alias("to")
+    )
+    return pieces.select("doc_id", "start", "digest").join(spans.union(from_parts), "digest").select(
         "doc_id", (F.col("start") + F.col("from")).alias("begin"), (F.col("start") + F.col("to")).alias("end")
     )
 
