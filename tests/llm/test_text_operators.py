@@ -185,6 +185,9 @@ def test_urls_follow_the_longest_rule(spark):
         "no scheme": ("", "", None, "review"),
         "a://net/://b": ("net", "/://b", "net/", "block"),
         "": ("", "", None, "review"),
+        f"http://{'a.' * 5_000}example.net/en/": ("a." * 5_000 + "example.net", "/en/", "example.net/en/", "allow"),
+        "http://.net": (".net", "", None, "review"),
+        "http://.net/": (".net", "/", "net/", "block"),
     }
     rules = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block")]
     pages = spark.createDataFrame([*enumerate(urls), (99, None)], "page_id long, url string").withColumn("host", F.lit(1))
@@ -408,3 +411,14 @@ def test_license_phrases_and_signatures(spark):
 )
 def test_short_license_notices(text, labels):
     assert license_scan.scan_text(text)["labels"] == labels
+
+
+def test_contained_findings_are_dropped_like_by_brute_force():
+    rng = random.Random(3)
+    for _ in range(300):
+        hits = [(0, 0, a := rng.randrange(30), a + rng.randint(1, 12), i) for i in range(rng.randint(0, 40))]
+        kept = []
+        for hit in hits:
+            if not any(k[2] <= hit[2] and hit[3] <= k[3] for k in kept):
+                kept.append(hit)
+        assert license_scan._uncontained(hits) == kept

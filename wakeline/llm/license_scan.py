@@ -8,6 +8,7 @@ higher priority is dropped, so "gnu lesser general public license version 3" is
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -165,6 +166,20 @@ def normalised_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(_TO_WORDS).split()
 
 
+def _uncontained(hits: list[tuple]) -> list[tuple]:
+    """Those hits (.., .., start, end, ..) that lie within none of the hits kept before them."""
+    kept, starts, ends = [], [], []  # the widest kept intervals; both lists ascend
+    for hit in hits:
+        start, end = hit[2:4]
+        before = bisect_right(starts, start)
+        if before and ends[before - 1] >= end:
+            continue
+        kept.append(hit)
+        covered = slice(bisect_left(starts, start), bisect_right(ends, end))
+        starts[covered], ends[covered] = [start], [end]
+    return kept
+
+
 def scan_text(text: str | None) -> dict:
     """Findings of one whole text: phrase places, labels and a score.
 
@@ -187,10 +202,7 @@ def scan_text(text: str | None) -> dict:
     found = []
     for rule in dict.fromkeys(r for g in gates for r in keywords.get(g.decode(), ())):
         found += [(-rule.priority, m.start() - m.end(), m.start(), m.end(), rule.label) for m in rule.pattern.finditer(line)]
-    kept: list[tuple] = []
-    for hit in sorted(found):
-        if not any(k[2] <= hit[2] and hit[3] <= k[3] for k in kept):
-            kept.append(hit)
+    kept = _uncontained(sorted(found))
     out["n_base"] = len(starts)
     if starts:
         out["first_word"], out["last_word"] = (line.count(" ", 0, at) for at in (min(starts), max(starts)))

@@ -101,10 +101,14 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]], default: str
     if len(index) > MAX_INDEX_BYTES:
         raise ValueError(f"the rule index takes {len(index)} bytes; the limit is {MAX_INDEX_BYTES}")
     lengths = sorted({len(r) - len(r.partition("/")[0]) for r, _ in rules})
+    longest = max((len(r.partition("/")[0]) for r, _ in rules), default=0)
     name = _publish(pages.sparkSession, index)
 
     def probes(host: str, path: str) -> list[str]:
-        ends = [0, *(m.end() for m in re.finditer(r"\.", host))] if host else []
+        # A suffix longer than every rule's host fits none.
+        first = max(0, len(host) - longest)
+        ends = [0] if host and not first else []
+        ends += [m.end() for m in re.compile(r"\.").finditer(host, max(0, first - 1))]
         return [host[e:] + path[:n] for e in ends for n in lengths if n <= len(path)]
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
