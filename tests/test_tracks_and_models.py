@@ -5,6 +5,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from wakeline.operators import activity, models, profile, routes
@@ -83,7 +84,6 @@ def test_with_previous_equals_plain_lag(spark):
     random.seed(3)
     rows = [(random.choice(["A", "B", None]), random.choice([None, float(random.randint(-5, 4000))]), float(random.randint(0, 9))) for _ in range(400)]
     df = spark.createDataFrame(rows, "k string, t double, v double")
-    from pyspark.sql import Window
 
     plain = df.withColumn("p", F.lag("v").over(Window.partitionBy("k").orderBy(F.col("t").asc_nulls_last(), F.col("v").asc_nulls_last())))
     bucketed = with_previous(df, "k", ["t"], ["v"], time_bucket("t", 100))
@@ -247,3 +247,17 @@ def test_a_wide_stop_area_stays_whole(spark):
     tracks = {f"{v}{c}": [(i * 60, 10.005 + c * 0.01, 20.005, 0.1, 0.0) for i in range(40)] for v in "AB" for c in range(80)}
     out = models.stop_area_clusters(spark.createDataFrame(curated_rows(tracks), CURATED)).collect()
     assert len(out) == 160 and len({r["area_id"] for r in out}) == 1 and {r["area_episodes"] for r in out} == {160}
+
+
+def physical_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_previous_reading_needs_no_join(spark):
+    rng = random.Random(3)
+    rows = [(rng.choice(["A", "B", None]), float(t) if t % 17 else None, float(i)) for i, t in enumerate(rng.sample(range(5000), 300))]
+    df = spark.createDataFrame(rows, "ship_name string, time double, v double")
+    got = with_previous(df, "ship_name", ["time", "v"], ["v"], time_bucket("time", 60.0))
+    plain = df.withColumn("prev_v", F.lag("v").over(Window.partitionBy("ship_name").orderBy(F.col("time").asc_nulls_last(), "v")))
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, plain.collect()))
+    assert "Join" not in physical_plan(got)

@@ -165,6 +165,19 @@ def test_threshold_impact_equals_single_runs(spark, data_dir):
         assert got[most, jump] == (*wanted, checked.filter("dq_reason LIKE '%sog_extreme_diff%'").count(), nulled)
 
 
+def test_threshold_impact_groups_readings_by_key_for_the_published_count_only(spark):
+    readings = [("A", 1.7e9 + i, 1.0, 1.0, 9.0 * i, 0.0) for i in range(12)]
+    delta = spark.createDataFrame(readings, "ship_name string, time double, lat double, lon double, sog double, cog double")
+
+    def by_key(speeds):
+        impact = audits.threshold_impact(delta, [(most, 40.0) for most in speeds])
+        assert impact.select("sog_max", "published_rows", "nulled_speeds").collect() == [(m, 12, sum(9 * i > m for i in range(12))) for m in speeds]
+        plan = impact._jdf.queryExecution().optimizedPlan().toString()
+        return [line.count(" AS ") for line in plan.splitlines() if "Aggregate [ship_name" in line]
+
+    assert by_key([50.0]) == by_key([50.0, 60.0, 70.0, 80.0]) != []
+
+
 def test_repaired_late_readings_equal_a_full_recomputation(spark):
     rng = random.Random(5)
     track = lambda: [(s, rng.uniform(0, 1), rng.uniform(0, 1), rng.uniform(0, 9), rng.uniform(0, 359)) for s in sorted(rng.sample(range(12 * DAY), 60))]

@@ -205,8 +205,8 @@ def threshold_impact(delta: DataFrame, thresholds: Sequence[tuple[float, float]]
     """What a first load of deduplicated readings would do under other speed thresholds.
 
     One row per pair (greatest speed, greatest speed jump) with the counts of a run summary, the rejects that jump
-    too far (``jump_rejects``) and the clean rows whose speed would be nulled (``nulled_speeds``). All pairs are
-    counted in one pass: the checks that do not depend on them run once. A pair listed twice gives one row.
+    too far (``jump_rejects``) and the clean rows whose speed would be nulled (``nulled_speeds``). The readings are
+    checked once for all pairs, and what the pairs make of them is stored as flags. A pair listed twice gives one row.
     """
     thresholds = sorted({(float(most), float(jump)) for most, jump in thresholds})
     jumps = sorted({jump for _, jump in thresholds})
@@ -215,14 +215,14 @@ def threshold_impact(delta: DataFrame, thresholds: Sequence[tuple[float, float]]
     too_far = {jump: F.coalesce(F.col("sog_diff") > jump, F.lit(False)) for jump in jumps}
     clean = {jump: ~(others | too_far[jump]) for jump in jumps}
     nulled = lambda most, jump: clean[jump] & F.coalesce(~F.col("sog").between(0.0, most), F.lit(False))
-    # Readings less than a microsecond apart are published once, so rows are counted per published key first.
-    keyed = d.groupBy("ship_name", epoch_micros("time").alias("us")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(clean[j]).alias(f"clean_{i}") for i, j in enumerate(jumps)],
-        *[F.count_if(too_far[j]).alias(f"far_{i}") for i, j in enumerate(jumps)],
-        *[F.count_if(nulled(*t)).alias(f"nulled_{i}") for i, t in enumerate(thresholds)],
-    )
-    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    flags = {f"clean_{i}": clean[j] for i, j in enumerate(jumps)} | {f"far_{i}": too_far[j] for i, j in enumerate(jumps)}
+    flags |= {f"nulled_{i}": nulled(*t) for i, t in enumerate(thresholds)}
+    flagged = materialize(d.select("ship_name", epoch_micros("time").alias("us"), *[c.alias(n) for n, c in flags.items()]), "flagged")
+    totals = flagged.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(n).alias(n) for n in flags])
+    # Readings less than a microsecond apart are published once. Only this count needs the readings by key, and it needs no others' counts.
+    accepted = [f"clean_{i}" for i in range(len(jumps))]
+    keyed = flagged.filter(reduce(Column.__or__, map(F.col, accepted))).groupBy("ship_name", "us").agg(*[F.bool_or(c).alias(c) for c in accepted])
+    published = keyed.agg(*[F.count_if(c).alias(c.replace("clean", "published")) for c in accepted])
     rows = []
     for i, (most, jump) in enumerate(thresholds):
         j = jumps.index(jump)
@@ -230,12 +230,12 @@ def threshold_impact(delta: DataFrame, thresholds: Sequence[tuple[float, float]]
             F.struct(
                 F.lit(most).alias("sog_max"),
                 F.lit(jump).alias("max_sog_diff"),
-                total("rows").alias("delta_rows"),
-                total(f"clean_{j}").alias("clean_rows"),
-                (total("rows") - total(f"clean_{j}")).alias("rejected_rows"),
-                F.count_if(F.col(f"clean_{j}") > 0).alias("published_rows"),
-                total(f"far_{j}").alias("jump_rejects"),
-                total(f"nulled_{i}").alias("nulled_speeds"),
+                F.col("rows").alias("delta_rows"),
+                F.col(f"clean_{j}").alias("clean_rows"),
+                (F.col("rows") - F.col(f"clean_{j}")).alias("rejected_rows"),
+                F.col(f"published_{j}").alias("published_rows"),
+                F.col(f"far_{j}").alias("jump_rejects"),
+                F.col(f"nulled_{i}").alias("nulled_speeds"),
             )
         )
-    return keyed.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    return totals.crossJoin(published).select(F.inline(F.array(*rows)))
