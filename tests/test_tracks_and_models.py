@@ -261,3 +261,15 @@ def test_previous_reading_needs_no_join(spark):
     plain = df.withColumn("prev_v", F.lag("v").over(Window.partitionBy("ship_name").orderBy(F.col("time").asc_nulls_last(), "v")))
     assert sorted(map(repr, got.collect())) == sorted(map(repr, plain.collect()))
     assert "Join" not in physical_plan(got)
+
+
+def test_latest_rows_of_a_batch_are_not_found_by_sorting_it(spark):
+    from wakeline.sources.store import BATCH_SCHEMA, _latest_batch_rows, _to_batch_layout
+
+    tracks = {"A": [(s, 1.0, 1.0, float(s), 0.0) for s in range(50)], "B": [(7, 1.0, 1.0, 3.0, 0.0)]}
+    batch = _to_batch_layout(spark.createDataFrame(curated_rows(tracks), CURATED), "elt_published_at")
+    nameless = batch.filter("ship_name = 'B'").withColumn("ship_name", F.lit(None).cast("string"))
+    latest = _latest_batch_rows(batch.unionByName(nameless))
+    assert latest.columns == BATCH_SCHEMA.fieldNames()
+    assert {(r["ship_name"], r["sog"]) for r in latest.collect()} == {("A", 49.0), ("B", 3.0), (None, 3.0)}
+    assert "LeftSemi" in physical_plan(latest)
