@@ -194,6 +194,24 @@ def test_repaired_late_readings_equal_a_full_recomputation(spark):
     assert corrections.late_neighbourhood(table, late.limit(0)).count() == 0
 
 
+def test_repair_measures_only_readings_near_late_ones(spark, monkeypatch):
+    # One reading every two minutes for three days; late ones stand at the start, in the middle and at the end of an hour.
+    rng = random.Random(7)
+    track = [(s, rng.uniform(0, 1), rng.uniform(0, 1), rng.uniform(0, 9), rng.uniform(0, 359)) for s in range(0, 3 * DAY, 120)]
+    table = spark.createDataFrame(curated_rows({"A": track, "B": track}), CURATED)
+    late_minutes = [("A", 0), ("A", 60 * 5), ("A", 60 * 6 + 58), ("A", 60 * 7), ("A", 60 * 40 + 30), ("A", 60 * 72 - 2), ("B", 60 * 24)]
+    keys = [(r["ship_name"], r["time_ts"]) for r in table.select("ship_name", "time_ts").collect()]
+    start = min(t for _, t in keys)
+    late = {(name, start + dt.timedelta(minutes=m)) for name, m in late_minutes}
+    fresh = {(r["ship_name"], r["time_ts"]): tuple(r) for r in upkeep.with_fresh_motion(table).collect()}
+    wanted = late | {(name, t + dt.timedelta(minutes=2)) for name, t in late} & fresh.keys()
+    measured = []
+    monkeypatch.setattr(corrections, "with_fresh_motion", lambda near: measured.append(near.count()) or upkeep.with_fresh_motion(near))
+    got = corrections.late_neighbourhood(table, spark.createDataFrame(sorted(late), "ship_name string, time_ts timestamp_ntz")).collect()
+    assert len(got) == len(wanted) and {tuple(r) for r in got} == {fresh[k] for k in wanted}
+    assert measured[0] < len(keys) / 10
+
+
 def test_false_rejects_fit_the_last_published_speed(spark):
     published = spark.createDataFrame(curated_rows({"A": [(0, 0.0, 0.0, 10.0, 0.0), (5 * DAY, 0.0, 0.0, None, 0.0)]}), CURATED)
     start = published.selectExpr("unix_seconds(to_timestamp_ltz(min(time_ts)))").first()[0]

@@ -24,35 +24,52 @@ KEY = ["ship_name", "time_ts"]
 RECOVERY_RUN = dt.datetime(2026, 4, 2)
 
 
-def late_neighbourhood(curated: DataFrame, late: DataFrame) -> DataFrame:
-    """Late readings and the readings right after them, with turn, speed change and distance measured anew.
+def near_late_readings(curated: DataFrame, late: DataFrame) -> DataFrame:
+    """The curated rows among which late readings and their neighbours are.
 
-    ``late`` holds the keys of late readings, which are in ``curated``. Only the vessels' days with a late
-    reading are read row by row; of other days the first and the last reading do, as they may be neighbours.
+    Readings from a vessel's hours with a late one are kept as they are. Of those between two such hours, or in the
+    rest of a day, only the first and the last can be neighbours.
     """
     day = F.to_date("time_ts").alias("_day")
-    late = late.select(*KEY, F.lit(True).alias("_late"))
-    late_days = late.select("ship_name", day).distinct()
-    tracks = curated.join(late.select("ship_name").distinct(), "ship_name", "left_semi").withColumn("_day", F.to_date("time_ts"))
-    whole = F.struct(*CURATED_COLUMNS)
-    ends = tracks.join(late_days, ["ship_name", "_day"], "left_anti").groupBy("ship_name", "_day").agg(
-        F.min_by(whole, "time_ts").alias("first"), F.max_by(whole, "time_ts").alias("last")
+    late_hours = late.groupBy("ship_name", day).agg(F.expr("bit_or(shiftleft(1, hour(time_ts)))").alias("_hours"))
+    tracks = curated.join(late.select("ship_name").distinct(), "ship_name", "left_semi").select("*", day)
+    tracks = tracks.join(late_hours, ["ship_name", "_day"], "left").withColumn("_hours", F.coalesce("_hours", F.lit(0)))
+    is_late_hour = F.expr("_hours & shiftleft(1, hour(time_ts)) != 0")
+    late_hours_before = F.expr("bit_count(_hours & (shiftleft(1, hour(time_ts)) - 1))").alias("_gap")
+    # Column by column, because Spark aggregates whole rows only after sorting them.
+    measured = [c for c in CURATED_COLUMNS if c != "ship_name"]
+    ends = tracks.filter(~is_late_hour).groupBy("ship_name", "_day", late_hours_before).agg(
+        *[pick(c, "time_ts").alias(f"{end}_{c}") for end, pick in (("first", F.min_by), ("last", F.max_by)) for c in measured]
     )
-    ends = ends.select(F.explode(F.array_distinct(F.array("first", "last"))).alias("row")).select("row.*")
-    near = tracks.join(late_days, ["ship_name", "_day"], "left_semi").select(*CURATED_COLUMNS).unionByName(ends)
-    fresh = with_fresh_motion(near).join(late, KEY, "left")
+    first, last = (F.struct("ship_name", *[F.col(f"{end}_{c}").alias(c) for c in measured]) for end in ("first", "last"))
+    ends = ends.select(F.explode(F.array_distinct(F.array(first, last))).alias("row")).select("row.*")
+    return tracks.filter(is_late_hour).select(*CURATED_COLUMNS).unionByName(ends)
+
+
+def late_neighbourhood(curated: DataFrame, late: DataFrame) -> DataFrame:
+    """Late readings and the readings right after them, with turn, speed change and distance measured anew.
+
+    ``late`` holds the keys of late readings, which are in ``curated``. Stored as a table of its own it is known to be
+    small, so that the curated table is not shuffled to be joined with it.
+    """
+    near = materialize(near_late_readings(curated, late), "near-late")
+    fresh = with_fresh_motion(near).join(late.select(*KEY, F.lit(True).alias("_late")), KEY, "left")
     before = F.lag("_late").over(Window.partitionBy("ship_name").orderBy("time_ts"))
-    return fresh.withColumn("_after_late", before).filter("_late OR _after_late").select(*CURATED_COLUMNS)
+    repaired = materialize(fresh.withColumn("_after_late", before).filter("_late OR _after_late").select(*CURATED_COLUMNS), "repaired")
+    discard(near)
+    return repaired
 
 
 def repair_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """The readings that an incremental load published late, and those right after them, measured from their true predecessors."""
     store, summary = loads.incremental(spark, folder)
-    newest = Tables(spark, folder).curated().groupBy("ship_name").agg(F.max("time_ts").alias("_newest"))
-    late = store.curated(summary.batch_id).join(newest, "ship_name").filter(F.col("time_ts") < F.col("_newest")).select(*KEY)
+    newest = materialize(Tables(spark, folder).curated().groupBy("ship_name").agg(F.max("time_ts").alias("_newest")), "newest")
+    late = store.curated(summary.batch_id).join(newest, "ship_name").filter(F.col("time_ts") < F.col("_newest"))
+    late = materialize(late.select(*KEY), "late")
     table = store.curated()
-    repaired = materialize(late_neighbourhood(table, late), "repaired")
+    repaired = late_neighbourhood(table, late)
     new_store(table.join(repaired.select(*KEY), KEY, "left_anti").unionByName(repaired), store.rejects())
+    discard(newest, late)
     return repaired
 
 
