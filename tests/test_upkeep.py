@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.test_tracks_and_models import CURATED, T0, curated_rows
 from wakeline.operators import activity, audits, models, profile
-from wakeline.plans import loads, reports, upkeep
+from wakeline.plans import loads, pipeline, reports, upkeep
 from wakeline.plans.pipeline import feed_facts, run_load
 from wakeline.plans.tables import Tables
 from wakeline.session import materialize, new_work_dir
@@ -107,6 +107,17 @@ def test_load_into_attached_tables_reads_only_the_days_of_its_feed(spark, data_d
     assert 0 < read.count() < store.curated().count() and "day#" in read._jdf.queryExecution().toString().split("PartitionFilters: [")[1]
 
 
+def test_readings_are_looked_up_once_in_each_table(spark, tmp_path, monkeypatch):
+    joins = []
+    monkeypatch.setattr(pipeline, "materialize", lambda df, name: joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("LeftAnti")) or materialize(df, name))
+    feed = spark.createDataFrame([("A", 1.7e9 + i, 1.0, 1.0, 5.0, 0.0) for i in range(9)], "ship_name string, time double, lat double, lon double, sog double, cog double")
+    store = store_module.TrackStore(spark, f"{tmp_path}/tables")
+    run_load(store, feed.filter("time < 1.7e9 + 5"), dt.datetime(2026, 4, 1))
+    assert sum(joins) == 0
+    assert run_load(store, feed, dt.datetime(2026, 4, 2)).published_rows == 4
+    assert sum(joins) == 2  # the curated table and the reject log
+
+
 def test_recomputed_table_passes_the_audit(spark, folder):
     out = upkeep.recompute_curated(spark, folder)
     stable = ["ship_name", "time_ts", "lat", "lon", "sog", "cog", "elt_published_at"]

@@ -1,6 +1,6 @@
 """The load job: extract unseen readings, check them, enrich them and publish both outcomes.
 
-One run checkpoints its checked delta once, counts it, and publishes both outcomes in one write job.
+One run stores its delta and its checked delta once each, counts the latter, and publishes both outcomes in one write job.
 The same path serves a first load, an incremental load, a re-run and a streaming micro-batch.
 """
 
@@ -122,15 +122,14 @@ def time_bounded(target: DataFrame, time_range: tuple) -> DataFrame:
     return target.filter(keep)
 
 
-def check_delta(
+def unseen_delta(
     feed: DataFrame,
     target: DataFrame | None,
     reject_log: DataFrame | None,
     policy: QualityPolicy = DEFAULT_POLICY,
     skip_rejected: bool = True,
-    bucket_seconds: float | None = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
-    """The checked delta of one run (``apply_quality`` output), not yet executed.
+    """The readings one run has to check, not yet executed.
 
     ``target`` is the curated table before the run (None for a first load into an empty table),
     ``reject_log`` the reject log before the run. With ``skip_rejected`` readings already in the
@@ -139,7 +138,27 @@ def check_delta(
     delta = extract_delta(feed, target)
     if skip_rejected and reject_log is not None:
         delta = skip_logged_rejects(delta, reject_log, policy)
-    return apply_quality(delta, policy, bucket_seconds)
+    return delta
+
+
+def check_delta(
+    feed: DataFrame,
+    target: DataFrame | None,
+    reject_log: DataFrame | None,
+    policy: QualityPolicy = DEFAULT_POLICY,
+    skip_rejected: bool = True,
+    bucket_seconds: float | None = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """The checked delta of one run (``apply_quality`` output of ``unseen_delta``).
+
+    The quality rules read the delta twice, for the readings and for the last one of each stretch of a track. So the delta is
+    stored first, or each reading would be looked up in both tables twice.
+    """
+    delta = materialize(unseen_delta(feed, target, reject_log, policy, skip_rejected), "delta")
+    try:
+        return materialize(apply_quality(delta, policy, bucket_seconds), "checked")
+    finally:
+        discard(delta)
 
 
 def publishable_rows(
@@ -193,7 +212,7 @@ def run_load(
     bucket_seconds = bucket_seconds or facts.bucket_seconds
     target = None if first else time_bounded(store.curated(days=facts.days), facts.time_range)
     reject_log = None if first else time_bounded_log(store.rejects(), facts.time_range)
-    checked = materialize(check_delta(feed, target, reject_log, policy, skip_rejected, bucket_seconds), "checked")
+    checked = check_delta(feed, target, reject_log, policy, skip_rejected, bucket_seconds)
     try:
         lookback = None if first else store.lookback()
         vessels = 0 if first else lookback.count()
